@@ -24,18 +24,29 @@ def _as_col(c: str | Column) -> Column:
 
 
 def ordered_struct_list(
-    fields: Sequence[Column], order_by: Sequence[str | Column]
+    fields: Sequence[Column],
+    order_by: Sequence[str | Column],
+    where: Column | None = None,
+    null_when_empty: bool = False,
 ) -> Column:
     """Aggregate expression: ``struct(fields)`` of every row, sorted by ``order_by``.
 
     Ascending, NULLs first; rows tied on the keys are ordered by their
-    contents, so the result does not depend on partitioning.
+    contents, so the result does not depend on partitioning. With ``where``,
+    only the rows meeting it are gathered, so several arrays can be built
+    from one grouping of the same rows; ``null_when_empty`` then gives NULL
+    instead of an empty array.
     """
     keyed = F.struct(
         *[_as_col(c).alias(f"{_ORDER_PREFIX}{i}") for i, c in enumerate(order_by)],
         F.struct(*fields).alias(_VALUE),
     )
-    return F.transform(F.sort_array(F.collect_list(keyed)), lambda e: e[_VALUE])
+    if where is not None:
+        keyed = F.when(where, keyed)
+    gathered = F.transform(F.sort_array(F.collect_list(keyed)), lambda e: e[_VALUE])
+    if null_when_empty:
+        return F.when(F.size(gathered) > 0, gathered)
+    return gathered
 
 
 def nest(

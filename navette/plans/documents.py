@@ -16,14 +16,14 @@ rows with a null key never nest, and children of unknown parents are lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navette.functions.geojson import normalize_geometry
 from navette.functions.timeparse import parse_local_time
 from navette.functions.units import impute_unit
 from navette.schemas import READING_ELEMENT
-from navette.operators.nesting import nest, nest_distinct, one_row_per_key
+from navette.operators.nesting import nest, nest_distinct, one_row_per_key, ordered_struct_list
 from navette.sources.tables import SourceTables
 
 CO2 = "CO2"
@@ -92,51 +92,68 @@ def reading_partials_by_line(t: SourceTables, sensor_type: str) -> DataFrame:
     )
 
 
+def _co2_means(t: SourceTables) -> DataFrame:
+    return reading_partials_by_line(t, CO2).select(
+        "id_ligne",
+        F.when(F.col("c") > 0, F.col("s") / F.col("c")).alias("co2_moyen_ligne"),
+    )
+
+
 def line_co2(t: SourceTables) -> DataFrame:
     """Stored mean CO2 of each line, weighted by reading: (id_ligne, co2_moyen_ligne).
 
     NULL when no CO2 value exists for the line.
     """
-    per_line = reading_partials_by_line(t, CO2).select(
-        "id_ligne",
-        F.when(F.col("c") > 0, F.col("s") / F.col("c")).alias("co2_moyen_ligne"),
-    )
-    return line_keys(t).join(per_line, "id_ligne", "left")
+    return line_keys(t).join(_co2_means(t), "id_ligne", "left")
 
 
-def line_drivers(t: SourceTables) -> DataFrame:
-    """Driver cache: one entry per vehicle of the line whose driver has a name.
+def _fleet_caches(t: SourceTables) -> DataFrame:
+    """Per line id: the driver cache and the vehicle cache, from one grouping of vehicles.
 
-    Entries are never deduplicated (a driver with two vehicles on the line
-    appears twice) and are ordered by vehicle id.
+    ``chauffeurs_cache``: one entry per vehicle whose driver has a name,
+    never deduplicated (a driver with two vehicles on the line appears twice).
+    ``vehicules_cache``: the vehicles that have a plate. Both are ordered by
+    vehicle id and NULL when empty.
     """
-    drivers = t.chauffeur.where(
-        F.col("id_chauffeur").isNotNull() & F.col("nom").isNotNull()
-    ).select("id_chauffeur", F.col("nom").alias("nom_chauffeur"))
-    pairs = t.vehicule.where(
-        F.col("id_chauffeur").isNotNull() & F.col("id_ligne").isNotNull()
-    ).select("id_ligne", "id_vehicule", "id_chauffeur").join(drivers, "id_chauffeur")
-    nested = nest(
-        pairs,
-        ["id_ligne"],
-        [F.col("id_chauffeur"), F.col("nom_chauffeur")],
-        ["id_vehicule"],
-        "chauffeurs_cache",
+    # Named drivers per driver id (a repeated id keeps each of its named rows),
+    # so that the vehicles stay one row each through the join.
+    drivers = (
+        t.chauffeur.where(F.col("id_chauffeur").isNotNull() & F.col("nom").isNotNull())
+        .groupBy("id_chauffeur")
+        .agg(F.sort_array(F.collect_list("nom")).alias("noms"))
     )
-    return line_keys(t).join(nested, "id_ligne", "left")
+    vehicles = t.vehicule.where(F.col("id_ligne").isNotNull()).join(
+        drivers, "id_chauffeur", "left"
+    )
+    entries = F.transform(
+        F.col("noms"),
+        lambda n: F.struct(F.col("id_chauffeur").alias("id_chauffeur"), n.alias("nom_chauffeur")),
+    )
+    per_vehicle = ordered_struct_list(
+        [entries.alias("entries")], ["id_vehicule"], where=F.col("noms").isNotNull()
+    )
+    driver_cache = F.flatten(F.transform(per_vehicle, lambda v: v["entries"]))
+    return vehicles.groupBy("id_ligne").agg(
+        F.when(F.size(driver_cache) > 0, driver_cache).alias("chauffeurs_cache"),
+        ordered_struct_list(
+            [F.col("id_vehicule"), F.col("immatriculation"), F.col("type_vehicule")],
+            ["id_vehicule"],
+            where=F.col("immatriculation").isNotNull(),
+            null_when_empty=True,
+        ).alias("vehicules_cache"),
+    )
+
+
+def line_drivers(t: SourceTables) -> DataFrame:
+    """Driver cache of each line: (id_ligne, chauffeurs_cache)."""
+    caches = _fleet_caches(t).select("id_ligne", "chauffeurs_cache")
+    return line_keys(t).join(caches, "id_ligne", "left")
 
 
 def line_vehicles(t: SourceTables) -> DataFrame:
-    """Vehicle cache: the line's vehicles that have a plate, ordered by vehicle id."""
-    plated = t.vehicule.where(F.col("immatriculation").isNotNull())
-    nested = nest(
-        plated,
-        ["id_ligne"],
-        [F.col("id_vehicule"), F.col("immatriculation"), F.col("type_vehicule")],
-        ["id_vehicule"],
-        "vehicules_cache",
-    )
-    return line_keys(t).join(nested, "id_ligne", "left")
+    """Vehicle cache of each line: (id_ligne, vehicules_cache)."""
+    caches = _fleet_caches(t).select("id_ligne", "vehicules_cache")
+    return line_keys(t).join(caches, "id_ligne", "left")
 
 
 def _trips(t: SourceTables) -> DataFrame:
@@ -145,19 +162,21 @@ def _trips(t: SourceTables) -> DataFrame:
     )
 
 
+def _delay_stats() -> Column:
+    return F.struct(
+        F.coalesce(F.sum("retard_minutes"), F.lit(0)).cast("double").alias("total_retard"),
+        F.count("retard_minutes").alias("nb_trajets"),
+        F.avg("retard_minutes").alias("moyenne_precalc"),
+    )
+
+
 def line_delay_stats(t: SourceTables) -> DataFrame:
     """Stored delay summary: (id_ligne, stats_trafic{total_retard, nb_trajets, moyenne_precalc}).
 
     NULL for a line without trips; the total is 0 and the mean NULL when the
     line's delays are all NULL.
     """
-    stats = _trips(t).groupBy("id_ligne").agg(
-        F.struct(
-            F.coalesce(F.sum("retard_minutes"), F.lit(0)).cast("double").alias("total_retard"),
-            F.count("retard_minutes").alias("nb_trajets"),
-            F.avg("retard_minutes").alias("moyenne_precalc"),
-        ).alias("stats_trafic")
-    )
+    stats = _trips(t).groupBy("id_ligne").agg(_delay_stats().alias("stats_trafic"))
     return line_keys(t).join(stats, "id_ligne", "left")
 
 
@@ -172,23 +191,31 @@ def trip_incidents(t: SourceTables) -> DataFrame:
     )
 
 
-def line_trips(t: SourceTables) -> DataFrame:
-    """Trips nested in lines with their incidents: (id_ligne, trafic).
+def _trip_parts(t: SourceTables) -> DataFrame:
+    """Per line id: the nested trips and the delay summary, from one grouping of trips.
 
-    Trips are ordered by id then delay, NULLs first; repeated trip rows are
-    kept. A line without trips has a NULL array; trips of unknown lines are
-    dropped by the final join to the line keys.
+    Trips are ordered by id then delay, NULLs first, repeated trip rows kept,
+    each with its incidents (NULL when none).
     """
     trips = _trips(t).select("id_ligne", "id_trafic", "retard_minutes").join(
         trip_incidents(t), "id_trafic", "left"
     )
-    nested = nest(
-        trips,
-        ["id_ligne"],
-        [F.col("id_trafic"), F.col("retard_minutes"), F.col("incidents")],
-        ["id_trafic", "retard_minutes"],
-        "trafic",
+    return trips.groupBy("id_ligne").agg(
+        ordered_struct_list(
+            [F.col("id_trafic"), F.col("retard_minutes"), F.col("incidents")],
+            ["id_trafic", "retard_minutes"],
+        ).alias("trafic"),
+        _delay_stats().alias("stats_trafic"),
     )
+
+
+def line_trips(t: SourceTables) -> DataFrame:
+    """Trips nested in lines with their incidents: (id_ligne, trafic).
+
+    A line without trips has a NULL array; trips of unknown lines are
+    dropped by the final join to the line keys.
+    """
+    nested = _trip_parts(t).select("id_ligne", "trafic")
     return line_keys(t).join(nested, "id_ligne", "left")
 
 
@@ -277,8 +304,8 @@ def stop_schedules(t: SourceTables) -> DataFrame:
     )
 
 
-def line_stops(t: SourceTables) -> DataFrame:
-    """Stops per line with coordinates, districts, calls and sensor ids: (id_ligne, arrets).
+def _nested_stops(t: SourceTables) -> DataFrame:
+    """Per line id: its stops with coordinates, districts, calls and sensor ids.
 
     One element per ``arret`` row with both ids, ordered by stop id.
     """
@@ -301,19 +328,22 @@ def line_stops(t: SourceTables) -> DataFrame:
         ["id_arret"],
         "arrets",
     )
-    return line_keys(t).join(nested, "id_ligne", "left")
+    return nested
+
+
+def line_stops(t: SourceTables) -> DataFrame:
+    """Stops per line: (id_ligne, arrets)."""
+    return line_keys(t).join(_nested_stops(t), "id_ligne", "left")
 
 
 def build_lines(t: SourceTables) -> DataFrame:
     """The ``lignes`` collection: one nested document per distinct non-null line id."""
     return (
         unique_lines(t)
-        .join(line_co2(t), "id_ligne", "left")
-        .join(line_drivers(t), "id_ligne", "left")
-        .join(line_vehicles(t), "id_ligne", "left")
-        .join(line_delay_stats(t), "id_ligne", "left")
-        .join(line_stops(t), "id_ligne", "left")
-        .join(line_trips(t), "id_ligne", "left")
+        .join(_co2_means(t), "id_ligne", "left")
+        .join(_fleet_caches(t), "id_ligne", "left")
+        .join(_trip_parts(t), "id_ligne", "left")
+        .join(_nested_stops(t), "id_ligne", "left")
         .select(
             "id_ligne",
             "nom_ligne",
