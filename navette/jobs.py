@@ -96,6 +96,10 @@ def stop_schedules(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs.stop_schedules(_tables(spark, source_dir))
 
 
+def line_stops(spark: SparkSession, source_dir: str) -> DataFrame:
+    return docs.line_stops(_tables(spark, source_dir))
+
+
 def normalize_geojson(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs.normalize_geojson(_tables(spark, source_dir))
 

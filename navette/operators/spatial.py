@@ -42,8 +42,8 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
-def _lon_cell(lon: Column, cell: float, n_lon: int) -> Column:
-    return F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(cell)), F.lit(n_lon))
+def _lon_cell(lon: Column, width: float, n_lon: int) -> Column:
+    return F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(width)), F.lit(n_lon))
 
 
 def near(
@@ -63,7 +63,10 @@ def near(
     pid, plat, plon = point_cols
     theta = radius_m / EARTH_RADIUS_M
     cell = math.degrees(theta)
-    n_lon = math.ceil(360.0 / cell)
+    # Longitude cells divide the full circle exactly, so an index past 360
+    # degrees wraps onto the right cell.
+    n_lon = max(1, math.floor(360.0 / cell))
+    width = 360.0 / n_lon
 
     pts = points.where(
         F.col(pid).isNotNull() & F.col(plat).isNotNull() & F.col(plon).isNotNull()
@@ -72,7 +75,7 @@ def near(
         F.col(plat).alias("__plat"),
         F.col(plon).alias("__plon"),
         F.floor(F.col(plat) / F.lit(cell)).alias("__cy"),
-        _lon_cell(F.col(plon), cell, n_lon).alias("__cx"),
+        _lon_cell(F.col(plon), width, n_lon).alias("__cx"),
     )
 
     lat = F.col(clat)
@@ -82,8 +85,9 @@ def near(
     half_width = F.when(
         (cos_lat > 0) & (ratio < 1), F.degrees(F.asin(ratio))
     ).otherwise(F.lit(180.0))
-    lon0 = F.floor((F.col(clon) - half_width + F.lit(180.0)) / F.lit(cell))
-    lon1 = F.floor((F.col(clon) + half_width + F.lit(180.0)) / F.lit(cell))
+    # One extra cell on each side absorbs rounding at cell edges.
+    lon0 = F.floor((F.col(clon) - half_width + F.lit(180.0)) / F.lit(width)) - 1
+    lon1 = F.floor((F.col(clon) + half_width + F.lit(180.0)) / F.lit(width)) + 1
     lon_span = F.least(lon1, lon0 + F.lit(n_lon - 1))
     ctr = (
         centres.where(
