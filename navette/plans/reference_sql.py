@@ -18,3 +18,17 @@ def reference_sql() -> dict[str, str]:
     if not SQL_FOLDER.is_dir():
         return {}
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_FOLDER.glob("*.sql"))}
+
+
+FLAT_SQL_FOLDER = Path(__file__).with_name("sql_flat")
+
+
+def flattened_reference_sql() -> dict[str, str]:
+    """Job name to SQL stating its nested result flattened to one row per element.
+
+    For jobs that return arrays of structs, the nested result is compared in
+    this flat form (see each file's first line for its columns).
+    """
+    if not FLAT_SQL_FOLDER.is_dir():
+        return {}
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(FLAT_SQL_FOLDER.glob("*.sql"))}
