@@ -6,27 +6,28 @@ quartiles and maximum. Quartiles are exact, interpolating linearly between
 order statistics (the rank of quantile q among n sorted values is
 q * (n - 1)).
 
-Exact quantiles are computed without collecting any column into one task:
-the columns are unpivoted into (colonne, value), sorted by a range-partitioned
-``orderBy``, numbered with global positions, and only the two order
-statistics around each wanted rank are kept. The moments are one partial
-aggregate per column.
+The moments are one partial aggregate over the columns unpivoted into
+(colonne, value). Exact quartiles come from ``operators.quantiles``, which
+narrows a band of values around each wanted rank with bucket counts instead
+of sorting the data; only per-column summaries reach the driver.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from navette.operators.ranking import with_global_position
+from navette.operators.quantiles import order_statistics
 
 QUARTILES: tuple[tuple[str, float], ...] = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
 
-PROFILE_COLUMNS = (
-    "colonne", "nb_lignes", "nb", "moyenne", "ecart_type", "min", "q25", "q50", "q75", "max",
+PROFILE_SCHEMA = (
+    "colonne string, nb_lignes bigint, nb bigint, moyenne double, ecart_type double, "
+    "min double, q25 double, q50 double, q75 double, max double"
 )
 
 
@@ -43,11 +44,7 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     spark = df.sparkSession
     cols = list(columns) if columns is not None else numeric_columns(df)
     if not cols:
-        schema = (
-            "colonne string, nb_lignes bigint, nb bigint, moyenne double, ecart_type double, "
-            "min double, q25 double, q50 double, q75 double, max double"
-        )
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], PROFILE_SCHEMA)
     as_double = [
         F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")) for c in cols
     ]
@@ -65,46 +62,31 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
-    ranked = with_global_position(long, [F.col("v").asc()], group_by=["colonne"], name="rank")
-    # Ranks whose values each quartile needs: floor and ceiling of q * (nb - 1).
-    targets = moments.select(
-        "colonne",
-        F.explode(
-            F.array(*[(F.lit(q) * (F.col("nb") - 1)) for _, q in QUARTILES])
-        ).alias("h"),
-    )
-    needed = targets.select(
-        "colonne",
-        F.explode(F.array(F.floor("h").cast("bigint"), F.ceil("h").cast("bigint"))).alias("rank"),
-    ).distinct()
-    # At most two values per quartile and column, gathered into one small map per column.
-    order_stats = (
-        ranked.join(needed, ["colonne", "rank"])
-        .groupBy("colonne")
-        .agg(F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("m"))
-    )
-
-    def interpolate(q: float):
-        h = F.lit(q) * (F.col("nb") - 1)
-        lo = F.element_at(F.col("m"), F.floor(h).cast("bigint"))
-        hi = F.element_at(F.col("m"), F.ceil(h).cast("bigint"))
-        return lo + (h - F.floor(h)) * (hi - lo)
-
-    stats = moments.join(order_stats, "colonne", "left").select(
-        *moments.columns, *[interpolate(q).alias(label) for label, q in QUARTILES]
-    )
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "colonne string, __i int")
-    return (
-        names.join(stats, "colonne", "left")
-        .orderBy("__i")
-        .select(
-            "colonne",
-            F.coalesce(F.col("nb_lignes"), F.lit(0)).cast("bigint").alias("nb_lignes"),
-            F.coalesce(F.col("nb"), F.lit(0)).cast("bigint").alias("nb"),
-            "moyenne",
-            "ecart_type",
-            "min",
-            *[label for label, _ in QUARTILES],
-            "max",
-        )
-    )
+    stats = {r["colonne"]: r.asDict() for r in moments.collect()}
+    wanted = {}
+    for name, row in stats.items():
+        if row["nb"]:
+            ranks = set()
+            for _, q in QUARTILES:
+                h = q * (row["nb"] - 1)
+                ranks.update({math.floor(h), math.ceil(h)})
+            wanted[name] = ranks
+    known = {n: (r["min"], r["max"], r["nb"]) for n, r in stats.items() if r["nb"]}
+    values = order_statistics(long, "colonne", "v", wanted, bounds=known)
+    rows = []
+    for i, name in enumerate(cols):
+        row = stats.get(name, {"nb_lignes": 0, "nb": 0})
+        quartiles = []
+        for _, q in QUARTILES:
+            if not row.get("nb"):
+                quartiles.append(None)
+                continue
+            h = q * (row["nb"] - 1)
+            lo = values[(name, math.floor(h))]
+            hi = values[(name, math.ceil(h))]
+            quartiles.append(lo + (h - math.floor(h)) * (hi - lo))
+        rows.append((
+            name, int(row.get("nb_lignes") or 0), int(row.get("nb") or 0), row.get("moyenne"),
+            row.get("ecart_type"), row.get("min"), *quartiles, row.get("max"),
+        ))
+    return spark.createDataFrame(rows, PROFILE_SCHEMA)

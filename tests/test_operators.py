@@ -140,3 +140,20 @@ def test_within_equals_brute_force(spark):
         if any(_inside(p, x, y) for p in polys)
     }
     assert got == expected
+
+
+def test_order_statistics_exact_on_hot_and_spread_values(spark):
+    from navette.operators.quantiles import order_statistics
+
+    rng = random.Random(11)
+    hot = [("a", 400.0)] * 700
+    spread = [("a", rng.choice([-1e12, 1e-9, 3.0, 1e15]) * rng.random()) for _ in range(1300)]
+    ties = [("b", float(i // 50)) for i in range(5000)]
+    rows = hot + spread + ties
+    df = spark.createDataFrame(rows, "k string, v double").repartition(5)
+    wanted = {"a": [0, 1, 699, 700, 1000, 1999], "b": [0, 2500, 4999]}
+    got = order_statistics(df, "k", "v", wanted, buckets=8)
+    for group, ranks in wanted.items():
+        values = sorted(v for k, v in rows if k == group)
+        for r in ranks:
+            assert got[(group, r)] == values[r]
