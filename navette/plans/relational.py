@@ -81,31 +81,28 @@ def rel_daily_passengers(t: SourceTables) -> DataFrame:
     )
 
 
-def _trip_incident_flags(t: SourceTables) -> DataFrame:
-    """Distinct (id_ligne, id_trafic) of trips with a flag for 'has an incident'."""
+def rel_incident_rate(t: SourceTables) -> DataFrame:
+    """C: share of trips having an incident, per line name, lines without trips included.
+
+    Trips are named through their line (a small dimension), flagged by a join
+    with the distinct trip ids of the incidents, and reduced to one row per
+    (name, trip id); that grouping reuses the join's partitioning on the trip
+    id, so the trip table is shuffled once.
+    """
     with_incident = (
         t.incident.where(F.col("id_trafic").isNotNull())
         .select("id_trafic")
         .distinct()
         .withColumn("has_incident", F.lit(True))
     )
-    return (
+    lines = t.ligne.where(F.col("id_ligne").isNotNull()).select("id_ligne", "nom_ligne")
+    per_name_trip = (
         t.trafic.where(F.col("id_ligne").isNotNull() & F.col("id_trafic").isNotNull())
         .select("id_ligne", "id_trafic")
-        .distinct()
+        .join(lines, "id_ligne")
         .join(with_incident, "id_trafic", "left")
-        .select("id_ligne", "id_trafic",
-                F.coalesce(F.col("has_incident"), F.lit(False)).alias("has_incident"))
-    )
-
-
-def rel_incident_rate(t: SourceTables) -> DataFrame:
-    """C: share of trips having an incident, per line name, lines without trips included."""
-    lines = t.ligne.where(F.col("id_ligne").isNotNull()).select("id_ligne", "nom_ligne")
-    per_name_trip = (
-        lines.join(_trip_incident_flags(t), "id_ligne")
         .groupBy("nom_ligne", "id_trafic")
-        .agg(F.max("has_incident").alias("has_incident"))
+        .agg(F.max(F.coalesce(F.col("has_incident"), F.lit(False))).alias("has_incident"))
     )
     per_name = per_name_trip.groupBy("nom_ligne").agg(
         F.count_if("has_incident").alias("nb_trafic_avec_incident"),
@@ -113,14 +110,14 @@ def rel_incident_rate(t: SourceTables) -> DataFrame:
     )
     names = t.ligne.select("nom_ligne").distinct()
     total = F.coalesce(F.col("nb_total_trafic"), F.lit(0)).cast("bigint")
-    with_incident = F.coalesce(F.col("nb_trafic_avec_incident"), F.lit(0)).cast("bigint")
+    with_incident_count = F.coalesce(F.col("nb_trafic_avec_incident"), F.lit(0)).cast("bigint")
     return (
         names.join(per_name, names["nom_ligne"].eqNullSafe(per_name["nom_ligne"]), "left")
         .select(
             names["nom_ligne"],
-            with_incident.alias("nb_trafic_avec_incident"),
+            with_incident_count.alias("nb_trafic_avec_incident"),
             total.alias("nb_total_trafic"),
-            F.coalesce(percent(with_incident, total), F.lit(0.0)).alias("taux_incident_pourcent"),
+            F.coalesce(percent(with_incident_count, total), F.lit(0.0)).alias("taux_incident_pourcent"),
         )
         .orderBy(F.col("taux_incident_pourcent").desc())
     )
