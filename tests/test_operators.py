@@ -157,3 +157,46 @@ def test_order_statistics_exact_on_hot_and_spread_values(spark):
         values = sorted(v for k, v in rows if k == group)
         for r in ranks:
             assert got[(group, r)] == values[r]
+
+
+def test_approximate_quartiles_rank_within_one_percent(spark, sf001):
+    from navette import jobs
+    from conftest import duckdb_views
+
+    got = {r["type_capteur"]: r for r in jobs.reading_quantiles_approx(spark, sf001).collect()}
+    con = duckdb_views(sf001)
+    rows = con.execute(
+        "SELECT c.type_capteur, CASE WHEN isnan(m.valeur) THEN NULL ELSE m.valeur END AS v "
+        "FROM mesure m JOIN capteur c ON c.id_capteur = m.id_capteur"
+    ).fetchall()
+    by_type: dict = {}
+    for t, v in rows:
+        if v is not None:
+            by_type.setdefault(t, []).append(v)
+    assert set(got) == {t for t, _ in rows}
+    for t, values in by_type.items():
+        values.sort()
+        n = len(values)
+        assert got[t]["nb"] == n
+        for label, q in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+            x = got[t][label]
+            lo = sum(1 for v in values if v < x)
+            hi = sum(1 for v in values if v <= x)
+            target = q * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n, (t, label)
+
+
+def test_adhoc_query_rejects_unknown_collections(spark, sf0001):
+    from navette.plans.adhoc import adhoc_query
+    from navette.plans.documents import build_collections
+    from navette.sources.tables import read_sources
+
+    collections = build_collections(read_sources(spark, sf0001))
+    with pytest.raises(KeyError):
+        adhoc_query(spark, collections, "bus_stops", "SELECT 1")
+    out = adhoc_query(
+        spark, collections, "capteurs",
+        "SELECT type_capteur, SIZE(mesures) AS nb FROM capteurs",
+    )
+    assert out.preview.count() <= 10
+    assert [r["colonne"] for r in out.profile.collect()] == ["nb"]
