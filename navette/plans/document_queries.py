@@ -10,7 +10,7 @@ documents (calls by day, stops to sensors).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navette.functions.bands import percent, pollution_level, ridership_class
@@ -22,9 +22,24 @@ TOP_DISTRICTS = 5
 
 
 def _readings_sum_count(sensors: DataFrame) -> DataFrame:
-    """Adds per-sensor in-row reading sum ``s``, value count ``c`` and element count ``n``."""
-    s, c = non_null_sum_count(F.col("mesures.valeur"))
-    return sensors.withColumns({"s": s, "c": c, "n": array_len(F.col("mesures"))})
+    """Adds per-sensor in-row reading sum ``s``, value count ``c`` and element count ``n``.
+
+    Only the ``valeur`` leaf of the readings is touched, so the scan reads
+    that one nested column.
+    """
+    values = F.col("mesures.valeur")
+    s, c = non_null_sum_count(values)
+    return sensors.withColumns({"s": s, "c": c, "n": array_len(values)})
+
+
+def _trip_delays() -> Column:
+    """The delays of a line's trips, one per trip element (reads one nested leaf)."""
+    return F.col("trafic.retard_minutes")
+
+
+def _trip_incident_counts() -> Column:
+    """Number of incidents of each trip element (reads the trips' incident arrays only)."""
+    return F.transform(F.col("trafic.incidents"), lambda incidents: array_len(incidents))
 
 
 def doc_line_delay(lignes: DataFrame) -> DataFrame:
@@ -45,13 +60,19 @@ def doc_daily_passengers(lignes: DataFrame) -> DataFrame:
 
     A NULL boarding counts as 0 and a NULL time forms one NULL day.
     """
-    stops = lignes.select("id_ligne", F.explode("arrets.horaires").alias("horaires"))
-    calls = stops.select("id_ligne", F.explode("horaires").alias("h"))
+    # Only the two leaves used are read: the calls' times and boardings,
+    # flattened across the line's stops and zipped back into pairs.
+    stops = lignes.select("id_ligne", F.explode("arrets").alias("st"))
+    times = F.col("st.horaires.heure_prevue")
+    boardings = F.col("st.horaires.passagers_estimes")
+    calls = stops.select(
+        "id_ligne", F.inline(F.arrays_zip(times.alias("t"), boardings.alias("p")))
+    )
     return (
         calls.select(
             "id_ligne",
-            to_day(F.col("h.heure_prevue")).alias("jour"),
-            F.coalesce(F.col("h.passagers_estimes"), F.lit(0)).alias("p"),
+            to_day(F.col("t")).alias("jour"),
+            F.coalesce(F.col("p"), F.lit(0)).alias("p"),
         )
         .groupBy("id_ligne", "jour")
         .agg(F.sum("p").alias("total"))
@@ -67,10 +88,12 @@ def doc_incident_rate(lignes: DataFrame) -> DataFrame:
     Counted per document (distinct trip ids, id 0 included), then summed
     over documents sharing a name; lines without trips still give a row.
     """
-    trips = F.coalesce(F.col("trafic"), F.array())
-    total = F.size(F.array_distinct(F.transform(trips, lambda e: e["id_trafic"])))
-    flagged = F.filter(trips, lambda e: array_len(e["incidents"]) > 0)
-    with_incident = F.size(F.array_distinct(F.transform(flagged, lambda e: e["id_trafic"])))
+    ids = F.coalesce(F.col("trafic.id_trafic"), F.array())
+    counts = F.coalesce(_trip_incident_counts(), F.array())
+    pairs = F.arrays_zip(ids.alias("id"), counts.alias("n"))
+    total = F.size(F.array_distinct(ids))
+    flagged = F.transform(F.filter(pairs, lambda e: e["n"] > 0), lambda e: e["id"])
+    with_incident = F.size(F.array_distinct(flagged))
     per_doc = lignes.select(
         "nom_ligne", total.cast("bigint").alias("t"), with_incident.cast("bigint").alias("w")
     )
@@ -138,19 +161,19 @@ def doc_late_without_incident(
     lignes: DataFrame, threshold: int = DELAY_THRESHOLD_MINUTES
 ) -> DataFrame:
     """F: line documents with a trip over ``threshold`` minutes late and no trip with incidents."""
-    trips = F.coalesce(F.col("trafic"), F.array())
-    late = F.exists(trips, lambda e: F.coalesce(e["retard_minutes"] > threshold, F.lit(False)))
-    incident = F.exists(trips, lambda e: array_len(e["incidents"]) > 0)
+    late = F.coalesce(
+        F.exists(_trip_delays(), lambda d: F.coalesce(d > threshold, F.lit(False))), F.lit(False)
+    )
+    incident = F.coalesce(F.exists(_trip_incident_counts(), lambda n: n > 0), F.lit(False))
     return lignes.where(late & ~incident).select("nom_ligne")
 
 
 def doc_punctuality(lignes: DataFrame) -> DataFrame:
     """G: share of zero-delay trips over all trip elements; no row without trips."""
-    trips = F.coalesce(F.col("trafic"), F.array())
+    delays = F.coalesce(_trip_delays(), F.array())
     per_doc = lignes.select(
-        F.size(trips).alias("t"),
-        F.size(F.filter(trips, lambda e: F.coalesce(e["retard_minutes"] == 0, F.lit(False))))
-        .alias("z"),
+        F.size(delays).alias("t"),
+        F.size(F.filter(delays, lambda d: F.coalesce(d == 0, F.lit(False)))).alias("z"),
     )
     return (
         per_doc.agg(
@@ -170,7 +193,7 @@ def doc_punctuality(lignes: DataFrame) -> DataFrame:
 def doc_district_stops(quartiers: DataFrame) -> DataFrame:
     """H: number of distinct stops of each district document."""
     return quartiers.select(
-        "nom", array_len(F.col("arrets")).cast("bigint").alias("nombre_arrets")
+        "nom", array_len(F.col("arrets.id_arret")).cast("bigint").alias("nombre_arrets")
     ).orderBy(F.col("nombre_arrets").desc())
 
 
@@ -180,8 +203,8 @@ def doc_delay_vs_co2(lignes: DataFrame, capteurs: DataFrame) -> DataFrame:
     The stored summaries are not used. Either mean is 0 when there is no
     element to average, and NULL when the elements carry no value.
     """
-    s, c = non_null_sum_count(F.col("trafic.retard_minutes"))
-    delay = F.when(array_len(F.col("trafic")) == 0, F.lit(0.0)).otherwise(
+    s, c = non_null_sum_count(_trip_delays())
+    delay = F.when(array_len(_trip_delays()) == 0, F.lit(0.0)).otherwise(
         F.when(c > 0, s / c)
     )
     co2 = (
@@ -229,7 +252,7 @@ def doc_line_temperature(lignes: DataFrame, capteurs: DataFrame) -> DataFrame:
 def doc_driver_delay(lignes: DataFrame) -> DataFrame:
     """K: mean delay per driver name, merging stored line totals over cache entries."""
     entries = lignes.where(
-        F.col("stats_trafic").isNotNull() & (array_len(F.col("chauffeurs_cache")) > 0)
+        F.col("stats_trafic").isNotNull() & (array_len(F.col("chauffeurs_cache.nom_chauffeur")) > 0)
     ).select(
         F.col("stats_trafic.total_retard").alias("total"),
         F.col("stats_trafic.nb_trajets").alias("n"),
@@ -249,12 +272,11 @@ def doc_driver_delay(lignes: DataFrame) -> DataFrame:
 
 def doc_electric_share(lignes: DataFrame) -> DataFrame:
     """L: share of electric vehicles per bus line name over the vehicle caches."""
-    cache = F.col("vehicules_cache")
-    per_doc = lignes.where((F.col("type") == "Bus") & (array_len(cache) > 0)).select(
+    kinds = F.col("vehicules_cache.type_vehicule")
+    per_doc = lignes.where((F.col("type") == "Bus") & (array_len(kinds) > 0)).select(
         "nom_ligne",
-        F.size(cache).alias("v"),
-        F.size(F.filter(cache, lambda e: F.coalesce(e["type_vehicule"] == "Electrique", F.lit(False))))
-        .alias("e"),
+        F.size(kinds).alias("v"),
+        F.size(F.filter(kinds, lambda k: F.coalesce(k == "Electrique", F.lit(False)))).alias("e"),
     )
     return (
         per_doc.groupBy("nom_ligne")
@@ -276,9 +298,7 @@ def doc_electric_share(lignes: DataFrame) -> DataFrame:
 def doc_pollution_level(capteurs: DataFrame) -> DataFrame:
     """M: mean reading and pollution band per CO2 sensor document with readings."""
     sensors = _readings_sum_count(
-        capteurs.where(
-            (F.col("type_capteur") == "CO2") & (array_len(F.col("mesures")) > 0)
-        )
+        capteurs.where((F.col("type_capteur") == "CO2") & (array_len(F.col("mesures.valeur")) > 0))
     )
     mean = F.when(F.col("c") > 0, F.col("s") / F.col("c"))
     return sensors.select(

@@ -41,3 +41,23 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     plan = jobs.rel_electric_share(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,Bus)" in plan
     assert "ReadSchema: struct<id_ligne:bigint,nom_ligne:string,type:string>" in plan
+
+
+def test_document_queries_read_only_the_nested_leaves_they_use(spark, sf0001):
+    import tempfile
+
+    from navette.plans.document_queries import run_document_query
+    from navette.plans.migration import migrate
+    from navette.sources.collections import read_collections
+
+    target = tempfile.mkdtemp(prefix="navette-pruning-")
+    migrate(spark, sf0001, target, backup=False)
+    stored = read_collections(spark, target)
+
+    def read_schema(code):
+        plan = run_document_query(code, stored)._jdf.queryExecution().executedPlan().toString()
+        return [line.split("ReadSchema: ", 1)[1] for line in plan.splitlines() if "ReadSchema: " in line]
+
+    assert read_schema("G") == ["struct<trafic:array<struct<retard_minutes:bigint>>>"]
+    assert "struct<type_capteur:string,arret:struct<id_ligne:bigint>,mesures:array<struct<valeur:double>>>" in read_schema("J")
+    assert all("description" not in s for s in read_schema("A") + read_schema("I"))
