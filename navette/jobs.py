@@ -27,6 +27,7 @@ from navette.plans.readings import (
     sensor_daily_means as readings_daily_means,
 )
 from navette.plans.reports import (
+    materialize_results,
     migration_score as score_verdicts,
     reconcile,
     reload_saved_results as reload_results,
@@ -297,10 +298,18 @@ def run_document_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Verdict per code comparing the two forms; (code, statut)."""
+    """Verdict per code comparing the two forms; (code, statut).
+
+    The collections are migrated once, each result of either form is
+    computed once into the work folder, and the stored results are compared.
+    """
     t = _tables(spark, source_dir)
-    verdicts = reconcile(spark, _relational_queries(t), _document_queries(_collections(t)))
-    return verdicts.select("code", "statut")
+    work = new_work_dir(spark, "reconcile")
+    migrate(spark, source_dir, f"{work}/collections", backup=False)
+    stored = read_collections(spark, f"{work}/collections")
+    relational = materialize_results(spark, _relational_queries(t), f"{work}/rel")
+    document = materialize_results(spark, _document_queries(stored), f"{work}/doc")
+    return reconcile(spark, relational, document).select("code", "statut")
 
 
 def migration_score(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Two results are compared the way a migration check needs: both sides are
 sorted on all their columns, then compared position by position with lower-
-cased column names. Numbers agree within a relative tolerance (``1`` equals
+cased column names. Positions come from one ordered task when the exact
+row count shows the result is small, and from a distributed sort with
+per-partition offsets otherwise. Numbers agree within a relative tolerance (``1`` equals
 ``1.0``), NULL equals NULL, and any other value must be equal. Sizes and
 emptiness are checked first, with two counts.
 
@@ -12,7 +14,7 @@ Verdicts: ``✅`` equal (or both empty), ``⚠️`` different shape or values,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -24,6 +26,9 @@ ERROR = "❌"
 
 DEFAULT_RTOL = 1e-3
 DEFAULT_ATOL = 1e-8
+# Results with at most this many rows (counted exactly first) are numbered in
+# one ordered task; larger ones use the distributed positions.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def values_agree(a: Column, b: Column, numeric: bool, rtol: float, atol: float) -> Column:
@@ -71,8 +76,8 @@ def compare_tables(
         isinstance(a.dataType, NumericType) and isinstance(b.dataType, NumericType)
         for a, b in zip(left.schema.fields, right.schema.fields)
     ]
-    lhs = _positioned(_lowered(left, "l"), "l")
-    rhs = _positioned(_lowered(right, "r"), "r")
+    lhs = _positioned(_lowered(left, "l"), "l", n_left)
+    rhs = _positioned(_lowered(right, "r"), "r", n_right)
     joined = lhs.join(rhs, lhs["lpos"] == rhs["rpos"], "full_outer")
     agree = F.lit(True)
     for i, is_num in enumerate(numeric):
@@ -84,6 +89,10 @@ def compare_tables(
     return WARNING, f"{bad} rows differ"
 
 
-def _positioned(df: DataFrame, prefix: str) -> DataFrame:
+def _positioned(df: DataFrame, prefix: str, rows: int) -> DataFrame:
+    """Number the rows in the order of all their columns (rows equal in every column are interchangeable)."""
     order = [F.col(c).asc_nulls_first() for c in df.columns]
+    if rows <= SINGLE_TASK_ROWS:
+        numbered = F.row_number().over(Window.orderBy(*order)) - 1
+        return df.withColumn(f"{prefix}pos", numbered)
     return with_global_position(df, order, name=f"{prefix}pos")

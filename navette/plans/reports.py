@@ -108,6 +108,26 @@ def reload_saved_results(spark: SparkSession, folder: str) -> tuple[dict[str, Da
     return loaded, summary
 
 
+def materialize_results(
+    spark: SparkSession, queries: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, Callable[[], DataFrame | None]]:
+    """Run each query once into ``<folder>/<code>`` (Parquet); a failed query gives None.
+
+    Comparing stored results reads each result instead of recomputing its
+    plan for every count and join of the comparison.
+    """
+    stored: dict[str, DataFrame | None] = {}
+    for code in CODES:
+        try:
+            df = queries[code]()
+            path = join_path(folder, code)
+            df.write.mode("overwrite").parquet(path)
+            stored[code] = spark.read.schema(df.schema).parquet(path)
+        except Exception:
+            stored[code] = None
+    return {code: (lambda d=stored[code]: d) for code in CODES}
+
+
 def reconcile(
     spark: SparkSession,
     relational: Mapping[str, Callable[[], DataFrame]],
@@ -117,7 +137,11 @@ def reconcile(
     rows = []
     for code in CODES:
         try:
-            status, message = compare_tables(relational[code](), document[code]())
+            left, right = relational[code](), document[code]()
+            if left is None or right is None:
+                rows.append((code, ERROR, "missing or failed result"))
+                continue
+            status, message = compare_tables(left, right)
         except Exception as exc:
             status, message = ERROR, _error_text(exc)
         rows.append((code, status, message))
