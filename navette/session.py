@@ -27,8 +27,12 @@ def build_session(
 
     AQE re-plans joins and coalesces shuffle partitions at run time, and its
     skew-join handling splits oversized partitions (one stop, line or sensor
-    may carry a large share of the calls, trips or readings). Sessions are
-    forced to UTC so that naive times are never shifted.
+    may carry a large share of the calls, trips or readings). Scan splits and
+    AQE's target partition size are 256 MB, a size that keeps task counts
+    manageable on very large tables while a partition still fits in an
+    executor's memory. Streaming state (deduplication, hourly windows) lives
+    in the RocksDB state store, on executor disk rather than in the JVM heap.
+    Sessions are forced to UTC so that naive times are never shifted.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -40,6 +44,11 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
