@@ -43,7 +43,6 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         "spark.sql.streaming.stateStore.providerClass": (
