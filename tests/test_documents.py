@@ -40,6 +40,14 @@ def _flat_spark(spark, source_dir, name):
         return df.select("id_arret", F.explode("horaires").alias("h")).select(
             "id_arret", "h.heure_prevue", "h.passagers_estimes", "h.vehicule.id_vehicule",
             "h.vehicule.type_vehicule", "h.vehicule.immatriculation", "h.vehicule.id_ligne_officielle")
+    if name == "line_stops":
+        df = jobs.line_stops(spark, source_dir)
+        return flatten(df, ["id_ligne"], "arrets", [
+            F.col("__e.id_arret"), F.col("__e.nom"), F.col("__e.latitude"), F.col("__e.longitude"),
+            F.coalesce(F.size("__e.quartiers"), F.lit(0)),
+            F.coalesce(F.size("__e.horaires"), F.lit(0)),
+            F.coalesce(F.size("__e.capteurs_ids"), F.lit(0)),
+        ])
     if name == "flatten_sensor_readings":
         return jobs.flatten_sensor_readings(spark, source_dir)
     if name == "build_districts":
@@ -61,7 +69,7 @@ def test_nested_jobs_match_flat_sql(spark, sf001, name):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("name", ["line_vehicles", "stop_links", "stop_schedules", "build_districts",
+@pytest.mark.parametrize("name", ["line_stops", "line_vehicles", "stop_links", "stop_schedules", "build_districts",
                                   "build_sensors", "line_delay_stats"])
 def test_nested_jobs_match_flat_sql_on_odd_tables(spark, odd_dir, name):
     actual = [tuple(r) for r in _flat_spark(spark, odd_dir, name).collect()]
