@@ -14,8 +14,13 @@ SQL = reference_sql()
 NAMES = sorted(SQL)
 
 
+def _run(spark, source_dir, name):
+    """The job's result; streaming jobs run over the whole table into a fresh folder."""
+    return getattr(jobs, name)(spark, source_dir)
+
+
 def _compare(spark, source_dir, name):
-    df = getattr(jobs, name)(spark, source_dir)
+    df = _run(spark, source_dir, name)
     expected_rel = duckdb_views(source_dir).execute(SQL[name])
     expected_cols = [d[0] for d in expected_rel.description]
     expected = expected_rel.fetchall()
