@@ -98,3 +98,16 @@ def test_report_records_errors_and_continues(spark):
     assert len(rows) == 14
     assert rows["C"]["nb_lignes"] is None and "boom" in rows["C"]["erreur"]
     assert all(rows[c]["nb_lignes"] == 1 and rows[c]["erreur"] is None for c in rows if c != "C")
+
+
+def test_district_backup_holds_outlines_as_arrays(spark, sf0001):
+    import json
+
+    target = _scratch()
+    migrate(spark, sf0001, target)
+    docs = [json.loads(line[0]) for line in spark.read.text(backup_path(target, "quartiers")).collect()]
+    with_geom = [d for d in docs if "geom" in d]
+    assert with_geom and len(docs) == read_collection(spark, target, "quartiers").count()
+    polygons = [d["geom"] for d in with_geom if d["geom"].get("type") == "Polygon"]
+    assert polygons and all(isinstance(g["coordinates"], list) for g in polygons)
+    assert all(isinstance(g["coordinates"][0][0][0], (int, float)) for g in polygons)
