@@ -200,3 +200,57 @@ def test_adhoc_query_rejects_unknown_collections(spark, sf0001):
     )
     assert out.preview.count() <= 10
     assert [r["colonne"] for r in out.profile.collect()] == ["nb"]
+
+
+def _normalized(text):
+    """GeoJSON geometry (type, coordinates) as the outline normalization defines it."""
+    import json
+
+    try:
+        obj = json.loads(text) if text is not None else None
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    if "type" in obj and "coordinates" in obj:
+        return obj["type"], obj["coordinates"]
+    geom = obj.get("geometry")
+    if isinstance(geom, dict) and "type" in geom and "coordinates" in geom:
+        return geom["type"], geom["coordinates"]
+    return None
+
+
+def _valid_polygons(kind, coords):
+    polys = [coords] if kind == "Polygon" else coords if kind == "MultiPolygon" else None
+    if not polys:
+        return None
+    for poly in polys:
+        if not poly:
+            return None
+        for ring in poly:
+            if len(ring) < 4 or any(len(p) < 2 or p[0] is None or p[1] is None for p in ring):
+                return None
+    return polys
+
+
+def test_districts_containing_sensors_equal_brute_force(spark, sf001):
+    from navette import jobs
+    from conftest import duckdb_views
+
+    con = duckdb_views(sf001)
+    districts = con.execute("SELECT id_quartier, geojson FROM quartier WHERE id_quartier IS NOT NULL").fetchall()
+    sensors = con.execute(
+        "SELECT id_capteur, longitude, latitude FROM capteur WHERE id_capteur IS NOT NULL "
+        "AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)"
+    ).fetchall()
+    expected = set()
+    for qid, text in districts:
+        geom = _normalized(text)
+        polys = _valid_polygons(*geom) if geom else None
+        if not polys:
+            continue
+        for sid, x, y in sensors:
+            if any(_inside(p, x, y) for p in polys):
+                expected.add((sid, qid))
+    got = {(r[0], r[1]) for r in jobs.geo_within_districts(spark, sf001).collect()}
+    assert expected and got == expected

@@ -111,3 +111,18 @@ def test_district_backup_holds_outlines_as_arrays(spark, sf0001):
     polygons = [d["geom"] for d in with_geom if d["geom"].get("type") == "Polygon"]
     assert polygons and all(isinstance(g["coordinates"], list) for g in polygons)
     assert all(isinstance(g["coordinates"][0][0][0], (int, float)) for g in polygons)
+
+
+def test_reconciliation_verdicts_and_score_agree(spark, sf0001):
+    from navette import jobs
+    from navette.plans.reports import migration_score
+
+    verdicts = jobs.reconcile_reports(spark, sf0001)
+    rows = {r["code"]: r["statut"] for r in verdicts.collect()}
+    assert sorted(rows) == list("ABCDEFGHIJKLMN")
+    assert set(rows.values()) <= {"✅", "⚠️", "❌"}
+    # Queries E, F and J agree on these tables: no form-specific case touches them.
+    assert rows["E"] == rows["F"] == rows["J"] == "✅"
+    score = migration_score(verdicts).first()
+    ok = sum(1 for s in rows.values() if s == "✅")
+    assert (score["total_ok"], score["score"]) == (ok, 100 * ok // 14)
