@@ -1,4 +1,4 @@
-"""Global row positions after a distributed sort.
+"""Row positions within groups, also for groups too large for one task.
 
 ``row_number()`` over a window without ``PARTITION BY`` moves every row into
 one task. Here the sort is Spark's range-partitioned ``orderBy``; each row is
@@ -10,6 +10,11 @@ partition and group) is shuffled a second time, so any table size works.
 
 The sorted, tagged frame is checkpointed to the shared checkpoint folder so
 that the counts and the positions are computed from one materialized order.
+
+``rank_in_groups`` numbers rows per group: groups whose size is checked to
+be small are numbered by an ordinary window (one task per group), and any
+group over that size goes through the distributed numbering above, so one
+key holding a large share of the rows is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -21,8 +26,12 @@ from pyspark.sql import functions as F
 
 from navette.session import checkpoint_root
 
-_PID = "__pid"
-_MID = "__mid"
+_PID = "__rank_part"
+_MID = "__rank_row"
+_HOT = "__rank_hot"
+# Groups with more rows than this are numbered by the distributed sort rather
+# than by a window, which holds a whole group in one task.
+WINDOW_GROUP_ROWS = 1_000_000
 
 
 def with_global_position(
@@ -46,19 +55,49 @@ def with_global_position(
     )
     group_cols = list(group_by)
     counts = tagged.groupBy(_PID, *group_cols).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(_MID).alias("__first")
+        F.count(F.lit(1)).alias("__rank_n"), F.min(_MID).alias("__rank_first")
     )
     running = Window.partitionBy(*[F.col(g) for g in group_cols]).orderBy(_PID)
     offsets = counts.select(
-        F.col(_PID).alias("__opid"),
-        *[F.col(g).alias(f"__og{i}") for i, g in enumerate(group_cols)],
-        "__first",
-        (F.sum("__n").over(running) - F.col("__n")).alias("__offset"),
+        F.col(_PID).alias("__rank_opart"),
+        *[F.col(g).alias(f"__rank_g{i}") for i, g in enumerate(group_cols)],
+        "__rank_first",
+        (F.sum("__rank_n").over(running) - F.col("__rank_n")).alias("__rank_offset"),
     )
-    cond = [F.col(_PID) == F.col("__opid")] + [
-        F.col(g).eqNullSafe(F.col(f"__og{i}")) for i, g in enumerate(group_cols)
+    cond = [F.col(_PID) == F.col("__rank_opart")] + [
+        F.col(g).eqNullSafe(F.col(f"__rank_g{i}")) for i, g in enumerate(group_cols)
     ]
     return tagged.join(offsets, cond).select(
         *[F.col(f"`{c}`") for c in df.columns],
-        (F.col("__offset") + F.col(_MID) - F.col("__first")).alias(name),
+        (F.col("__rank_offset") + F.col(_MID) - F.col("__rank_first")).alias(name),
+    )
+
+
+def rank_in_groups(
+    df: DataFrame,
+    group: str,
+    order_by: Sequence[Column],
+    name: str = "rang",
+    max_window_rows: int = WINDOW_GROUP_ROWS,
+) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in its group under ``order_by``.
+
+    ``order_by`` should make the order total within a group (add a tie-break
+    column) for the numbering to be deterministic. Group sizes are counted
+    first with a partial aggregate and only the presence of a group over
+    ``max_window_rows`` is read back; such groups are numbered with
+    ``with_global_position``, all others with a window.
+    """
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("__rank_n"))
+    hot = sizes.where(F.col("__rank_n") > max_window_rows).select(F.col(group).alias(_HOT))
+    window = Window.partitionBy(group).orderBy(*order_by)
+    if hot.isEmpty():
+        return df.withColumn(name, F.row_number().over(window).cast("int"))
+    is_hot = df[group].eqNullSafe(hot[_HOT])
+    small = df.join(hot, is_hot, "left_anti").withColumn(
+        name, F.row_number().over(window).cast("int")
     )
+    large = with_global_position(
+        df.join(hot, is_hot, "left_semi"), order_by, group_by=[group], name=name
+    ).withColumn(name, (F.col(name) + 1).cast("int"))
+    return small.unionByName(large)

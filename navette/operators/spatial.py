@@ -10,23 +10,31 @@ candidate pairs only.
   angular size; each centre enumerates the cells of its bounding box on the
   sphere. The bounding box is exact (the longitude half-width of a spherical
   cap is ``asin(sin r / cos lat)``), so no pair within the radius is missed.
-* ``within``: each polygon enumerates the cells covering its bounding box,
-  points are joined on their cell, and an even-odd ray-crossing test over
-  the polygon's rings (outer ring minus holes) decides containment.
+* ``within``: grid levels grow 16-fold in cell size; each polygon takes the
+  finest level at which its bounding box spans at most 16 cells per axis and
+  enumerates those cells, so a large or malformed outline never expands
+  into more than 18 x 18 cells. Points carry their cell at every level, are
+  joined on (level, cell), and an even-odd ray-crossing test over the
+  polygon's rings (outer ring minus holes) decides containment.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navette.operators.ranking import WINDOW_GROUP_ROWS, rank_in_groups
+
 # Mean Earth radius (m) of the spherical model used for great-circle distances.
 EARTH_RADIUS_M = 6_371_008.8
 DEFAULT_RADIUS_M = 200.0
-# Grid cell size (degrees) used to pair points with polygon bounding boxes.
+# Finest grid cell size (degrees) used to pair points with polygon bounding boxes.
 DEFAULT_CELL_DEG = 0.01
+# Cell size ratio between successive grid levels, and the most cells per axis
+# a polygon's bounding box covers at the level chosen for it.
+LEVEL_FACTOR = 16
 
 POLYGON_TYPE = "array<array<array<double>>>"
 MULTIPOLYGON_TYPE = "array<array<array<array<double>>>>"
@@ -52,12 +60,14 @@ def near(
     radius_m: float = DEFAULT_RADIUS_M,
     centre_cols: tuple[str, str, str] = ("id", "latitude", "longitude"),
     point_cols: tuple[str, str, str] = ("id", "latitude", "longitude"),
+    max_window_rows: int = WINDOW_GROUP_ROWS,
 ) -> DataFrame:
     """All (centre, point) pairs within ``radius_m``, with distance and rank.
 
     Returns (centre id, point id, distance_m, rang): ``rang`` numbers each
     centre's points from 1 by distance, ties by point id. Rows with a NULL id
-    or coordinate take no part; repeated rows give repeated pairs.
+    or coordinate take no part; repeated rows give repeated pairs. A centre
+    with more than ``max_window_rows`` pairs is ranked across many tasks.
     """
     cid, clat, clon = centre_cols
     pid, plat, plon = point_cols
@@ -116,12 +126,11 @@ def near(
         .select("__cid", "__pid", dist.alias("distance_m"))
         .where(F.col("distance_m") <= F.lit(radius_m))
     )
-    order = Window.partitionBy("__cid").orderBy(F.col("distance_m"), F.col("__pid"))
-    return pairs.select(
-        F.col("__cid").alias(cid),
-        F.col("__pid").alias(pid),
-        "distance_m",
-        F.row_number().over(order).cast("int").alias("rang"),
+    ranked = rank_in_groups(
+        pairs, "__cid", [F.col("distance_m"), F.col("__pid")], "rang", max_window_rows
+    )
+    return ranked.select(
+        F.col("__cid").alias(cid), F.col("__pid").alias(pid), "distance_m", "rang"
     )
 
 
@@ -203,43 +212,86 @@ def within(
     """
     pid, px, py = point_cols
     rid, rpoly = region_cols
-    cell = F.lit(cell_deg)
-    pts = points.where(
-        F.col(pid).isNotNull() & F.col(px).isNotNull() & F.col(py).isNotNull()
-    ).select(
-        F.col(pid).alias("__pid"),
-        F.col(px).alias("__x"),
-        F.col(py).alias("__y"),
-        F.floor(F.col(px) / cell).alias("__cx"),
-        F.floor(F.col(py) / cell).alias("__cy"),
+    top = grid_levels(cell_deg)
+    level = F.explode(F.sequence(F.lit(0), F.lit(top + 1))).alias("__lvl")
+    pts = (
+        points.where(F.col(pid).isNotNull() & F.col(px).isNotNull() & F.col(py).isNotNull())
+        .select(
+            F.col(pid).alias("__pid"), F.col(px).alias("__x"), F.col(py).alias("__y"), level
+        )
+        .select(
+            "*",
+            _cell_at(F.col("__x"), F.col("__lvl"), cell_deg, top).alias("__cx"),
+            _cell_at(F.col("__y"), F.col("__lvl"), cell_deg, top).alias("__cy"),
+        )
     )
     polys = (
         regions.where(F.col(rid).isNotNull() & polygons_are_valid(F.col(rpoly)))
         .select(F.col(rid).alias("__rid"), F.posexplode(rpoly).alias("__k", "__poly"))
-        .select(
-            "__rid",
-            "__k",
-            "__poly",
-            F.get(F.col("__poly"), 0).alias("__outer"),
-        )
     )
-    xs = F.transform(F.col("__outer"), lambda p: F.get(p, 0))
-    ys = F.transform(F.col("__outer"), lambda p: F.get(p, 1))
+    outer = F.get(F.col("__poly"), 0)
+    xs = F.transform(outer, lambda p: F.get(p, 0))
+    ys = F.transform(outer, lambda p: F.get(p, 1))
+    boxed = polys.select(
+        "__rid",
+        "__k",
+        F.array_min(xs).alias("__x0"),
+        F.array_max(xs).alias("__x1"),
+        F.array_min(ys).alias("__y0"),
+        F.array_max(ys).alias("__y1"),
+    )
+    span = F.greatest(F.col("__x1") - F.col("__x0"), F.col("__y1") - F.col("__y0"))
+    boxed = boxed.withColumn("__lvl", _level_for(span, cell_deg, top))
     covered = (
-        polys.select(
+        boxed.select(
             "__rid",
             "__k",
-            F.sequence(F.floor(F.array_min(xs) / cell), F.floor(F.array_max(xs) / cell)).alias("__xs"),
-            F.sequence(F.floor(F.array_min(ys) / cell), F.floor(F.array_max(ys) / cell)).alias("__ys"),
+            "__lvl",
+            F.sequence(
+                _cell_at(F.col("__x0"), F.col("__lvl"), cell_deg, top),
+                _cell_at(F.col("__x1"), F.col("__lvl"), cell_deg, top),
+            ).alias("__xs"),
+            F.sequence(
+                _cell_at(F.col("__y0"), F.col("__lvl"), cell_deg, top),
+                _cell_at(F.col("__y1"), F.col("__lvl"), cell_deg, top),
+            ).alias("__ys"),
         )
-        .select("__rid", "__k", "__ys", F.explode("__xs").alias("__cx"))
-        .select("__rid", "__k", "__cx", F.explode("__ys").alias("__cy"))
+        .select("__rid", "__k", "__lvl", "__ys", F.explode("__xs").alias("__cx"))
+        .select("__rid", "__k", "__lvl", "__cx", F.explode("__ys").alias("__cy"))
     )
     shapes = polys.select("__rid", "__k", "__poly")
-    candidates = covered.join(pts, ["__cx", "__cy"]).select("__rid", "__k", "__pid", "__x", "__y")
+    candidates = covered.join(pts, ["__lvl", "__cx", "__cy"]).select(
+        "__rid", "__k", "__pid", "__x", "__y"
+    )
     return (
         candidates.join(shapes, ["__rid", "__k"])
         .where(polygon_contains(F.col("__poly"), F.col("__x"), F.col("__y")))
         .select(F.col("__pid").alias(pid), F.col("__rid").alias(rid))
         .distinct()
     )
+
+
+def grid_levels(cell_deg: float) -> int:
+    """Index of the coarsest grid level, whose cells are at least a full turn (360 degrees) wide."""
+    return max(0, math.ceil(math.log(360.0 / cell_deg, LEVEL_FACTOR)))
+
+
+def _cell_size(lvl: Column, cell_deg: float) -> Column:
+    return F.lit(cell_deg) * F.pow(F.lit(float(LEVEL_FACTOR)), lvl.cast("double"))
+
+
+def _cell_at(coord: Column, lvl: Column, cell_deg: float, top: int) -> Column:
+    """Cell index of a coordinate at a level; the level above ``top`` is one cell holding everything."""
+    return F.when(lvl <= F.lit(top), F.floor(coord / _cell_size(lvl, cell_deg))).otherwise(
+        F.lit(0).cast("bigint")
+    )
+
+
+def _level_for(span: Column, cell_deg: float, top: int) -> Column:
+    """Finest level at which a bounding box of width ``span`` covers at most LEVEL_FACTOR cells per axis.
+
+    A box wider than the coarsest grid level (only possible with coordinates
+    outside the usual degree ranges) takes the single catch-all cell.
+    """
+    fit = F.ceil(F.log(float(LEVEL_FACTOR), span / F.lit(cell_deg * LEVEL_FACTOR)))
+    return F.least(F.greatest(F.coalesce(fit, F.lit(0)), F.lit(0)), F.lit(top + 1)).cast("int")

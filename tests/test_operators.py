@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from navette.operators.compare import ERROR, MATCH, WARNING, compare_tables
 from navette.operators.profile import profile
-from navette.operators.ranking import with_global_position
+from navette.operators.ranking import rank_in_groups, with_global_position
 from navette.operators.spatial import EARTH_RADIUS_M, near, within
 from navette.plans.reports import migration_score
 
@@ -107,6 +107,39 @@ def test_near_equals_brute_force(spark):
         assert got[key][1] == rank
 
 
+def test_near_ranks_hot_centres_across_tasks(spark):
+    rng = random.Random(11)
+    # Made-up positions: one centre with many points around it, a few sparse ones.
+    centres = [(1, 45.0, 5.0), (2, 45.01, 5.01), (3, 44.0, 4.0)]
+    points = [(i, 45.0 + rng.uniform(-0.001, 0.001), 5.0 + rng.uniform(-0.001, 0.001)) for i in range(300)]
+    points += [(1000 + i, 45.01, 5.01) for i in range(3)]  # equal distances: ties by id
+    cdf = spark.createDataFrame(centres, "id bigint, latitude double, longitude double")
+    pdf = spark.createDataFrame(points, "id bigint, latitude double, longitude double")
+    windowed = {(r[0], r[1]): (r[2], r[3]) for r in near(cdf, pdf, 200.0).collect()}
+    spread = {(r[0], r[1]): (r[2], r[3]) for r in near(cdf, pdf, 200.0, max_window_rows=5).collect()}
+    assert spread == windowed
+    assert sorted(rank for (c, _), (_, rank) in spread.items() if c == 1) == list(range(1, 301))
+    assert [spread[(2, 1000 + i)][1] for i in range(3)] == [1, 2, 3]
+
+
+def test_rank_in_groups_matches_sorting_with_null_and_hot_groups(spark):
+    rng = random.Random(2)
+    rows = [("hot", rng.randint(0, 50), i) for i in range(500)]
+    rows += [("cold", rng.randint(0, 50), i) for i in range(7)]
+    rows += [(None, rng.randint(0, 50), i) for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, v int, i int")
+    got = {
+        (r["g"], r["i"]): r["rang"]
+        for r in rank_in_groups(df, "g", [F.col("v"), F.col("i")], "rang", max_window_rows=30).collect()
+    }
+    expected = {}
+    for g in ("hot", "cold", None):
+        ordered = sorted((v, i) for gg, v, i in rows if gg == g)
+        for rank, (_, i) in enumerate(ordered, start=1):
+            expected[(g, i)] = rank
+    assert got == expected
+
+
 def _inside(poly, x, y):
     def ring_in(ring):
         inside = False
@@ -142,6 +175,31 @@ def test_within_equals_brute_force(spark):
     assert got == expected
 
 
+def test_within_handles_outlines_of_any_size(spark):
+    # Made-up outlines: a continent-sized box, a box crossing zero, a thin
+    # sliver and a polygon far outside the usual degree ranges.
+    big = [[-60.0, -40.0], [70.0, -40.0], [70.0, 50.0], [-60.0, 50.0], [-60.0, -40.0]]
+    around_zero = [[-0.3, -0.2], [0.4, -0.2], [0.4, 0.25], [-0.3, 0.25], [-0.3, -0.2]]
+    sliver = [[1.0, 1.0], [1.0001, 1.0], [1.0001, 3.0], [1.0, 3.0], [1.0, 1.0]]
+    far = [[-5000.0, -5000.0], [5000.0, -5000.0], [5000.0, 5000.0], [-5000.0, 5000.0], [-5000.0, -5000.0]]
+    regions = [(1, [[big]]), (2, [[around_zero]]), (3, [[sliver]]), (4, [[far]])]
+    rng = random.Random(9)
+    pts = [(i, rng.uniform(-80.0, 90.0), rng.uniform(-60.0, 70.0)) for i in range(300)]
+    pts += [(300 + i, rng.uniform(-0.5, 0.5), rng.uniform(-0.5, 0.5)) for i in range(100)]
+    pts += [(400 + i, 1.00005, rng.uniform(0.5, 3.5)) for i in range(30)]
+    pts += [(500, 6000.0, 0.0), (501, -170.0, -80.0)]
+    rdf = spark.createDataFrame(regions, "id bigint, polygons array<array<array<array<double>>>>")
+    pdf = spark.createDataFrame(pts, "id bigint, x double, y double")
+    got = {(r[0], r[1]) for r in within(pdf, rdf, cell_deg=0.01).collect()}
+    expected = {
+        (pid, rid)
+        for pid, x, y in pts
+        for rid, polys in regions
+        if any(_inside(p, x, y) for p in polys)
+    }
+    assert got == expected
+
+
 def test_order_statistics_exact_on_hot_and_spread_values(spark):
     from navette.operators.quantiles import order_statistics
 
