@@ -138,7 +138,8 @@ def doc_noisiest_districts(
 
     Each district matches each noise sensor whose stop is among its
     distinct stop ids once; sensors are reduced in-row to sums and counts
-    before the equi-join on the stop id.
+    and combined per stop (a partial aggregate, so a stop carrying many
+    sensors is one row) before the equi-join on the stop id.
     """
     stops = quartiers.select(
         "nom", F.explode(F.array_distinct(F.col("arrets.id_arret"))).alias("id_arret")
@@ -147,7 +148,7 @@ def doc_noisiest_districts(
         capteurs.where(
             (F.col("type_capteur") == "Bruit") & F.col("arret.id_arret").isNotNull()
         ).select(F.col("arret.id_arret").alias("id_arret"), "mesures")
-    ).where(F.col("n") > 0).select("id_arret", "s", "c")
+    ).where(F.col("n") > 0).groupBy("id_arret").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
     return (
         stops.join(noise, "id_arret")
         .groupBy("nom")
