@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navette.functions.timeparse import day_text, parse_local_time
+from navette.functions.timeparse import day_text, parse_local_time, to_day
 from navette.operators.profile import profile
 from navette.sources.tables import SourceTables
 
@@ -25,8 +25,12 @@ def sensor_daily_means(t: SourceTables) -> DataFrame:
     readings = t.mesure.select(
         "id_capteur", parse_local_time(F.col("horodatage")).alias("ts"), "valeur"
     ).where(F.col("id_capteur").isNotNull() & F.col("ts").isNotNull())
-    return readings.groupBy("id_capteur", day_text(F.col("ts")).alias("jour")).agg(
-        F.count("valeur").alias("nb_mesures"), F.avg("valeur").alias("moyenne")
+    # Grouped on the date itself and formatted after the aggregate, so the
+    # shuffle hashes and carries a 4-byte date rather than its text.
+    return (
+        readings.groupBy("id_capteur", to_day(F.col("ts")).alias("jour"))
+        .agg(F.count("valeur").alias("nb_mesures"), F.avg("valeur").alias("moyenne"))
+        .select("id_capteur", day_text(F.col("jour")).alias("jour"), "nb_mesures", "moyenne")
     )
 
 
