@@ -13,6 +13,8 @@ Examples::
 The session comes from ``navette.session.build_session`` (AQE, UTC, RocksDB
 streaming state); on a cluster, pass the master and settings through
 ``spark-submit`` as usual and set ``spark.checkpoint.dir`` to a shared folder.
+The shuffle partition count is sized from the input folder's file sizes
+unless it was set at launch.
 """
 
 from __future__ import annotations
@@ -59,9 +61,10 @@ def main(argv: list[str] | None = None) -> int:
 
     args = parser.parse_args(argv)
 
-    from navette.session import build_session
+    from navette.session import build_session, size_shuffle_partitions
 
     spark = build_session(master=args.master)
+    size_shuffle_partitions(spark, getattr(args, "source_dir", None) or args.input_dir)
     if args.command == "migrate":
         from navette.plans.migration import migrate
 

@@ -9,12 +9,19 @@ machine-local folder would be invisible to the other executors.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_CONF = "spark.sql.shuffle.partitions"
+# Target bytes per shuffle partition, the same as AQE's advisory size below.
+PARTITION_BYTES = 256 * 1024 * 1024
+# Columnar, compressed Parquet grows several-fold once decoded into rows.
+DECODED_GROWTH = 4
 
 
 def build_session(
@@ -99,3 +106,46 @@ def join_path(base: str, *parts: str) -> str:
     for part in parts:
         out = f"{out}/{part.strip('/')}"
     return out
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``.
+
+    Lists the files with Spark's ``binaryFile`` source selecting only their
+    length, so no file content is read and the listing itself is distributed.
+    """
+    lengths = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .agg(F.sum("length").alias("n"))
+        .first()
+    )
+    return int(lengths["n"] or 0)
+
+
+def shuffle_partitions_for(stored_bytes: int, task_slots: int) -> int:
+    """Partitions for a full shuffle of an input of ``stored_bytes`` on disk, at least ``task_slots``."""
+    decoded = stored_bytes * DECODED_GROWTH
+    return max(task_slots, math.ceil(decoded / PARTITION_BYTES))
+
+
+def size_shuffle_partitions(spark: SparkSession, source_dir: str) -> int:
+    """Set the shuffle partition count from the size of the input; returns it.
+
+    A full shuffle of the decoded input should give partitions of about
+    ``PARTITION_BYTES``, and never fewer partitions than task slots. AQE then
+    merges partitions of smaller shuffles (aggregates, filtered sides) at
+    run time, and splits skewed join partitions. A count fixed when the
+    application was launched (``--conf spark.sql.shuffle.partitions=...``)
+    is kept.
+    """
+    launched = spark.sparkContext.getConf().get(SHUFFLE_PARTITIONS_CONF, None)
+    if launched:
+        return int(launched)
+    partitions = shuffle_partitions_for(
+        input_bytes(spark, source_dir), spark.sparkContext.defaultParallelism
+    )
+    spark.conf.set(SHUFFLE_PARTITIONS_CONF, str(partitions))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
+    return partitions

@@ -16,6 +16,13 @@ from navette.plans.reports import (
     write_result_csv,
 )
 from navette.schemas import COLLECTIONS, COLLECTION_DDL
+from navette.session import (
+    DECODED_GROWTH,
+    PARTITION_BYTES,
+    input_bytes,
+    shuffle_partitions_for,
+    size_shuffle_partitions,
+)
 from navette.sources.collections import count_documents, lookup_by_type, read_collection
 
 
@@ -126,3 +133,17 @@ def test_reconciliation_verdicts_and_score_agree(spark, sf0001):
     score = migration_score(verdicts).first()
     ok = sum(1 for s in rows.values() if s == "✅")
     assert (score["total_ok"], score["score"]) == (ok, 100 * ok // 14)
+
+
+def test_input_bytes_sums_file_sizes_and_sizes_partitions(spark, sf0001):
+    expected = sum(
+        os.path.getsize(os.path.join(folder, name))
+        for folder, _, names in os.walk(sf0001)
+        for name in names
+    )
+    assert input_bytes(spark, sf0001) == expected
+    # A launch-time count is kept as it is.
+    assert size_shuffle_partitions(spark, sf0001) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert shuffle_partitions_for(0, 8) == 8
+    assert shuffle_partitions_for(PARTITION_BYTES, 1) == DECODED_GROWTH
+    assert shuffle_partitions_for(100 * 1024**4, 8000) == 100 * 1024**4 * DECODED_GROWTH // PARTITION_BYTES
