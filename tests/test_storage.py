@@ -59,6 +59,10 @@ def test_migration_rerun_gives_same_data_and_backups_round_trip(spark, odd_dir):
 def test_lookup_by_type_reads_one_partition(spark, sf001):
     target = _scratch()
     migrate(spark, sf001, target, backup=False)
+    # Small collections are written as one file per folder, not one per build task.
+    for name in ("lignes", "capteurs"):
+        for folder, _, names in os.walk(os.path.join(target, name)):
+            assert sum(n.endswith(".parquet") for n in names) <= 1, folder
     buses = lookup_by_type(spark, target, "lignes", "Bus")
     expected = read_collection(spark, target, "lignes").where(F.col("type") == "Bus")
     assert _same(buses, expected)
