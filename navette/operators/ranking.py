@@ -29,6 +29,7 @@ from navette.session import checkpoint_root
 _PID = "__rank_part"
 _MID = "__rank_row"
 _HOT = "__rank_hot"
+_TIE = "__rank_tie"
 # Groups with more rows than this are numbered by the distributed sort rather
 # than by a window, which holds a whole group in one task.
 WINDOW_GROUP_ROWS = 1_000_000
@@ -46,9 +47,14 @@ def with_global_position(
     span several partitions and a partition may hold several groups.
     """
     checkpoint_root(df.sparkSession)
-    keys = [F.col(g).asc_nulls_first() for g in group_by] + list(order_by)
+    # Rows tied on every key are interchangeable, so a unique per-row value
+    # is added as the last key: the range partitioner can then cut a long
+    # run of tied rows (many copies of one row, a hot group of equal values)
+    # across several tasks instead of sending the whole run to one.
+    keys = [F.col(g).asc_nulls_first() for g in group_by] + list(order_by) + [F.col(_TIE)]
     tagged = (
-        df.orderBy(*keys)
+        df.withColumn(_TIE, F.monotonically_increasing_id())
+        .orderBy(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -25,6 +25,32 @@ def test_global_position_is_dense_per_group(spark):
         assert [p for _, p in part] == list(range(200))
 
 
+def test_global_position_spreads_copies_of_one_row(spark):
+    # A third of the rows are copies of one row; positions stay dense and the
+    # sorted copies are spread over several partitions.
+    rows = [("a", 1.0)] * 600 + [("a", float(v)) for v in range(1200)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(8)
+    out = with_global_position(df, [F.col("v").asc()], group_by=["g"])
+    got = sorted((r["v"], r["pos"]) for r in out.collect())
+    assert [p for _, p in got] == list(range(1800))
+    assert [v for v, _ in got] == sorted(v for _, v in rows)
+    # The same sort as the operator's, with small partitions left unmerged.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = (
+            df.withColumn("t", F.monotonically_increasing_id())
+            .orderBy("g", "v", "t")
+            .withColumn("p", F.spark_partition_id())
+            .where(F.col("v") == 1.0)
+            .select("p")
+            .distinct()
+            .count()
+        )
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spread > 1
+
+
 def test_profile_matches_numpy(spark):
     rng = random.Random(7)
     rows = [(i, rng.choice([1, 2, 3, None]), rng.choice([None, float("nan"), rng.uniform(0, 100)]))
