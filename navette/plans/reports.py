@@ -2,7 +2,8 @@
 
 A report runs each query of one form, writes its result as CSV and records
 per query code its row count or its error; one failing query never stops
-the others. Plans are lazy, so errors are caught around the write, where the
+the others. The queries are submitted a few at a time from separate
+threads, so that small queries share the cluster instead of queueing. Plans are lazy, so errors are caught around the write, where the
 query actually runs. The row count is taken during the write with an
 ``Observation``, so each result is computed once.
 
@@ -14,6 +15,8 @@ matching codes.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +35,26 @@ SCORE_VALID_ABOVE = 80
 
 REPORT_SCHEMA = "code string, nb_lignes bigint, erreur string"
 
+# The fourteen queries are independent and each leaves most task slots idle,
+# so they are submitted from this many threads at once; Spark schedules the
+# jobs of several threads side by side.
+CONCURRENT_QUERIES = 4
+
+T = TypeVar("T")
+
+
+def per_code(work: Callable[[str], T], workers: int = CONCURRENT_QUERIES) -> dict[str, T | Exception]:
+    """``work(code)`` for every code, a few at a time; a failure is returned in place of its result."""
+
+    def guarded(code: str) -> T | Exception:
+        try:
+            return work(code)
+        except Exception as exc:
+            return exc
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return dict(zip(CODES, pool.map(guarded, CODES)))
+
 
 def result_path(folder: str, code: str) -> str:
     return join_path(folder, f"resultat_req_{code}.csv")
@@ -59,13 +82,11 @@ def run_report(
     out_dir: str,
 ) -> DataFrame:
     """Run each query, save it as CSV, and return (code, nb_lignes, erreur) per code."""
-    rows = []
-    for code in CODES:
-        try:
-            n = write_result_csv(queries[code](), result_path(out_dir, code))
-            rows.append((code, n, None))
-        except Exception as exc:
-            rows.append((code, None, _error_text(exc)))
+    results = per_code(lambda code: write_result_csv(queries[code](), result_path(out_dir, code)))
+    rows = [
+        (code, None, _error_text(r)) if isinstance(r, Exception) else (code, r, None)
+        for code, r in results.items()
+    ]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
@@ -116,15 +137,16 @@ def materialize_results(
     Comparing stored results reads each result instead of recomputing its
     plan for every count and join of the comparison.
     """
-    stored: dict[str, DataFrame | None] = {}
-    for code in CODES:
-        try:
-            df = queries[code]()
-            path = join_path(folder, code)
-            df.write.mode("overwrite").parquet(path)
-            stored[code] = spark.read.schema(df.schema).parquet(path)
-        except Exception:
-            stored[code] = None
+
+    def store(code: str) -> DataFrame:
+        df = queries[code]()
+        path = join_path(folder, code)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    stored = {
+        code: None if isinstance(r, Exception) else r for code, r in per_code(store).items()
+    }
     return {code: (lambda d=stored[code]: d) for code in CODES}
 
 
@@ -134,17 +156,17 @@ def reconcile(
     document: Mapping[str, Callable[[], DataFrame]],
 ) -> DataFrame:
     """(code, statut, message) per code, comparing the two forms of each query."""
-    rows = []
-    for code in CODES:
-        try:
-            left, right = relational[code](), document[code]()
-            if left is None or right is None:
-                rows.append((code, ERROR, "missing or failed result"))
-                continue
-            status, message = compare_tables(left, right)
-        except Exception as exc:
-            status, message = ERROR, _error_text(exc)
-        rows.append((code, status, message))
+
+    def check(code: str) -> tuple[str, str]:
+        left, right = relational[code](), document[code]()
+        if left is None or right is None:
+            return ERROR, "missing or failed result"
+        return compare_tables(left, right)
+
+    rows = [
+        (code, ERROR, _error_text(r)) if isinstance(r, Exception) else (code, *r)
+        for code, r in per_code(check).items()
+    ]
     return spark.createDataFrame(rows, "code string, statut string, message string")
 
 
