@@ -13,9 +13,10 @@ candidate pairs only.
 * ``within``: grid levels grow 16-fold in cell size; each polygon takes the
   finest level at which its bounding box spans at most 16 cells per axis and
   enumerates those cells, so a large or malformed outline never expands
-  into more than 18 x 18 cells. Points carry their cell at every level, are
-  joined on (level, cell), and an even-odd ray-crossing test over the
-  polygon's rings (outer ring minus holes) decides containment.
+  into more than 18 x 18 cells. Points carry their cell at each level that
+  some outline uses, are joined on (level, cell), and an even-odd
+  ray-crossing test over the polygon's rings (outer ring minus holes)
+  decides containment.
 """
 
 from __future__ import annotations
@@ -213,18 +214,6 @@ def within(
     pid, px, py = point_cols
     rid, rpoly = region_cols
     top = grid_levels(cell_deg)
-    level = F.explode(F.sequence(F.lit(0), F.lit(top + 1))).alias("__lvl")
-    pts = (
-        points.where(F.col(pid).isNotNull() & F.col(px).isNotNull() & F.col(py).isNotNull())
-        .select(
-            F.col(pid).alias("__pid"), F.col(px).alias("__x"), F.col(py).alias("__y"), level
-        )
-        .select(
-            "*",
-            _cell_at(F.col("__x"), F.col("__lvl"), cell_deg, top).alias("__cx"),
-            _cell_at(F.col("__y"), F.col("__lvl"), cell_deg, top).alias("__cy"),
-        )
-    )
     polys = (
         regions.where(F.col(rid).isNotNull() & polygons_are_valid(F.col(rpoly)))
         .select(F.col(rid).alias("__rid"), F.posexplode(rpoly).alias("__k", "__poly"))
@@ -242,6 +231,25 @@ def within(
     )
     span = F.greatest(F.col("__x1") - F.col("__x0"), F.col("__y1") - F.col("__y0"))
     boxed = boxed.withColumn("__lvl", _level_for(span, cell_deg, top))
+    # Points are tagged only at the levels some outline uses (at most
+    # top + 2 small numbers read back): a level without outlines would send
+    # every point to its few coarse cells for nothing.
+    used = sorted(r["__lvl"] for r in boxed.select("__lvl").distinct().collect())
+    levels = F.array(*[F.lit(v) for v in used]) if used else F.array().cast("array<int>")
+    pts = (
+        points.where(F.col(pid).isNotNull() & F.col(px).isNotNull() & F.col(py).isNotNull())
+        .select(
+            F.col(pid).alias("__pid"),
+            F.col(px).alias("__x"),
+            F.col(py).alias("__y"),
+            F.explode(levels).alias("__lvl"),
+        )
+        .select(
+            "*",
+            _cell_at(F.col("__x"), F.col("__lvl"), cell_deg, top).alias("__cx"),
+            _cell_at(F.col("__y"), F.col("__lvl"), cell_deg, top).alias("__cy"),
+        )
+    )
     covered = (
         boxed.select(
             "__rid",

@@ -224,6 +224,7 @@ def test_within_handles_outlines_of_any_size(spark):
         if any(_inside(p, x, y) for p in polys)
     }
     assert got == expected
+    assert within(pdf, rdf.where(F.col("id") > 100), cell_deg=0.01).count() == 0
 
 
 def test_order_statistics_exact_on_hot_and_spread_values(spark):
