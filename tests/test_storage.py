@@ -8,8 +8,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from navette.plans.migration import backup_path, migrate
+from navette.operators.compare import ERROR, MATCH, WARNING
 from navette.plans.reports import (
     BYTE_ORDER_MARK,
+    materialize_results,
+    reconcile,
     reload_saved_results,
     result_path,
     run_report,
@@ -111,6 +114,27 @@ def test_report_records_errors_and_continues(spark):
     assert all(rows[c]["nb_lignes"] == 1 and rows[c]["erreur"] is None for c in rows if c != "C")
 
 
+def test_stored_results_and_reconciliation_keep_code_order_and_errors(spark):
+    folder = _scratch()
+    good = spark.createDataFrame([(1, "a")], "x int, y string")
+    other = spark.createDataFrame([(2, "a")], "x int, y string")
+
+    def failing():
+        return spark.range(3).select(F.raise_error(F.lit("boom")).cast("int").alias("x"))
+
+    relational = {code: (lambda: good) for code in "ABCDEFGHIJKLMN"}
+    relational["D"] = failing
+    document = {code: (lambda: good) for code in "ABCDEFGHIJKLMN"}
+    document["E"] = lambda: other
+    stored = materialize_results(spark, relational, folder)
+    assert stored["D"]() is None and stored["A"]().collect() == good.collect()
+    rows = reconcile(spark, stored, document).collect()
+    assert [r["code"] for r in rows] == list("ABCDEFGHIJKLMN")
+    status = {r["code"]: r["statut"] for r in rows}
+    assert status["D"] == ERROR and status["E"] == WARNING
+    assert all(status[c] == MATCH for c in "ABCFGHIJKLMN")
+
+
 def test_district_backup_holds_outlines_as_arrays(spark, sf0001):
     import json
 
