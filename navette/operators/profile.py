@@ -6,10 +6,11 @@ quartiles and maximum. Quartiles are exact, interpolating linearly between
 order statistics (the rank of quantile q among n sorted values is
 q * (n - 1)).
 
-The moments are one partial aggregate over the columns unpivoted into
-(colonne, value). Exact quartiles come from ``operators.quantiles``, which
-narrows a band of values around each wanted rank with bucket counts instead
-of sorting the data; only per-column summaries reach the driver.
+The moments of all columns are one global aggregate over the table (a
+partial row per task). Exact quartiles come from ``operators.quantiles``
+over the columns unpivoted into (colonne, value): it narrows a band of
+values around each wanted rank with bucket counts instead of sorting the
+data, and only per-column summaries reach the driver.
 """
 
 from __future__ import annotations
@@ -49,20 +50,27 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")) for c in cols
     ]
     pairs = F.array(*[F.struct(F.lit(c).alias("colonne"), v.alias("v")) for c, v in zip(cols, as_double)])
-    # Every row gives one entry per column, so the entry count per column is
-    # the table's row count; NULL values then drop out of the statistics.
-    entries = df.select(F.inline(pairs))
-    long = entries.where(F.col("v").isNotNull())
+    long = df.select(F.inline(pairs)).where(F.col("v").isNotNull())
 
-    moments = entries.groupBy("colonne").agg(
-        F.count(F.lit(1)).alias("nb_lignes"),
-        F.count("v").alias("nb"),
-        F.avg("v").alias("moyenne"),
-        F.stddev_samp("v").alias("ecart_type"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-    )
-    stats = {r["colonne"]: r.asDict() for r in moments.collect()}
+    # The moments of every column in one global aggregate over the table as
+    # it is (one partial row per task), without unpivoting it.
+    moments = [F.count(F.lit(1)).alias("nb_lignes")]
+    for i, v in enumerate(as_double):
+        moments += [
+            F.count(v).alias(f"nb_{i}"),
+            F.avg(v).alias(f"moyenne_{i}"),
+            F.stddev_samp(v).alias(f"ecart_type_{i}"),
+            F.min(v).alias(f"min_{i}"),
+            F.max(v).alias(f"max_{i}"),
+        ]
+    totals = df.agg(*moments).first()
+    stats = {
+        name: {
+            "nb_lignes": totals["nb_lignes"],
+            **{k: totals[f"{k}_{i}"] for k in ("nb", "moyenne", "ecart_type", "min", "max")},
+        }
+        for i, name in enumerate(cols)
+    }
     wanted = {}
     for name, row in stats.items():
         if row["nb"]:
