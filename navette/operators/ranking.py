@@ -85,6 +85,7 @@ def rank_in_groups(
     order_by: Sequence[Column],
     name: str = "rang",
     max_window_rows: int = WINDOW_GROUP_ROWS,
+    size_bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in its group under ``order_by``.
 
@@ -93,10 +94,16 @@ def rank_in_groups(
     first with a partial aggregate and only the presence of a group over
     ``max_window_rows`` is read back; such groups are numbered with
     ``with_global_position``, all others with a window.
+
+    ``size_bounds`` (``group``, ``bound``) may give an upper bound of each
+    group's size that is cheaper to compute than ``df`` itself; when no bound
+    exceeds ``max_window_rows``, the exact sizes are not counted.
     """
+    window = Window.partitionBy(group).orderBy(*order_by)
+    if size_bounds is not None and size_bounds.where(F.col("bound") > max_window_rows).isEmpty():
+        return df.withColumn(name, F.row_number().over(window).cast("int"))
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("__rank_n"))
     hot = sizes.where(F.col("__rank_n") > max_window_rows).select(F.col(group).alias(_HOT))
-    window = Window.partitionBy(group).orderBy(*order_by)
     if hot.isEmpty():
         return df.withColumn(name, F.row_number().over(window).cast("int"))
     is_hot = df[group].eqNullSafe(hot[_HOT])

@@ -127,8 +127,14 @@ def near(
         .select("__cid", "__pid", dist.alias("distance_m"))
         .where(F.col("distance_m") <= F.lit(radius_m))
     )
+    # A centre has at most as many pairs as there are points in its cells;
+    # these bounds come from per-cell counts, without forming any pair.
+    per_cell = pts.groupBy("__cy", "__cx").agg(F.count(F.lit(1)).alias("__n"))
+    bounds = ctr.join(per_cell, ["__cy", "__cx"]).groupBy("__cid").agg(
+        F.sum("__n").alias("bound")
+    )
     ranked = rank_in_groups(
-        pairs, "__cid", [F.col("distance_m"), F.col("__pid")], "rang", max_window_rows
+        pairs, "__cid", [F.col("distance_m"), F.col("__pid")], "rang", max_window_rows, bounds
     )
     return ranked.select(
         F.col("__cid").alias(cid), F.col("__pid").alias(pid), "distance_m", "rang"

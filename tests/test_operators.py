@@ -164,6 +164,14 @@ def test_rank_in_groups_matches_sorting_with_null_and_hot_groups(spark):
         for rank, (_, i) in enumerate(ordered, start=1):
             expected[(g, i)] = rank
     assert got == expected
+    # Size bounds under the limit skip the exact count and number by window;
+    # bounds over it fall back to the count and the split numbering.
+    for bound in (1, 10_000):
+        bounds = df.groupBy("g").agg(F.lit(bound).alias("bound"))
+        ranked = rank_in_groups(
+            df, "g", [F.col("v"), F.col("i")], "rang", max_window_rows=1_000, size_bounds=bounds
+        )
+        assert {(r["g"], r["i"]): r["rang"] for r in ranked.collect()} == expected
 
 
 def _inside(poly, x, y):
