@@ -165,7 +165,7 @@ def test_rank_in_groups_matches_sorting_with_null_and_hot_groups(spark):
             expected[(g, i)] = rank
     assert got == expected
     # Size bounds under the limit skip the exact count and number by window;
-    # bounds over it fall back to the count and the split numbering.
+    # bounds over it fall back to counting each group exactly.
     for bound in (1, 10_000):
         bounds = df.groupBy("g").agg(F.lit(bound).alias("bound"))
         ranked = rank_in_groups(
