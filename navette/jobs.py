@@ -10,7 +10,9 @@ a fresh folder inside the session's shared checkpoint folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from navette.operators.nesting import flatten
@@ -258,13 +260,22 @@ def migrate_collections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def backup_collections_json(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write a JSON backup of each collection; (collection, fichier, documents)."""
+    """Write a JSON backup of each collection; (collection, fichier, documents).
+
+    The three backups are written side by side, and each document count is
+    observed during its write rather than read back from the JSON.
+    """
     target = new_work_dir(spark, "backup")
     collections = _collections(_tables(spark, source_dir))
-    rows = []
-    for name in COLLECTIONS:
-        path = write_json_backup(collections[name], target, name)
-        rows.append((name, path, spark.read.json(path).count()))
+
+    def backup(name: str) -> tuple[str, str, int]:
+        written = Observation(f"backup_{name}")
+        observed = collections[name].observe(written, F.count(F.lit(1)).alias("documents"))
+        path = write_json_backup(observed, target, name)
+        return name, path, int(written.get["documents"])
+
+    with ThreadPoolExecutor(max_workers=len(COLLECTIONS)) as pool:
+        rows = list(pool.map(backup, COLLECTIONS))
     return spark.createDataFrame(rows, "collection string, fichier string, documents bigint")
 
 

@@ -175,3 +175,16 @@ def test_input_bytes_sums_file_sizes_and_sizes_partitions(spark, sf0001):
     assert shuffle_partitions_for(0, 8) == 8
     assert shuffle_partitions_for(PARTITION_BYTES, 1) == DECODED_GROWTH
     assert shuffle_partitions_for(100 * 1024**4, 8000) == 100 * 1024**4 * DECODED_GROWTH // PARTITION_BYTES
+
+
+def test_backup_job_counts_the_documents_it_writes(spark, sf0001):
+    from navette import jobs
+    from navette.plans.documents import build_collections
+    from navette.sources.tables import read_sources
+
+    rows = {r["collection"]: r for r in jobs.backup_collections_json(spark, sf0001).collect()}
+    assert set(rows) == set(COLLECTIONS)
+    built = build_collections(read_sources(spark, sf0001))
+    for name, row in rows.items():
+        lines = spark.read.text(row["fichier"]).count()
+        assert row["documents"] == lines == built[name].count(), name
