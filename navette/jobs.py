@@ -312,15 +312,18 @@ def reconcile_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Verdict per code comparing the two forms; (code, statut).
 
     The collections are migrated once, each result of either form is
-    computed once into the work folder, and the stored results are compared.
+    computed once into the work folder (both forms at the same time), and
+    the stored results are compared.
     """
     t = _tables(spark, source_dir)
     work = new_work_dir(spark, "reconcile")
     migrate(spark, source_dir, f"{work}/collections", backup=False)
     stored = read_collections(spark, f"{work}/collections")
-    relational = materialize_results(spark, _relational_queries(t), f"{work}/rel")
-    document = materialize_results(spark, _document_queries(stored), f"{work}/doc")
-    return reconcile(spark, relational, document).select("code", "statut")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        relational = pool.submit(materialize_results, spark, _relational_queries(t), f"{work}/rel")
+        document = pool.submit(materialize_results, spark, _document_queries(stored), f"{work}/doc")
+        stored_results = relational.result(), document.result()
+    return reconcile(spark, *stored_results).select("code", "statut")
 
 
 def migration_score(spark: SparkSession, source_dir: str) -> DataFrame:
