@@ -112,17 +112,20 @@ def reload_saved_results(spark: SparkSession, folder: str) -> tuple[dict[str, Da
     (code, charge, nb_lignes, colonnes, erreur): ``charge`` says whether the
     result could be read, ``colonnes`` lists its column names.
     """
+
+    def load(code: str) -> tuple[DataFrame, int]:
+        df = read_result_csv(spark, result_path(folder, code))
+        return df, df.count()
+
     loaded: dict[str, DataFrame] = {}
     rows = []
-    for code in CODES:
-        path = result_path(folder, code)
-        try:
-            df = read_result_csv(spark, path)
-            n = df.count()
-            loaded[code] = df
-            rows.append((code, True, n, ",".join(df.columns), None))
-        except Exception as exc:
-            rows.append((code, False, None, None, _error_text(exc)))
+    for code, result in per_code(load).items():
+        if isinstance(result, Exception):
+            rows.append((code, False, None, None, _error_text(result)))
+            continue
+        df, n = result
+        loaded[code] = df
+        rows.append((code, True, n, ",".join(df.columns), None))
     summary = spark.createDataFrame(
         rows, "code string, charge boolean, nb_lignes bigint, colonnes string, erreur string"
     )

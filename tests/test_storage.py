@@ -188,3 +188,16 @@ def test_backup_job_counts_the_documents_it_writes(spark, sf0001):
     for name, row in rows.items():
         lines = spark.read.text(row["fichier"]).count()
         assert row["documents"] == lines == built[name].count(), name
+
+
+def test_reload_job_reads_back_every_saved_result(spark, sf0001):
+    from navette import jobs
+    from navette.plans.relational import RELATIONAL_QUERIES
+    from navette.sources.tables import read_sources
+
+    rows = jobs.reload_saved_results(spark, sf0001).collect()
+    assert [r["code"] for r in rows] == list("ABCDEFGHIJKLMN")
+    tables = read_sources(spark, sf0001)
+    for r in rows:
+        assert r["charge"] and r["erreur"] is None, r["code"]
+        assert r["nb_lignes"] == RELATIONAL_QUERIES[r["code"]](tables).count(), r["code"]
