@@ -12,8 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navette.llm import mixing, packing, quality_rules, secrets, simhash
-from navette.llm.common import read_table
+from navette.llm import (
+    language,
+    mixing,
+    neighbours,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secrets,
+    simhash,
+    suffix_dedup,
+    toxicity,
+)
+from navette.llm.common import fold, read_table
 from navette.session import join_path
 
 
@@ -52,3 +63,45 @@ def judge_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_rules.judge(docs.select("doc_id", "text"), rules).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without the passages that earlier documents hold."""
+    return suffix_dedup.remove_repeats(read_table(spark, source_dir, "documents")).drop("kept")
+
+
+def with_prediction(scored: DataFrame, folds: int, held: int, cut: float) -> DataFrame:
+    """Scores with whether the document was held out of the training, and the class at ``cut``."""
+    return scored.select(
+        "doc_id",
+        (fold(F.col("doc_id"), folds) == held).alias("held_out"),
+        "score",
+        (F.col("score") >= cut).cast("int").alias("predicted"),
+    )
+
+
+def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is good text; a third of the labels is held out."""
+    docs, labels = (read_table(spark, source_dir, t) for t in ("documents", "labels"))
+    model = quality_classifier.learn(docs, labels, fold(F.col("doc_id"), 3) != 1)
+    return with_prediction(quality_classifier.score(docs, model), 3, 1, 0.5)
+
+
+def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is toxic; a quarter of the labels is held out."""
+    docs, labels = (read_table(spark, source_dir, t) for t in ("documents", "labels"))
+    model = toxicity.learn(docs, labels, fold(F.col("doc_id"), 4) != 2)
+    return with_prediction(toxicity.score(docs, model), 4, 2, 0.3)
+
+
+def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's language; a fifth of the documents is held out."""
+    docs = read_table(spark, source_dir, "documents")
+    model = language.learn(docs, fold(F.col("doc_id"), 5) != 0)
+    held = (fold(F.col("doc_id"), 5) == 0).alias("held_out")
+    return language.identify(docs, model).select("doc_id", held, "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
