@@ -14,11 +14,34 @@ import numpy as np
 
 def smaller_types(text: np.ndarray) -> np.ndarray:
     """True where a suffix sorts before the next one; the last never does."""
-    n = len(text)
     changes = np.flatnonzero(text[:-1] != text[1:])
-    at = np.searchsorted(changes, np.arange(n))
     rises = np.append(text[changes] < text[changes + 1], False)
-    return rises[at]
+    return np.repeat(rises, np.diff(changes, prepend=-1, append=len(text) - 1))
+
+
+def words_of(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number, with zeros after the end."""
+    padded = np.concatenate([text, np.zeros(8, dtype=np.uint8)])
+    return np.ndarray(len(text) + 1, dtype="<u8", buffer=padded, strides=(1,))
+
+
+def refine(rank: np.ndarray, compared: int) -> np.ndarray:
+    """Ranks after comparing twice as many names; equal ranks are one less than the place of the group's first."""
+    tied = np.bincount(rank)[rank] > 1
+    at = np.flatnonzero(tied)
+    after = np.zeros(len(at), dtype=np.int64)
+    inside = at + compared < len(rank)
+    after[inside] = rank[at[inside] + compared] + 1
+    keys = rank[at] * (len(rank) + 1) + after
+    order = np.argsort(keys)
+    keys, at = keys[order], at[order]
+    group = rank[at]
+    place = np.arange(len(at))
+    new_group = np.append(True, group[1:] != group[:-1])
+    new_key = np.append(True, keys[1:] != keys[:-1])
+    refined = rank.copy()
+    refined[at] = group + np.maximum.accumulate(np.where(new_key, place, 0)) - np.maximum.accumulate(np.where(new_group, place, 0))
+    return refined
 
 
 def append_to_buckets(array: np.ndarray, fill: np.ndarray, step: int, first: np.ndarray, suffixes: np.ndarray) -> None:
@@ -86,21 +109,23 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     following = np.full(n, n, dtype=np.int64)
     following[leftmost[:-1]] = leftmost[1:]
     lengths = np.minimum(following[rough] + 1, n) - rough
-    longest = int(lengths.max())
     same = lengths[1:] == lengths[:-1]
-    for i in range(longest):
-        check = np.flatnonzero(same & (lengths[1:] > i))
-        if not len(check):
-            break
-        same[check] = text[rough[1:][check] + i] == text[rough[:-1][check] + i]
+    words = words_of(text)
+    masks = np.array([(1 << 8 * k) - 1 for k in range(9)], dtype=np.uint64)
+    check, offset = np.flatnonzero(same), 0
+    while len(check):
+        left = np.minimum(lengths[1:][check] - offset, 8)
+        differ = (words[rough[1:][check] + offset] ^ words[rough[:-1][check] + offset]) & masks[left]
+        same[check[differ != 0]] = False
+        offset += 8
+        check = check[(differ == 0) & (lengths[1:][check] > offset)]
     names = np.zeros(n, dtype=np.int64)
-    names[rough] = np.concatenate([[1], 1 + np.cumsum(~same)])
+    place = np.arange(len(rough))
+    names[rough] = np.maximum.accumulate(np.where(np.append(False, same), 0, place))
     # The suffixes are sorted by their sequences of names: each round doubles how many names are compared.
     rank, compared = names[leftmost], 1
-    while rank.max() < len(rank) and 2 * compared <= depth + 2:
-        after = np.zeros_like(rank)
-        after[:-compared] = rank[compared:]
-        rank = np.unique(rank * (len(rank) + 1) + after, return_inverse=True)[1] + 1
+    while 2 * compared <= depth + 2 and np.bincount(rank).max() > 1:
+        rank = refine(rank, compared)
         compared *= 2
     return induce(text, smaller, leftmost[np.argsort(rank, kind="stable")])
 
@@ -110,8 +135,7 @@ def common_prefixes(text: np.ndarray, array: np.ndarray, depth: int) -> np.ndarr
     n = len(text)
     before = np.full(n, -1, dtype=np.int64)
     before[array[1:]] = array[:-1]
-    padded = np.concatenate([text, np.zeros(8, dtype=np.uint8)])
-    words = np.ndarray(n + 1, dtype="<u8", buffer=padded, strides=(1,))
+    words = words_of(text)
     at = np.flatnonzero((before >= 0) & (np.arange(n) + depth <= n) & (before + depth <= n))
     # Eight bytes at a time; the last step overlaps the one before it.
     for offset in [*range(0, depth - 7, 8), depth - 8]:
