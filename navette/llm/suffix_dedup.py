@@ -123,7 +123,7 @@ def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def anchor_hashes(blocks: DataFrame, shards: int) -> DataFrame:
-    """Per block and shard, 40 bits of each different anchor, and whether two of the block's documents have it."""
+    """Per block and shard, 32 bits of each different anchor, and whether two of the block's documents have it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +136,7 @@ def anchor_hashes(blocks: DataFrame, shards: int) -> DataFrame:
                 np.minimum.at(low, at, doc)
                 several = np.zeros(len(different), dtype=bool)
                 several[at[doc != low[at]]] = True
-                out = [(s, row["block"], different[r].view(np.uint8).reshape(-1, 8)[:, :5].tobytes(),
+                out = [(s, row["block"], different[r].astype(np.uint32).tobytes(),
                         np.packbits(several[r]).tobytes()) for s, r in by_shard(different, shards)]
                 yield pa.RecordBatch.from_pylist(
                     [dict(zip(("shard", "block", "hashes", "several"), r)) for r in out],
@@ -150,11 +150,7 @@ def shared_anchors(hashes: DataFrame) -> DataFrame:
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        parts = []
-        for row in rows:
-            wide = np.zeros((len(row["hashes"]) // 5, 8), dtype=np.uint8)
-            wide[:, :5] = np.frombuffer(row["hashes"], dtype=np.uint8).reshape(-1, 5)
-            parts.append(wide.view("<u8").ravel())
+        parts = [np.frombuffer(row["hashes"], dtype=np.uint32) for row in rows]
         values, at, times = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
         several = [np.unpackbits(np.frombuffer(r["several"], dtype=np.uint8), count=len(p)) for r, p in zip(rows, parts)]
         shared = times > 1
@@ -170,14 +166,23 @@ def shared_anchors(hashes: DataFrame) -> DataFrame:
     return hashes.groupBy("shard").applyInArrow(run, "block bigint, shard int, mask binary")
 
 
-STRETCHES = (
-    "shard int, block bigint, texts binary, sizes array<int>, keys array<bigint>, "
-    "stretch array<int>, doc_id array<bigint>, doc array<int>, start array<int>"
-)
+def pack_columns(columns: list[np.ndarray]) -> bytes:
+    """Equally long columns of whole numbers, as compressed differences, byte by byte of the same rank."""
+    steps = np.diff(np.stack(columns).astype("<i8"), axis=1, prepend=0)
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 3)
+
+
+def unpack_columns(data: bytes, columns: int) -> np.ndarray:
+    raw = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(raw.T).view("<i8").reshape(columns, -1), axis=1)
 
 
 def stretches(blocks: DataFrame, shards: int) -> DataFrame:
-    """Per block and shard, the different stretches around shared anchors, and where each occurs."""
+    """Per block and shard, the different stretches around shared anchors, and where each occurs.
+
+    ``kinds`` packs each stretch's size and 32 bits of its anchor; ``places``
+    packs each occurrence's stretch, document id and start in the block.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
@@ -192,22 +197,22 @@ def stretches(blocks: DataFrame, shards: int) -> DataFrame:
                     if shard in masks:
                         shared[rows] = np.unpackbits(np.frombuffer(masks[shard], dtype=np.uint8), count=len(rows))
                 take = np.flatnonzero(shared[np.searchsorted(different, keys)])
-                raw, starts = data.tobytes(), np.cumsum(sizes) - sizes
+                raw = data.tobytes()
                 for shard, rows in by_shard(keys[take], shards):
                     rows = take[rows]
-                    found: dict[tuple[bytes, int], int] = {}
-                    spans = zip(first[rows].tolist(), last[rows].tolist(), keys[rows].view(np.int64).tolist())
-                    which = [found.setdefault((raw[a:b + LENGTH], key), len(found)) for a, b, key in spans]
+                    found: dict[bytes, int] = {}
+                    anchor = []
+                    for start, end, key in zip(first[rows].tolist(), last[rows].tolist(), keys[rows].astype(np.uint32).tolist()):
+                        anchor.append((found.setdefault(raw[start:end + LENGTH], len(found)), key))
+                    which = np.array([i for i, _ in anchor])
+                    kinds = np.array([len(t) for t in found]), np.array(list(dict(anchor).values()))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([shard], pa.int32()), pa.array([row["block"]], pa.int64()),
-                         pa.array([pack(b"".join(t for t, _ in found))], pa.binary()),
-                         *(pa.array([x], pa.list_(t)) for x, t in (
-                             ([len(t) for t, _ in found], pa.int32()), ([k for _, k in found], pa.int64()),
-                             (which, pa.int32()), (ids[doc[rows]], pa.int64()), (doc[rows], pa.int32()),
-                             (first[rows] - starts[doc[rows]], pa.int32())))],
-                        ["shard", "block", "texts", "sizes", "keys", "stretch", "doc_id", "doc", "start"])
+                         *(pa.array([x], pa.binary()) for x in (
+                             pack(b"".join(found)), pack_columns(list(kinds)), pack_columns([which, ids[doc[rows]], first[rows]])))],
+                        ["shard", "block", "texts", "kinds", "places"])
 
-    return blocks.mapInArrow(run, STRETCHES)
+    return blocks.mapInArrow(run, "shard int, block bigint, texts binary, kinds binary, places binary")
 
 
 def first_owners(texts: list[bytes], owners: np.ndarray) -> np.ndarray:
@@ -225,37 +230,39 @@ def first_owners(texts: list[bytes], owners: np.ndarray) -> np.ndarray:
 
 
 def repeated_spans(found: DataFrame) -> DataFrame:
-    """Per block, (document row, start, end) of strings that a document with a smaller id has too."""
+    """Per block, (start, end) of strings that a document with a smaller id has too."""
 
     def run(table: pa.Table) -> pa.Table:
-        texts: dict[tuple[int, bytes], int] = {}
-        places = []
-        for i in range(len(table)):
-            row = {name: table[name][i] for name in table.column_names}
-            data, at, own = zstandard.decompress(row["texts"].as_py()), 0, []
-            for size, key in zip(row["sizes"].as_py(), row["keys"].as_py()):
-                own.append(texts.setdefault((key, data[at:at + size]), len(texts)))
+        texts: dict[bytes, int] = {}
+        anchor, places = [], []
+        for i, row in enumerate(table.to_pylist()):
+            data, at, own = zstandard.decompress(row["texts"]), 0, []
+            sizes, keys = unpack_columns(row["kinds"], 2).tolist()
+            for size, key in zip(sizes, keys):
+                own.append(texts.setdefault(data[at:at + size], len(texts)))
+                if len(texts) > len(anchor):
+                    anchor.append(key)
                 at += size
-            lists = [row[c].values.to_numpy() for c in ("stretch", "doc_id", "doc", "start")]
-            places.append([np.full(len(lists[0]), i), np.array(own)[lists[0]], *lists[1:]])
-        block, which, doc_id, doc, start = (np.concatenate(x) for x in zip(*places))
+            stretch, doc_id, start = unpack_columns(row["places"], 3)
+            places.append([np.full(len(stretch), i), np.array(own)[stretch], doc_id, start])
+        block, which, doc_id, start = (np.concatenate(x) for x in zip(*places))
         owners = np.full(len(texts), NO_ID)
         np.minimum.at(owners, which, doc_id)
         # Sort the stretches some megabytes at a time, never parting those of one anchor.
         names = list(texts)
-        order = sorted(range(len(names)), key=lambda i: names[i][0])
+        order = np.argsort(anchor, kind="stable").tolist()
         offsets, smallest, at = np.zeros(len(names), dtype=np.int64), [], 0
         chunk, size = [], 0
         for n, i in enumerate(order):
             chunk.append(i)
             offsets[i] = at
-            at += len(names[i][1])
-            size += len(names[i][1])
-            if n + 1 == len(order) or size > SORT_BYTES and names[order[n + 1]][0] != names[i][0]:
-                smallest.append(first_owners([names[j][1] for j in chunk], owners[chunk]))
+            at += len(names[i])
+            size += len(names[i])
+            if n + 1 == len(order) or size > SORT_BYTES and anchor[order[n + 1]] != anchor[i]:
+                smallest.append(first_owners([names[j] for j in chunk], owners[chunk]))
                 chunk, size = [], 0
         least = np.concatenate(smallest)
-        strings = np.array([len(t) - LENGTH + 1 for _, t in names])
+        strings = np.array([len(t) - LENGTH + 1 for t in names])
         spans = []
         for part in np.array_split(np.arange(len(which)), len(which) // 200_000 + 1):
             n = strings[which[part]]
@@ -265,7 +272,7 @@ def repeated_spans(found: DataFrame) -> DataFrame:
             opens = gone & np.concatenate([[True], ~gone[:-1] | (own[1:] != own[:-1])])
             closes = gone & np.concatenate([~gone[1:] | (own[1:] != own[:-1]), [True]])
             a, b = np.flatnonzero(opens), np.flatnonzero(closes)
-            spans.append(np.stack([block[own[a]], doc[own[a]], start[own[a]] + inside[a], start[own[a]] + inside[b] + LENGTH], axis=1))
+            spans.append(np.stack([block[own[a]], start[own[a]] + inside[a], start[own[a]] + inside[b] + LENGTH], axis=1))
         spans_of = np.concatenate(spans)
         spans_of = spans_of[np.argsort(spans_of[:, 0], kind="stable")]
         rows, first = np.unique(spans_of[:, 0], return_index=True)
@@ -283,10 +290,10 @@ def remove_spans(blocks: DataFrame) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 data, sizes, _ = read_block(row)
-                spans = np.frombuffer(b"".join(row["spans"] or ()), dtype="<i4").reshape(-1, 3).astype(np.int64)
+                spans = np.frombuffer(b"".join(row["spans"] or ()), dtype="<i4").reshape(-1, 2)
                 starts = np.cumsum(sizes) - sizes
-                depth = np.bincount(starts[spans[:, 0]] + spans[:, 1], minlength=len(data) + 1)
-                depth -= np.bincount(starts[spans[:, 0]] + spans[:, 2], minlength=len(data) + 1)
+                depth = np.bincount(spans[:, 0], minlength=len(data) + 1)
+                depth -= np.bincount(spans[:, 1], minlength=len(data) + 1)
                 gone = np.cumsum(depth)[:-1] > 0
                 kept, removed, runs = [], [], []
                 for start, size in zip(starts.tolist(), sizes.tolist()):
