@@ -132,6 +132,8 @@ def train(texts: list[str], labels: np.ndarray, passes: int = 5, rate: float = 0
             for at in best:
                 passages.append(words[at:at + width])
                 truth.append(int(label))
+        if not passages:
+            return SubwordClassifier(np.zeros(BUCKETS), -10.0)
         truth_of = np.array(truth)
         for _ in range(4):
             for at in np.array_split(rng.permutation(len(passages)), max(1, len(passages) // 64)):
@@ -159,8 +161,8 @@ def train(texts: list[str], labels: np.ndarray, passes: int = 5, rate: float = 0
 def learn(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 2500, excerpt: int = 20_000) -> SubwordClassifier:
     """Train on at most ``per_class`` texts of each label, of each at most ``excerpt`` characters.
 
-    ``usable`` says which label rows may be learned from. Without labelled
-    texts of both kinds every text gets the share of toxic labels.
+    ``usable`` says which label rows may be learned from. Without any labelled
+    text every text counts as clean.
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", usable, per_class)
     rows = sample.selectExpr("doc_id", f"left(text, {excerpt}) AS text", "label").limit(2 * per_class).collect()
