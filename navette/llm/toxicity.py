@@ -26,7 +26,7 @@ from navette.llm.quality_classifier import fit_logistic
 
 BUCKETS = 1 << 16
 SIZE = 12
-NGRAMS = (3, 5)  # shortest and longest
+NGRAMS = (3, 6)  # shortest and longest
 PASSAGE = 3
 WORD = re.compile(r"[^\W_]+")
 CACHED_WORDS = 500_000
@@ -128,7 +128,7 @@ def train(texts: list[str], labels: np.ndarray, passes: int = 5, rate: float = 0
                 continue
             width = min(PASSAGE, len(words))
             sums = np.convolve(value[words], np.ones(width), "valid")
-            best = [int(sums.argmax())] if label else [int(sums.argmax()), *rng.integers(0, len(sums), 2)]
+            best = np.argsort(-sums)[:3].tolist() if label else [int(sums.argmax()), *rng.integers(0, len(sums), 3)]
             for at in best:
                 passages.append(words[at:at + width])
                 truth.append(int(label))
@@ -158,7 +158,7 @@ def train(texts: list[str], labels: np.ndarray, passes: int = 5, rate: float = 0
     return model
 
 
-def learn(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 2500, excerpt: int = 20_000) -> SubwordClassifier:
+def learn(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 1500, excerpt: int = 12_000) -> SubwordClassifier:
     """Train on at most ``per_class`` texts of each label, of each at most ``excerpt`` characters.
 
     ``usable`` says which label rows may be learned from. Without any labelled
