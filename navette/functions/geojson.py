@@ -16,15 +16,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _is_object_text(text: Column) -> Column:
-    trimmed = F.trim(text)
-    return trimmed.startswith("{") & trimmed.endswith("}")
+def _only_object(text: Column) -> Column:
+    """The text of a JSON object without the space around it; NULL for anything else.
+
+    Parsed as the only element of an array, since a parser may ignore what
+    follows a complete value. What holds several values, or none, is rejected.
+    """
+    bare = F.regexp_replace(text, r"^\s+|\s+$", "")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    return F.when(bare.startswith("{") & bare.endswith("}") & wrapped.isNotNull() & second.isNull(), bare)
 
 
 def _has_geometry_keys(text: Column) -> Column:
     keys = F.json_object_keys(text)
     return (
-        _is_object_text(text)
+        text.startswith("{")
         & F.coalesce(F.array_contains(keys, "type"), F.lit(False))
         & F.coalesce(F.array_contains(keys, "coordinates"), F.lit(False))
     )
@@ -39,9 +46,8 @@ def _geometry_struct(text: Column) -> Column:
 
 def normalize_geometry(geojson: Column) -> Column:
     """``struct<type:string, coordinates:string>`` or NULL."""
-    inner = F.get_json_object(geojson, "$.geometry")
-    return F.when(_has_geometry_keys(geojson), _geometry_struct(geojson)).when(
-        _is_object_text(geojson) & F.json_object_keys(geojson).isNotNull()
-        & _has_geometry_keys(inner),
-        _geometry_struct(inner),
+    outer = _only_object(geojson)
+    inner = F.get_json_object(outer, "$.geometry")
+    return F.when(_has_geometry_keys(outer), _geometry_struct(outer)).when(
+        _has_geometry_keys(inner), _geometry_struct(inner)
     )

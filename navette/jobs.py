@@ -137,7 +137,7 @@ def flatten_line_trips(spark: SparkSession, source_dir: str) -> DataFrame:
         [
             F.col("__e.id_trafic").alias("id_trafic"),
             F.col("__e.retard_minutes").alias("retard_minutes"),
-            F.coalesce(F.size("__e.incidents"), F.lit(0)).cast("int").alias("nb_incidents"),
+            F.coalesce(F.array_size("__e.incidents"), F.lit(0)).cast("int").alias("nb_incidents"),
         ],
     )
 
@@ -339,10 +339,12 @@ def reload_saved_results(spark: SparkSession, source_dir: str) -> DataFrame:
     return summary
 
 
-def adhoc_query(spark: SparkSession, source_dir: str, question: str = DEFAULT_QUESTION) -> DataFrame:
-    """Run an aggregation written in Spark SQL over the collections and profile its result."""
+def adhoc_query(
+    spark: SparkSession, source_dir: str, question: str = DEFAULT_QUESTION, collection: str = "lignes"
+) -> DataFrame:
+    """Run an aggregation written in Spark SQL over one collection and profile its result."""
     collections = _collections(_tables(spark, source_dir))
-    return run_adhoc(spark, collections, "lignes", question).profile
+    return run_adhoc(spark, collections, collection, question).profile
 
 
 # ---------------------------------------------------------------- streams

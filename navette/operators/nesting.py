@@ -45,7 +45,7 @@ def ordered_struct_list(
         keyed = F.when(where, keyed)
     gathered = F.transform(F.sort_array(F.collect_list(keyed)), lambda e: e[_VALUE])
     if null_when_empty:
-        return F.when(F.size(gathered) > 0, gathered)
+        return F.when(F.array_size(gathered) > 0, gathered)
     return gathered
 
 
@@ -104,7 +104,7 @@ def non_null_sum_count(values: Column) -> tuple[Column, Column]:
     without exploding them into rows. The sum is NULL when no element counts.
     """
     kept = F.filter(values, lambda x: x.isNotNull())
-    count = F.coalesce(F.size(kept), F.lit(0)).cast("bigint")
+    count = F.coalesce(F.array_size(kept), F.lit(0)).cast("bigint")
     total = F.when(
         count > 0,
         F.aggregate(kept, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double")),
@@ -114,7 +114,7 @@ def non_null_sum_count(values: Column) -> tuple[Column, Column]:
 
 def array_len(arr: Column) -> Column:
     """Length of an array, 0 when the array is absent."""
-    return F.coalesce(F.size(arr), F.lit(0))
+    return F.coalesce(F.array_size(arr), F.lit(0))
 
 
 def flatten(

@@ -161,25 +161,25 @@ def _ring_is_valid(ring: Column) -> Column:
 
     def good_position(p: Column) -> Column:
         return (
-            (F.size(p) >= 2) & F.get(p, 0).isNotNull() & F.get(p, 1).isNotNull()
+            (F.array_size(p) >= 2) & F.get(p, 0).isNotNull() & F.get(p, 1).isNotNull()
             & ~F.isnan(F.get(p, 0)) & ~F.isnan(F.get(p, 1))
         )
 
-    return (F.size(ring) >= 4) & F.forall(ring, good_position)
+    return (F.array_size(ring) >= 4) & F.forall(ring, good_position)
 
 
 def polygons_are_valid(polygons: Column) -> Column:
     """Every polygon has at least one ring and every ring is valid."""
     return (
         polygons.isNotNull()
-        & (F.size(polygons) > 0)
-        & F.forall(polygons, lambda poly: (F.size(poly) > 0) & F.forall(poly, _ring_is_valid))
+        & (F.array_size(polygons) > 0)
+        & F.forall(polygons, lambda poly: (F.array_size(poly) > 0) & F.forall(poly, _ring_is_valid))
     )
 
 
 def _ring_contains(ring: Column, x: Column, y: Column) -> Column:
     """Even-odd ray-crossing test of point (x, y) against one ring (edges taken cyclically)."""
-    n = F.size(ring)
+    n = F.array_size(ring)
 
     def crossing(i: Column) -> Column:
         a = F.get(ring, i)
@@ -199,7 +199,7 @@ def _ring_contains(ring: Column, x: Column, y: Column) -> Column:
 def polygon_contains(polygon: Column, x: Column, y: Column) -> Column:
     """Inside the outer ring and outside every hole."""
     outer = _ring_contains(F.get(polygon, 0), x, y)
-    holes = F.slice(polygon, 2, F.greatest(F.size(polygon) - 1, F.lit(1)))
+    holes = F.slice(polygon, 2, F.greatest(F.array_size(polygon) - 1, F.lit(1)))
     in_hole = F.exists(holes, lambda ring: _ring_contains(ring, x, y))
     return outer & ~F.coalesce(in_hole, F.lit(False))
 

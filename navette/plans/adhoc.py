@@ -24,7 +24,7 @@ DEFAULT_QUESTION = (
     "SELECT type, COUNT(*) AS nb_lignes, "
     "SUM(stats_trafic.nb_trajets) AS nb_trajets, "
     "SUM(stats_trafic.total_retard) / SUM(stats_trafic.nb_trajets) AS retard_moyen "
-    "FROM lignes GROUP BY type"
+    "FROM {documents} GROUP BY type"
 )
 
 
@@ -38,13 +38,16 @@ class AdhocResult:
 def adhoc_query(
     spark: SparkSession, collections: dict[str, DataFrame], collection: str, sql: str
 ) -> AdhocResult:
-    """Run ``sql`` against the named collection; raises ``KeyError`` for an unknown name."""
+    """Run ``sql`` against the named collection; raises ``KeyError`` for an unknown name.
+
+    ``{documents}`` in the question stands for the collection. No view is
+    created, so the caller's own views stay as they are.
+    """
     if collection not in collections:
         raise KeyError(
             f"unknown collection {collection!r}; expected one of {sorted(collections)}"
         )
-    collections[collection].createOrReplaceTempView(collection)
-    result = spark.sql(sql)
+    result = spark.sql(sql, documents=collections[collection])
     order = [F.col(f"`{c}`").asc_nulls_first() for c in result.columns]
     preview = result.orderBy(*order).limit(PREVIEW_ROWS)
     return AdhocResult(result=result, preview=preview, profile=profile(result))

@@ -91,9 +91,9 @@ def doc_incident_rate(lignes: DataFrame) -> DataFrame:
     ids = F.coalesce(F.col("trafic.id_trafic"), F.array())
     counts = F.coalesce(_trip_incident_counts(), F.array())
     pairs = F.arrays_zip(ids.alias("id"), counts.alias("n"))
-    total = F.size(F.array_distinct(ids))
+    total = F.array_size(F.array_distinct(ids))
     flagged = F.transform(F.filter(pairs, lambda e: e["n"] > 0), lambda e: e["id"])
-    with_incident = F.size(F.array_distinct(flagged))
+    with_incident = F.array_size(F.array_distinct(flagged))
     per_doc = lignes.select(
         "nom_ligne", total.cast("bigint").alias("t"), with_incident.cast("bigint").alias("w")
     )
@@ -173,8 +173,8 @@ def doc_punctuality(lignes: DataFrame) -> DataFrame:
     """G: share of zero-delay trips over all trip elements; no row without trips."""
     delays = F.coalesce(_trip_delays(), F.array())
     per_doc = lignes.select(
-        F.size(delays).alias("t"),
-        F.size(F.filter(delays, lambda d: F.coalesce(d == 0, F.lit(False)))).alias("z"),
+        F.array_size(delays).alias("t"),
+        F.array_size(F.filter(delays, lambda d: F.coalesce(d == 0, F.lit(False)))).alias("z"),
     )
     return (
         per_doc.agg(
@@ -276,8 +276,8 @@ def doc_electric_share(lignes: DataFrame) -> DataFrame:
     kinds = F.col("vehicules_cache.type_vehicule")
     per_doc = lignes.where((F.col("type") == "Bus") & (array_len(kinds) > 0)).select(
         "nom_ligne",
-        F.size(kinds).alias("v"),
-        F.size(F.filter(kinds, lambda k: F.coalesce(k == "Electrique", F.lit(False)))).alias("e"),
+        F.array_size(kinds).alias("v"),
+        F.array_size(F.filter(kinds, lambda k: F.coalesce(k == "Electrique", F.lit(False)))).alias("e"),
     )
     return (
         per_doc.groupBy("nom_ligne")

@@ -134,7 +134,7 @@ def _fleet_caches(t: SourceTables) -> DataFrame:
     )
     driver_cache = F.flatten(F.transform(per_vehicle, lambda v: v["entries"]))
     return vehicles.groupBy("id_ligne").agg(
-        F.when(F.size(driver_cache) > 0, driver_cache).alias("chauffeurs_cache"),
+        F.when(F.array_size(driver_cache) > 0, driver_cache).alias("chauffeurs_cache"),
         ordered_struct_list(
             [F.col("id_vehicule"), F.col("immatriculation"), F.col("type_vehicule")],
             ["id_vehicule"],

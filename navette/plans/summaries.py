@@ -71,7 +71,7 @@ def summary_consistency(
     co2_moyen_ligne), NULL equal to NULL.
     """
     s, c = non_null_sum_count(F.col("trafic.retard_minutes"))
-    has_trips = F.coalesce(F.size(F.col("trafic")), F.lit(0)) > 0
+    has_trips = F.coalesce(F.array_size(F.col("trafic")), F.lit(0)) > 0
     stored = F.col("stats_trafic")
     stats_ok = F.when(~has_trips, stored.isNull()).otherwise(
         stored.isNotNull()

@@ -105,9 +105,14 @@ def ingest_readings(
 
 
 def _timed_readings(readings: DataFrame) -> DataFrame:
-    """Readings with a sensor id and a parseable time, as event-time rows."""
+    """Readings with a sensor id and a parseable time, as event-time rows.
+
+    Naive times are taken as UTC whatever the session's zone, so that hours
+    start where the text says.
+    """
+    moment = F.concat(parse_local_time(F.col("horodatage")).cast("string"), F.lit("Z")).cast("timestamp")
     return readings.withColumn("valeur", nan_to_null(F.col("valeur"))).select(
-        *READING_COLUMNS, parse_local_time(F.col("horodatage")).cast("timestamp").alias("ts")
+        *READING_COLUMNS, moment.alias("ts")
     ).where(F.col("id_capteur").isNotNull() & F.col("ts").isNotNull())
 
 
@@ -116,7 +121,7 @@ def _hourly(rows: DataFrame) -> DataFrame:
         F.count("valeur").alias("nb"), F.avg("valeur").alias("moyenne")
     ).select(
         "id_capteur",
-        F.col("w.start").cast("timestamp_ntz").alias("heure"),
+        F.convert_timezone(None, F.lit("UTC"), F.col("w.start").cast("timestamp_ntz")).alias("heure"),
         "nb",
         "moyenne",
     )

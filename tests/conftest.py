@@ -1,18 +1,14 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB view set."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from navette.schemas import SOURCE_TABLES
-
 
 def data_root() -> Path:
     root = os.environ.get("TEST_DATA_DIR")
@@ -57,39 +53,3 @@ def odd_dir() -> str:
     if not odd.is_dir():
         pytest.skip("no odd tables next to the test data")
     return str(odd)
-
-
-def duckdb_views(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with each source table as a view of its name."""
-    con = duckdb.connect()
-    for table in SOURCE_TABLES:
-        path = os.path.join(source_dir, f"{table}.parquet")
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(value):
-    if isinstance(value, float) and math.isnan(value):
-        return None
-    return value
-
-
-def _sort_key(row):
-    return tuple((v is not None, str(type(v).__name__), v if v is not None else 0) for v in row)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) -> None:
-    """Equal as multisets; doubles within a relative tolerance."""
-    a = sorted((tuple(_norm(v) for v in r) for r in actual), key=_sort_key)
-    e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
-    assert len(a) == len(e), f"{len(a)} rows vs {len(e)} expected"
-    for ra, re_ in zip(a, e):
-        assert len(ra) == len(re_)
-        for x, y in zip(ra, re_):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None:
-                    assert x is None and y is None, (ra, re_)
-                else:
-                    assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (ra, re_)
-            else:
-                assert x == y, (ra, re_)

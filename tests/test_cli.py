@@ -8,7 +8,7 @@ import tempfile
 from navette import jobs
 from navette.__main__ import main
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 
 
 def test_job_command_writes_the_jobs_result(spark, sf0001):

@@ -9,7 +9,7 @@ from navette import jobs
 from navette.operators.nesting import flatten
 from navette.plans.reference_sql import flattened_reference_sql
 
-from conftest import assert_same_rows, duckdb_views
+from table_checks import assert_same_rows, duckdb_views
 
 FLAT = flattened_reference_sql()
 

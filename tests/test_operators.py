@@ -254,7 +254,7 @@ def test_order_statistics_exact_on_hot_and_spread_values(spark):
 
 def test_approximate_quartiles_rank_within_one_percent(spark, sf001):
     from navette import jobs
-    from conftest import duckdb_views
+    from table_checks import duckdb_views
 
     got = {r["type_capteur"]: r for r in jobs.reading_quantiles_approx(spark, sf001).collect()}
     con = duckdb_views(sf001)
@@ -289,7 +289,7 @@ def test_adhoc_query_rejects_unknown_collections(spark, sf0001):
         adhoc_query(spark, collections, "bus_stops", "SELECT 1")
     out = adhoc_query(
         spark, collections, "capteurs",
-        "SELECT type_capteur, SIZE(mesures) AS nb FROM capteurs",
+        "SELECT type_capteur, SIZE(mesures) AS nb FROM {documents}",
     )
     assert out.preview.count() <= 10
     assert [r["colonne"] for r in out.profile.collect()] == ["nb"]
@@ -328,7 +328,7 @@ def _valid_polygons(kind, coords):
 
 def test_districts_containing_sensors_equal_brute_force(spark, sf001):
     from navette import jobs
-    from conftest import duckdb_views
+    from table_checks import duckdb_views
 
     con = duckdb_views(sf001)
     districts = con.execute("SELECT id_quartier, geojson FROM quartier WHERE id_quartier IS NOT NULL").fetchall()

@@ -7,7 +7,7 @@ import pytest
 from navette import jobs
 from navette.plans.reference_sql import reference_sql
 
-from conftest import assert_same_rows, duckdb_views
+from table_checks import assert_same_rows, duckdb_views
 
 SQL = reference_sql()
 # Limited top-k results can break ties differently only when names tie too; none do here.

@@ -13,7 +13,7 @@ from navette.sources.sqlite import read_sqlite_sources, read_sqlite_table
 from navette.sources.tables import read_sources
 from navette.plans.relational import rel_line_delay
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 
 
 def _sqlite_copy(source_dir: str) -> str:

@@ -18,7 +18,7 @@ from navette.streaming.readings import (
     run_until_done,
 )
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 
 
 def _split_readings(source_dir: str, parts: int) -> tuple[str, list[str]]:
