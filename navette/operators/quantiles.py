@@ -6,8 +6,7 @@ fall in an open band: the band is cut into equal-width buckets and each
 bucket reports its count, minimum and maximum. From the counts the driver
 learns which bucket holds rank r and how many values lie below it; that
 bucket's [min, max] becomes the new band. A band whose minimum equals its
-maximum, or whose rows are few enough, ends the search: the few remaining
-values are counted per distinct value and read directly.
+maximum ends the search. Infinite values are counted apart.
 
 Only bucket summaries (at most ``buckets`` rows per wanted rank) reach the
 driver, partial aggregation absorbs any hot value, and after the first pass
@@ -18,15 +17,13 @@ measurements alike.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 4096
-# A band with at most this many rows is read as (value, count) pairs.
-SMALL_BAND = 4096
-MAX_PASSES = 128
 
 
 def order_statistics(
@@ -50,6 +47,27 @@ def order_statistics(
         .agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"))
         .collect()
     }
+    # Infinite values have no place between bounds: their ranks are known from their counts.
+    below = {group: 0 for group in bounds}
+    found: dict[tuple[str, int], float] = {}
+    if any(math.isinf(lo) or math.isinf(hi) for lo, hi, _ in bounds.values() if lo is not None):
+        finite = F.abs("v") < F.lit(math.inf)
+        ends = data.where(F.col("k").isin(list(wanted))).groupBy("k").agg(
+            F.count_if(F.col("v") == F.lit(-math.inf)).alias("low"),
+            F.count_if(finite).alias("n"),
+            F.min(F.when(finite, F.col("v"))).alias("lo"),
+            F.max(F.when(finite, F.col("v"))).alias("hi"),
+        )
+        for r in ends.collect():
+            total = bounds[r["k"]][2]
+            for rank in wanted[r["k"]]:
+                if rank < r["low"]:
+                    found[(r["k"], rank)] = -math.inf
+                elif r["low"] + r["n"] <= rank < total:
+                    found[(r["k"], rank)] = math.inf
+            below[r["k"]] = r["low"]
+            bounds[r["k"]] = (r["lo"], r["hi"], r["n"])
+        data = data.where(finite)
     # Open searches: target id -> [group, rank, lo, hi, below, count in band]
     open_: dict[int, list] = {}
     for group, ranks in wanted.items():
@@ -57,25 +75,16 @@ def order_statistics(
             continue
         lo, hi, n = bounds[group]
         for rank in sorted(set(ranks)):
-            if 0 <= rank < n:
-                open_[len(open_)] = [group, rank, lo, hi, 0, n]
-    found: dict[tuple[str, int], float] = {}
-    for _ in range(MAX_PASSES):
-        for tid, (group, rank, lo, hi, below, count) in list(open_.items()):
+            if below[group] <= rank < below[group] + n:
+                open_[len(open_)] = [group, rank, lo, hi, below[group], n]
+    # Both ends of a band are values in it and fall into different buckets, so every pass narrows it.
+    while open_:
+        for tid, (group, rank, lo, hi, _, _) in list(open_.items()):
             if lo == hi:
                 found[(group, rank)] = lo
                 del open_[tid]
-        if not open_:
-            break
-        small = {t: s for t, s in open_.items() if s[5] <= SMALL_BAND}
-        if small:
-            found.update(_read_small_bands(data, small))
-            for t in small:
-                del open_[t]
-            continue
-        _narrow(data, open_, buckets)
-    if open_:
-        found.update(_read_small_bands(data, open_))
+        if open_:
+            _narrow(data, open_, buckets)
     return found
 
 
@@ -146,20 +155,3 @@ def _narrow(data: DataFrame, searches: dict[int, list], buckets: int) -> None:
                 searches[tid] = [group, rank, cell_lo, cell_hi, below, n]
                 break
             below += n
-
-
-def _read_small_bands(data: DataFrame, searches: Mapping[int, list]) -> dict[tuple[str, int], float]:
-    """Exact values for bands few enough to read as (value, count) pairs."""
-    rows = _band_rows(data, searches).groupBy("t", "v").agg(F.count(F.lit(1)).alias("n")).collect()
-    per_target: dict[int, list] = {}
-    for r in rows:
-        per_target.setdefault(r["t"], []).append((r["v"], r["n"]))
-    out = {}
-    for tid, pairs in per_target.items():
-        group, rank, _, _, below, _ = searches[tid]
-        for v, n in sorted(pairs):
-            if rank < below + n:
-                out[(group, rank)] = v
-                break
-            below += n
-    return out

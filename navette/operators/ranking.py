@@ -11,10 +11,8 @@ partition and group) is shuffled a second time, so any table size works.
 The sorted, tagged frame is checkpointed to the shared checkpoint folder so
 that the counts and the positions are computed from one materialized order.
 
-``rank_in_groups`` numbers rows per group: groups whose size is checked to
-be small are numbered by an ordinary window (one task per group), and any
-group over that size goes through the distributed numbering above, so one
-key holding a large share of the rows is still spread over many tasks.
+``rank_in_groups`` numbers rows per group band by band, so that one key with a
+large share of the rows is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -28,11 +26,8 @@ from navette.session import checkpoint_root
 
 _PID = "__rank_part"
 _MID = "__rank_row"
-_HOT = "__rank_hot"
+_BAND = "__rank_band"
 _TIE = "__rank_tie"
-# Groups with more rows than this are numbered by the distributed sort rather
-# than by a window, which holds a whole group in one task.
-WINDOW_GROUP_ROWS = 1_000_000
 
 
 def with_global_position(
@@ -80,37 +75,25 @@ def with_global_position(
 
 
 def rank_in_groups(
-    df: DataFrame,
-    group: str,
-    order_by: Sequence[Column],
-    name: str = "rang",
-    max_window_rows: int = WINDOW_GROUP_ROWS,
-    size_bounds: DataFrame | None = None,
+    df: DataFrame, group: str, order_by: Sequence[Column], band: Column, name: str = "rang"
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in its group under ``order_by``.
 
     ``order_by`` should make the order total within a group (add a tie-break
-    column) for the numbering to be deterministic. Group sizes are counted
-    first with a partial aggregate and only the presence of a group over
-    ``max_window_rows`` is read back; such groups are numbered with
-    ``with_global_position``, all others with a window.
-
-    ``size_bounds`` (``group``, ``bound``) may give an upper bound of each
-    group's size that is cheaper to compute than ``df`` itself; when no bound
-    exceeds ``max_window_rows``, the exact sizes are not counted.
+    column) for the numbering to be deterministic. ``band`` cuts each group
+    into consecutive stretches: it never falls as the order goes on. Rows are
+    numbered inside their band, and the counts of the earlier bands are added.
     """
-    window = Window.partitionBy(group).orderBy(*order_by)
-    if size_bounds is not None and size_bounds.where(F.col("bound") > max_window_rows).isEmpty():
-        return df.withColumn(name, F.row_number().over(window).cast("int"))
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("__rank_n"))
-    hot = sizes.where(F.col("__rank_n") > max_window_rows).select(F.col(group).alias(_HOT))
-    if hot.isEmpty():
-        return df.withColumn(name, F.row_number().over(window).cast("int"))
-    is_hot = df[group].eqNullSafe(hot[_HOT])
-    small = df.join(hot, is_hot, "left_anti").withColumn(
-        name, F.row_number().over(window).cast("int")
+    banded = df.withColumn(_BAND, band)
+    counts = banded.groupBy(group, _BAND).agg(F.count(F.lit(1)).alias("__rank_n"))
+    earlier = F.sum("__rank_n").over(Window.partitionBy(group).orderBy(_BAND)) - F.col("__rank_n")
+    before = counts.select(
+        F.col(group).alias("__rank_group"), F.col(_BAND).alias("__rank_oband"), earlier.alias("__rank_before")
+    )
+    inside = F.row_number().over(Window.partitionBy(group, _BAND).orderBy(*order_by))
+    numbered = banded.withColumn("__rank_inside", inside)
+    own = numbered[group].eqNullSafe(before["__rank_group"]) & (numbered[_BAND] == before["__rank_oband"])
+    return numbered.join(before, own).select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        (F.col("__rank_before") + F.col("__rank_inside")).cast("int").alias(name),
     )
-    large = with_global_position(
-        df.join(hot, is_hot, "left_semi"), order_by, group_by=[group], name=name
-    ).withColumn(name, (F.col(name) + 1).cast("int"))
-    return small.unionByName(large)

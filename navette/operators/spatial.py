@@ -26,10 +26,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navette.operators.ranking import WINDOW_GROUP_ROWS, rank_in_groups
+from navette.operators.ranking import rank_in_groups
 
 # Mean Earth radius (m) of the spherical model used for great-circle distances.
 EARTH_RADIUS_M = 6_371_008.8
+RINGS = 256
 DEFAULT_RADIUS_M = 200.0
 # Finest grid cell size (degrees) used to pair points with polygon bounding boxes.
 DEFAULT_CELL_DEG = 0.01
@@ -61,14 +62,13 @@ def near(
     radius_m: float = DEFAULT_RADIUS_M,
     centre_cols: tuple[str, str, str] = ("id", "latitude", "longitude"),
     point_cols: tuple[str, str, str] = ("id", "latitude", "longitude"),
-    max_window_rows: int = WINDOW_GROUP_ROWS,
 ) -> DataFrame:
     """All (centre, point) pairs within ``radius_m``, with distance and rank.
 
     Returns (centre id, point id, distance_m, rang): ``rang`` numbers each
     centre's points from 1 by distance, ties by point id. Rows with a NULL id
-    or coordinate take no part; repeated rows give repeated pairs. A centre
-    with more than ``max_window_rows`` pairs is ranked across many tasks.
+    or coordinate take no part; repeated rows give repeated pairs. A centre's
+    pairs are ranked in rings of equal area, so that one centre is no single task.
     """
     cid, clat, clon = centre_cols
     pid, plat, plon = point_cols
@@ -127,15 +127,8 @@ def near(
         .select("__cid", "__pid", dist.alias("distance_m"))
         .where(F.col("distance_m") <= F.lit(radius_m))
     )
-    # A centre has at most as many pairs as there are points in its cells;
-    # these bounds come from per-cell counts, without forming any pair.
-    per_cell = pts.groupBy("__cy", "__cx").agg(F.count(F.lit(1)).alias("__n"))
-    bounds = ctr.join(per_cell, ["__cy", "__cx"]).groupBy("__cid").agg(
-        F.sum("__n").alias("bound")
-    )
-    ranked = rank_in_groups(
-        pairs, "__cid", [F.col("distance_m"), F.col("__pid")], "rang", max_window_rows, bounds
-    )
+    ring = F.floor(F.pow(F.col("distance_m") / F.lit(radius_m), F.lit(2)) * F.lit(RINGS))
+    ranked = rank_in_groups(pairs, "__cid", [F.col("distance_m"), F.col("__pid")], ring, "rang")
     return ranked.select(
         F.col("__cid").alias(cid), F.col("__pid").alias(pid), "distance_m", "rang"
     )

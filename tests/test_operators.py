@@ -141,9 +141,7 @@ def test_near_ranks_hot_centres_across_tasks(spark):
     points += [(1000 + i, 45.01, 5.01) for i in range(3)]  # equal distances: ties by id
     cdf = spark.createDataFrame(centres, "id bigint, latitude double, longitude double")
     pdf = spark.createDataFrame(points, "id bigint, latitude double, longitude double")
-    windowed = {(r[0], r[1]): (r[2], r[3]) for r in near(cdf, pdf, 200.0).collect()}
-    spread = {(r[0], r[1]): (r[2], r[3]) for r in near(cdf, pdf, 200.0, max_window_rows=5).collect()}
-    assert spread == windowed
+    spread = {(r[0], r[1]): (r[2], r[3]) for r in near(cdf, pdf, 200.0).collect()}
     assert sorted(rank for (c, _), (_, rank) in spread.items() if c == 1) == list(range(1, 301))
     assert [spread[(2, 1000 + i)][1] for i in range(3)] == [1, 2, 3]
 
@@ -156,7 +154,7 @@ def test_rank_in_groups_matches_sorting_with_null_and_hot_groups(spark):
     df = spark.createDataFrame(rows, "g string, v int, i int")
     got = {
         (r["g"], r["i"]): r["rang"]
-        for r in rank_in_groups(df, "g", [F.col("v"), F.col("i")], "rang", max_window_rows=30).collect()
+        for r in rank_in_groups(df, "g", [F.col("v"), F.col("i")], F.floor(F.col("v") / 7), "rang").collect()
     }
     expected = {}
     for g in ("hot", "cold", None):
@@ -164,14 +162,6 @@ def test_rank_in_groups_matches_sorting_with_null_and_hot_groups(spark):
         for rank, (_, i) in enumerate(ordered, start=1):
             expected[(g, i)] = rank
     assert got == expected
-    # Size bounds under the limit skip the exact count and number by window;
-    # bounds over it fall back to counting each group exactly.
-    for bound in (1, 10_000):
-        bounds = df.groupBy("g").agg(F.lit(bound).alias("bound"))
-        ranked = rank_in_groups(
-            df, "g", [F.col("v"), F.col("i")], "rang", max_window_rows=1_000, size_bounds=bounds
-        )
-        assert {(r["g"], r["i"]): r["rang"] for r in ranked.collect()} == expected
 
 
 def _inside(poly, x, y):
@@ -347,3 +337,12 @@ def test_districts_containing_sensors_equal_brute_force(spark, sf001):
                 expected.add((sid, qid))
     got = {(r[0], r[1]) for r in jobs.geo_within_districts(spark, sf001).collect()}
     assert expected and got == expected
+
+
+def test_order_statistics_with_infinite_values(spark):
+    from navette.operators.quantiles import order_statistics
+
+    values = [float("-inf")] * 2 + [i / 4 for i in range(50)] + [float("inf")] * 3
+    df = spark.createDataFrame([("a", v) for v in values], "k string, v double")
+    ranks = (0, 1, 2, 20, 51, 52, 54)
+    assert order_statistics(df, "k", "v", {"a": ranks}) == {("a", r): values[r] for r in ranks}
