@@ -158,7 +158,7 @@ def train(texts: list[str], labels: np.ndarray, passes: int = 5, rate: float = 0
     return model
 
 
-def learn(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 1500, excerpt: int = 12_000) -> SubwordClassifier:
+def learn(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 1500, excerpt: int = 8_000) -> SubwordClassifier:
     """Train on at most ``per_class`` texts of each label, of each at most ``excerpt`` characters.
 
     ``usable`` says which label rows may be learned from. Without any labelled
