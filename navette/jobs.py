@@ -21,10 +21,11 @@ from navette.plans import document_queries as dq
 from navette.plans import documents as docs
 from navette.plans import relational as rq
 from navette.plans import summaries
+from navette.plans import audit, dashboard, lookup
 from navette.plans.adhoc import DEFAULT_QUESTION, adhoc_query as run_adhoc
 from navette.plans.geo import geo_near_sensors as near_sensors
 from navette.plans.geo import geo_within_districts as within_districts
-from navette.plans.migration import migrate, write_json_backup
+from navette.plans.migration import migrate, restore_collections as restore, write_json_backup
 from navette.plans.readings import (
     profile_readings as readings_profile,
     reading_quantiles_approx as readings_quantiles,
@@ -38,7 +39,7 @@ from navette.plans.reports import (
     run_report,
 )
 from navette.schemas import COLLECTIONS
-from navette.session import new_work_dir
+from navette.session import join_path, new_work_dir
 from navette.sources.collections import count_documents, read_collections
 from navette.sources.tables import SourceTables, read_sources, scan_row_counts
 from navette.streaming.readings import (
@@ -279,6 +280,38 @@ def backup_collections_json(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "collection string, fichier string, documents bigint")
 
 
+def audit_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls, orphans and repeated ids of every key column; orphan rows are set aside for repair."""
+    return audit.audit_source_keys(_tables(spark, source_dir), new_work_dir(spark, "repair"))
+
+
+def restore_collections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Migrate, then restore the stored collections from the JSON backups; (collection, documents, elements)."""
+    target = new_work_dir(spark, "collections")
+    migrate(spark, source_dir, target)
+    return restore(spark, target, target)
+
+
+def lookup_documents(
+    spark: SparkSession, source_dir: str, demandes: list[lookup.Request] | None = None
+) -> DataFrame:
+    """Migrate, then find stored documents by key; by default one request for each of the seven keys."""
+    target = new_work_dir(spark, "collections")
+    migrate(spark, source_dir, target, backup=False)
+    requests = lookup.example_requests(spark, target) if demandes is None else demandes
+    return lookup.lookup_documents(spark, target, requests)
+
+
+def district_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Figures of each district for the city map, which is written as GeoJSON beside them."""
+    work = new_work_dir(spark, "dashboard")
+    figures = dashboard.district_dashboard(_tables(spark, source_dir))
+    figures.write.parquet(join_path(work, "districts"))
+    stored = spark.read.schema(figures.schema).parquet(join_path(work, "districts"))
+    dashboard.write_map(stored, join_path(work, "map.geojson"))
+    return stored
+
+
 def collection_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Migrate, then count the documents of each stored collection; (collection, documents, etat)."""
     target = new_work_dir(spark, "collections")
