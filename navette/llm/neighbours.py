@@ -122,12 +122,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, share: float = 0.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Ties go to the smaller id.
     Vectors that are null, zero, not finite or not of the commonest length take
-    no part. ``share`` is how much of each block a query sees; the centroids come
+    no part, nor do those without an id. Rows that share an id count as one
+    vector that lies wherever any of them does. ``share`` is how much of each block a query sees; the centroids come
     from at most ``sample`` vectors. Of equal vectors only the ``k + 1`` with the
     smallest ids are indexed, as no other can be among anyone's nearest, and
     equal queries are searched once.
     """
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable(F.col("embedding")))
+    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
+        F.col("vec_id").isNotNull() & usable(F.col("embedding"))
+    )
     lengths = rows.groupBy(F.array_size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     spark = vectors.sparkSession
     if lengths is None:
@@ -137,10 +140,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, share: float = 0.
     half = (points.shape[1] + 1) // 2
     index = MultiIndex(cluster(points[:, :half], CENTROIDS), cluster(points[:, half:], CENTROIDS))
 
-    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
     blocks = rows.count() // BLOCK_ROWS + 1
     entries = written(
-        rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).select("vec_id", "embedding"), "entries"
+        rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).select("vec_id", "embedding").distinct(), "entries"
     ).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
     asked = rows.where(is_query)
     distinct = asked.groupBy("embedding").agg(F.min("vec_id").alias("asked_id"))
@@ -164,6 +167,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, share: float = 0.
     queries = asked.join(distinct, "embedding").select(F.col("vec_id").alias("query_id"), "asked_id")
     return (
         queries.join(top, "asked_id").where("vec_id <> query_id")
+        .groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         .withColumn("rank", F.row_number().over(order.partitionBy("query_id")))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
