@@ -23,6 +23,7 @@ from navette.plans import relational as rq
 from navette.plans import summaries
 from navette.plans import audit, dashboard, lookup
 from navette.plans.adhoc import DEFAULT_QUESTION, adhoc_query as run_adhoc
+from navette.plans.geo import geo_near_districts as near_districts
 from navette.plans.geo import geo_near_sensors as near_sensors
 from navette.plans.geo import geo_within_districts as within_districts
 from navette.plans.migration import migrate, restore_collections as restore, write_json_backup
@@ -194,6 +195,12 @@ def geo_near_sensors(
     return near_sensors(_tables(spark, source_dir), radius_m)
 
 
+def geo_near_districts(
+    spark: SparkSession, source_dir: str, radius_m: float = DEFAULT_RADIUS_M
+) -> DataFrame:
+    return near_districts(_tables(spark, source_dir), radius_m)
+
+
 def geo_within_districts(spark: SparkSession, source_dir: str) -> DataFrame:
     return within_districts(_tables(spark, source_dir))
 
@@ -214,7 +221,8 @@ def _rel(code: str):
 
 def _doc(code: str, name: str):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return dq.run_document_query(code, _collections(_tables(spark, source_dir)))
+        needed = dq.sources_for(code, _tables(spark, source_dir))
+        return dq.run_document_query(code, docs.build_collections(needed, paged=True))
 
     run.__name__ = name
     run.__doc__ = getattr(dq, name).__doc__

@@ -17,6 +17,8 @@ candidate pairs only.
   some outline uses, are joined on (level, cell), and an even-odd
   ray-crossing test over the polygon's rings (outer ring minus holes)
   decides containment.
+* ``near_regions``: the same grid, with each bounding box widened by the
+  radius, and the distance to the polygon's edges as the exact test.
 """
 
 from __future__ import annotations
@@ -212,11 +214,107 @@ def within(
     """
     pid, px, py = point_cols
     rid, rpoly = region_cols
-    top = grid_levels(cell_deg)
+    polys = regions.where(F.col(rid).isNotNull() & polygons_are_valid(F.col(rpoly))).select(
+        F.col(rid).alias("__rid"), F.posexplode(rpoly).alias("__k", "__poly")
+    )
+    placed = points.where(F.col(pid).isNotNull() & F.col(px).isNotNull() & F.col(py).isNotNull()).select(
+        F.col(pid).alias("__pid"), F.col(px).alias("__x"), F.col(py).alias("__y")
+    )
+    return (
+        _candidates(placed, polys, cell_deg)
+        .where(polygon_contains(F.col("__poly"), F.col("__x"), F.col("__y")))
+        .select(F.col("__pid").alias(pid), F.col("__rid").alias(rid))
+        .distinct()
+    )
+
+
+def polygon_distance_m(polygon: Column, x: Column, y: Column) -> Column:
+    """Metres from point (x, y) in degrees to the nearest point of the polygon's area, 0 inside it.
+
+    The nearest point of each edge is found on a plane around the point, where
+    degrees of longitude are as wide as they are there; its distance is then
+    taken on the sphere.
+    """
+    width = F.cos(F.radians(y))
+
+    def to_edge(a: Column, b: Column) -> Column:
+        east, north = F.get(b, 0) - F.get(a, 0), F.get(b, 1) - F.get(a, 1)
+        along = (x - F.get(a, 0)) * east * width * width + (y - F.get(a, 1)) * north
+        part = F.coalesce(F.try_divide(along, east * east * width * width + north * north), F.lit(0.0))
+        part = F.least(F.greatest(part, F.lit(0.0)), F.lit(1.0))
+        return haversine_m(y, x, F.get(a, 1) + part * north, F.get(a, 0) + part * east)
+
+    def to_ring(ring: Column) -> Column:
+        return F.array_min(
+            F.transform(ring, lambda a, i: to_edge(a, F.get(ring, F.pmod(i + 1, F.array_size(ring)))))
+        )
+
+    return F.when(polygon_contains(polygon, x, y), F.lit(0.0)).otherwise(F.array_min(F.transform(polygon, to_ring)))
+
+
+def near_regions(
+    points: DataFrame,
+    regions: DataFrame,
+    radius_m: float = DEFAULT_RADIUS_M,
+    point_cols: tuple[str, str, str] = ("id", "x", "y"),
+    region_cols: tuple[str, str] = ("id", "polygons"),
+    cell_deg: float = DEFAULT_CELL_DEG,
+) -> DataFrame:
+    """(point id, region id, distance_m) of all points within ``radius_m`` of a region's area.
+
+    Positions are [longitude, latitude] in degrees. Rows with a NULL id or
+    coordinate and regions with invalid rings take no part. Repeated rows are
+    compared once and give repeated pairs.
+    """
+    pid, px, py = point_cols
+    rid, rpoly = region_cols
+    usable = F.col(pid).isNotNull() & F.col(px).isNotNull() & F.col(py).isNotNull()
+    placed = points.where(usable).groupBy(pid, px, py).agg(F.count(F.lit(1)).alias("n"))
+    # A point near the date line is also looked for a full turn away.
+    reach = _lon_reach(F.abs(F.col(py)), radius_m)
+    turns = F.filter(
+        F.array(F.lit(0.0), F.lit(-360.0), F.lit(360.0)),
+        lambda turn: (turn == 0) | (F.abs(F.col(px) + turn) <= 180 + reach),
+    )
+    placed = placed.select(
+        F.struct(F.col(pid).alias("id"), F.col(px).alias("x"), F.col(py).alias("y"), "n").alias("__pid"),
+        F.col(py).alias("__y"),
+        F.explode(turns).alias("turn"),
+    ).select("__pid", (F.col("__pid.x") + F.col("turn")).alias("__x"), "__y")
     polys = (
         regions.where(F.col(rid).isNotNull() & polygons_are_valid(F.col(rpoly)))
-        .select(F.col(rid).alias("__rid"), F.posexplode(rpoly).alias("__k", "__poly"))
+        .groupBy(rid, rpoly)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(
+            F.struct(F.col(rid).alias("id"), F.xxhash64(rpoly).alias("outline"), "n").alias("__rid"),
+            F.posexplode(rpoly).alias("__k", "__poly"),
+        )
+    )
+    distance = polygon_distance_m(F.col("__poly"), F.col("__x"), F.col("__y"))
+    return (
+        _candidates(placed, polys, cell_deg, radius_m)
+        .select("__pid", "__rid", distance.alias("distance_m"))
+        .where(F.col("distance_m") <= F.lit(radius_m))
+        .groupBy("__pid", "__rid")
+        .agg(F.min("distance_m").alias("distance_m"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__pid.n") * F.col("__rid.n"))))
+        .select(F.col("__pid.id").alias(pid), F.col("__rid.id").alias(rid), "distance_m")
     )
+
+
+def _lon_reach(lat: Column, radius_m: float) -> Column:
+    """Degrees of longitude that ``radius_m`` spans at most around latitude ``lat`` (not negative)."""
+    theta = radius_m / EARTH_RADIUS_M
+    ratio = F.lit(math.sin(theta)) / F.cos(F.radians(F.least(lat, F.lit(90.0))))
+    return F.when((ratio >= 0) & (ratio < 1), F.degrees(F.asin(ratio))).otherwise(F.lit(360.0))
+
+
+def _candidates(points: DataFrame, polys: DataFrame, cell_deg: float, margin_m: float = 0.0) -> DataFrame:
+    """Pairs whose point shares a grid cell with the polygon's bounding box, widened by ``margin_m``.
+
+    ``points`` has (__pid, __x, __y), ``polys`` (__rid, __k, __poly); the pairs have all but ``__k``.
+    """
+    top = grid_levels(cell_deg)
     outer = F.get(F.col("__poly"), 0)
     xs = F.transform(outer, lambda p: F.get(p, 0))
     ys = F.transform(outer, lambda p: F.get(p, 1))
@@ -228,6 +326,18 @@ def within(
         F.array_min(ys).alias("__y0"),
         F.array_max(ys).alias("__y1"),
     )
+    if margin_m:
+        high = math.degrees(margin_m / EARTH_RADIUS_M)
+        farthest = F.greatest(F.abs("__y0"), F.abs("__y1")) + high
+        wide = _lon_reach(farthest, margin_m)
+        boxed = boxed.select(
+            "__rid",
+            "__k",
+            (F.col("__x0") - wide).alias("__x0"),
+            (F.col("__x1") + wide).alias("__x1"),
+            (F.col("__y0") - high).alias("__y0"),
+            (F.col("__y1") + high).alias("__y1"),
+        )
     span = F.greatest(F.col("__x1") - F.col("__x0"), F.col("__y1") - F.col("__y0"))
     boxed = boxed.withColumn("__lvl", _level_for(span, cell_deg, top))
     # Points are tagged only at the levels some outline uses (at most
@@ -236,13 +346,7 @@ def within(
     used = sorted(r["__lvl"] for r in boxed.select("__lvl").distinct().collect())
     levels = F.array(*[F.lit(v) for v in used]) if used else F.array().cast("array<int>")
     pts = (
-        points.where(F.col(pid).isNotNull() & F.col(px).isNotNull() & F.col(py).isNotNull())
-        .select(
-            F.col(pid).alias("__pid"),
-            F.col(px).alias("__x"),
-            F.col(py).alias("__y"),
-            F.explode(levels).alias("__lvl"),
-        )
+        points.select("__pid", "__x", "__y", F.explode(levels).alias("__lvl"))
         .select(
             "*",
             _cell_at(F.col("__x"), F.col("__lvl"), cell_deg, top).alias("__cx"),
@@ -270,12 +374,7 @@ def within(
     candidates = covered.join(pts, ["__lvl", "__cx", "__cy"]).select(
         "__rid", "__k", "__pid", "__x", "__y"
     )
-    return (
-        candidates.join(shapes, ["__rid", "__k"])
-        .where(polygon_contains(F.col("__poly"), F.col("__x"), F.col("__y")))
-        .select(F.col("__pid").alias(pid), F.col("__rid").alias(rid))
-        .distinct()
-    )
+    return candidates.join(shapes, ["__rid", "__k"]).drop("__k")
 
 
 def grid_levels(cell_deg: float) -> int:

@@ -6,6 +6,10 @@ line's trips, readings of a sensor) the reduction runs inside the row with
 higher-order functions, so the document is never exploded and no shuffle is
 needed; explosion is used only where elements must be regrouped across
 documents (calls by day, stops to sensors).
+
+A document may come as several rows, each with a page of its trips, calls or
+readings. What each row gives is merged by sums per document, so the answers
+are the same, and no busy line or sensor has to fit in one row.
 """
 
 from __future__ import annotations
@@ -16,10 +20,50 @@ from pyspark.sql import functions as F
 from navette.functions.bands import percent, pollution_level, ridership_class
 from navette.functions.timeparse import to_day
 from navette.operators.nesting import array_len, non_null_sum_count
+from navette.sources.tables import SourceTables
 
 DELAY_THRESHOLD_MINUTES = 10
 TOP_DISTRICTS = 5
 
+# Source tables behind the parts of the documents that each question reads.
+SOURCES = {
+    "A": "ligne trafic",
+    "B": "ligne arret horaire",
+    "C": "ligne trafic incident",
+    "D": "ligne arret capteur mesure vehicule",
+    "E": "quartier arret_quartier arret capteur mesure",
+    "F": "ligne trafic incident",
+    "G": "ligne trafic",
+    "H": "quartier arret_quartier",
+    "I": "ligne trafic arret capteur mesure",
+    "J": "ligne arret capteur mesure",
+    "K": "ligne trafic vehicule chauffeur",
+    "L": "ligne vehicule",
+    "M": "capteur mesure",
+    "N": "ligne",
+}
+# Columns of the child tables that no question reads.
+UNREAD = {
+    "horaire": ("id_vehicule",),
+    "incident": ("description", "gravite"),
+    "mesure": ("horodatage", "unite"),
+}
+
+
+def sources_for(code: str, t: SourceTables) -> SourceTables:
+    """``t`` reduced to what question ``code`` needs, for documents built on the fly.
+
+    Other tables are empty and unread columns NULL, so Spark drops their joins
+    and scans while the documents keep their shape.
+    """
+    frames = {}
+    for name, df in t.items():
+        if name not in SOURCES[code].split():
+            df = df.where(F.lit(False))
+        blank = {c: F.lit(None).cast(df.schema[c].dataType) for c in UNREAD.get(name, ())}
+        frames[name] = df.withColumns(blank) if blank else df
+    return SourceTables(**frames)
+
 
 def _readings_sum_count(sensors: DataFrame) -> DataFrame:
     """Adds per-sensor in-row reading sum ``s``, value count ``c`` and element count ``n``.
@@ -166,7 +210,13 @@ def doc_late_without_incident(
         F.exists(_trip_delays(), lambda d: F.coalesce(d > threshold, F.lit(False))), F.lit(False)
     )
     incident = F.coalesce(F.exists(_trip_incident_counts(), lambda n: n > 0), F.lit(False))
-    return lignes.where(late & ~incident).select("nom_ligne")
+    return (
+        lignes.select("id_ligne", "nom_ligne", late.alias("late"), incident.alias("incident"))
+        .groupBy("id_ligne", "nom_ligne")
+        .agg(F.max("late").alias("late"), F.max("incident").alias("incident"))
+        .where(F.col("late") & ~F.col("incident"))
+        .select("nom_ligne")
+    )
 
 
 def doc_punctuality(lignes: DataFrame) -> DataFrame:
@@ -205,9 +255,12 @@ def doc_delay_vs_co2(lignes: DataFrame, capteurs: DataFrame) -> DataFrame:
     element to average, and NULL when the elements carry no value.
     """
     s, c = non_null_sum_count(_trip_delays())
-    delay = F.when(array_len(_trip_delays()) == 0, F.lit(0.0)).otherwise(
-        F.when(c > 0, s / c)
+    delays = (
+        lignes.select("id_ligne", "nom_ligne", s.alias("s"), c.alias("c"), array_len(_trip_delays()).alias("n"))
+        .groupBy("id_ligne", "nom_ligne")
+        .agg(F.sum("s").alias("s"), F.sum("c").alias("c"), F.sum("n").alias("n"))
     )
+    delay = F.when(F.col("n") == 0, F.lit(0.0)).otherwise(F.when(F.col("c") > 0, F.col("s") / F.col("c")))
     co2 = (
         _readings_sum_count(
             capteurs.where(
@@ -221,7 +274,7 @@ def doc_delay_vs_co2(lignes: DataFrame, capteurs: DataFrame) -> DataFrame:
         F.when(F.col("cc") > 0, F.col("cs") / F.col("cc"))
     )
     return (
-        lignes.select("id_ligne", "nom_ligne", delay.alias("moyenne_retard"))
+        delays.select("id_ligne", "nom_ligne", delay.alias("moyenne_retard"))
         .join(co2, "id_ligne", "left")
         .select("nom_ligne", "moyenne_retard", mean_co2.alias("moyenne_co2"))
         .orderBy(F.col("nom_ligne").asc())
@@ -298,14 +351,21 @@ def doc_electric_share(lignes: DataFrame) -> DataFrame:
 
 def doc_pollution_level(capteurs: DataFrame) -> DataFrame:
     """M: mean reading and pollution band per CO2 sensor document with readings."""
-    sensors = _readings_sum_count(
+    pages = _readings_sum_count(
         capteurs.where((F.col("type_capteur") == "CO2") & (array_len(F.col("mesures.valeur")) > 0))
+    ).select(
+        "id_capteur",
+        F.get(F.col("position.coordinates"), 1).alias("latitude"),
+        F.get(F.col("position.coordinates"), 0).alias("longitude"),
+        "s",
+        "c",
     )
+    sensors = pages.groupBy("id_capteur", "latitude", "longitude").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
     mean = F.when(F.col("c") > 0, F.col("s") / F.col("c"))
     return sensors.select(
         "id_capteur",
-        F.get(F.col("position.coordinates"), 1).alias("latitude"),
-        F.get(F.col("position.coordinates"), 0).alias("longitude"),
+        "latitude",
+        "longitude",
         mean.alias("moyenne_co2"),
         pollution_level(mean).alias("niveau_pollution"),
     ).orderBy(F.col("moyenne_co2").desc())

@@ -28,6 +28,8 @@ from navette.sources.tables import SourceTables
 
 CO2 = "CO2"
 READINGS_TYPE = f"array<{READING_ELEMENT}>"
+# A page of a document holds the children whose ids share all but this many bits.
+PAGE_BITS = 20
 
 
 # ---------------------------------------------------------------- keys
@@ -43,6 +45,24 @@ def unique_lines(t: SourceTables) -> DataFrame:
     return one_row_per_key(t.ligne, "id_ligne")
 
 
+def with_page(children: DataFrame, child_id: str, paged: bool) -> DataFrame:
+    """``children`` with the ``page`` of their document they belong to, if ``paged``.
+
+    Pages are ranges of the child's id, so a busy parent's children are spread
+    over many rows of bounded size. Children without an id are dealt by their
+    contents.
+    """
+    if not paged:
+        return children
+    key = F.coalesce(F.col(child_id), F.xxhash64(*children.columns))
+    return children.withColumn("page", F.shiftright(key, PAGE_BITS))
+
+
+def page_keys(children: DataFrame, parent_id: str) -> list[str]:
+    """What ``children`` are grouped by: their parent and, if they have one, their page."""
+    return [parent_id, "page"] if "page" in children.columns else [parent_id]
+
+
 # ---------------------------------------------------------------- line parts
 
 
@@ -191,8 +211,8 @@ def trip_incidents(t: SourceTables) -> DataFrame:
     )
 
 
-def _trip_parts(t: SourceTables) -> DataFrame:
-    """Per line id: the nested trips and the delay summary, from one grouping of trips.
+def _trip_parts(t: SourceTables, paged: bool = False) -> DataFrame:
+    """Per line id (and page): the nested trips and the delay summary, from one grouping of trips.
 
     Trips are ordered by id then delay, NULLs first, repeated trip rows kept,
     each with its incidents (NULL when none).
@@ -200,7 +220,8 @@ def _trip_parts(t: SourceTables) -> DataFrame:
     trips = _trips(t).select("id_ligne", "id_trafic", "retard_minutes").join(
         trip_incidents(t), "id_trafic", "left"
     )
-    return trips.groupBy("id_ligne").agg(
+    trips = with_page(trips, "id_trafic", paged)
+    return trips.groupBy(*page_keys(trips, "id_ligne")).agg(
         ordered_struct_list(
             [F.col("id_trafic"), F.col("retard_minutes"), F.col("incidents")],
             ["id_trafic", "retard_minutes"],
@@ -263,8 +284,8 @@ def unique_vehicles(t: SourceTables) -> DataFrame:
     )
 
 
-def stop_schedules(t: SourceTables) -> DataFrame:
-    """Scheduled calls per stop: (id_arret, horaires).
+def stop_schedules(t: SourceTables, paged: bool = False) -> DataFrame:
+    """Scheduled calls per stop: (id_arret, horaires), and the ``page`` if ``paged``.
 
     Each call carries its parsed time, its expected boardings and the
     embedded vehicle: NULL without a vehicle id, the full vehicle (its own
@@ -291,9 +312,10 @@ def stop_schedules(t: SourceTables) -> DataFrame:
             F.col("id_ligne_officielle"),
         ),
     )
+    calls = with_page(calls, "id_horaire", paged)
     return nest(
         calls,
-        ["id_arret"],
+        page_keys(calls, "id_arret"),
         [
             parse_local_time(F.col("heure_prevue")).alias("heure_prevue"),
             F.col("passagers_estimes"),
@@ -304,18 +326,20 @@ def stop_schedules(t: SourceTables) -> DataFrame:
     )
 
 
-def _nested_stops(t: SourceTables) -> DataFrame:
-    """Per line id: its stops with coordinates, districts, calls and sensor ids.
+def _nested_stops(t: SourceTables, paged: bool = False) -> DataFrame:
+    """Per line id (and page of the calls): its stops with coordinates, districts, calls and sensor ids.
 
     One element per ``arret`` row with both ids, ordered by stop id.
     """
-    per_stop = stop_links(t).join(stop_schedules(t), "id_arret", "left")
+    per_stop = stop_links(t).join(stop_schedules(t, paged), "id_arret", "left")
+    if paged:
+        per_stop = per_stop.fillna(0, "page")
     stops = t.arret.where(
         F.col("id_arret").isNotNull() & F.col("id_ligne").isNotNull()
     ).join(per_stop, "id_arret", "left")
     nested = nest(
         stops,
-        ["id_ligne"],
+        page_keys(stops, "id_ligne"),
         [
             F.col("id_arret"),
             F.col("nom"),
@@ -336,14 +360,17 @@ def line_stops(t: SourceTables) -> DataFrame:
     return line_keys(t).join(_nested_stops(t), "id_ligne", "left")
 
 
-def build_lines(t: SourceTables) -> DataFrame:
-    """The ``lignes`` collection: one nested document per distinct non-null line id."""
+def build_lines(t: SourceTables, paged: bool = False) -> DataFrame:
+    """The ``lignes`` collection: one nested document per distinct non-null line id.
+
+    If ``paged``, a line has one row for each page of its trips and of its calls.
+    """
     return (
         unique_lines(t)
         .join(_co2_means(t), "id_ligne", "left")
         .join(_fleet_caches(t), "id_ligne", "left")
-        .join(_trip_parts(t), "id_ligne", "left")
-        .join(_nested_stops(t), "id_ligne", "left")
+        .join(_trip_parts(t, paged), "id_ligne", "left")
+        .join(_nested_stops(t, paged), "id_ligne", "left")
         .select(
             "id_ligne",
             "nom_ligne",
@@ -434,11 +461,12 @@ def clean_readings(t: SourceTables) -> DataFrame:
     )
 
 
-def nest_readings(readings: DataFrame) -> DataFrame:
-    """Nest cleaned readings per sensor, ordered by reading id."""
+def nest_readings(readings: DataFrame, paged: bool = False) -> DataFrame:
+    """Nest cleaned readings per sensor (and page), ordered by reading id."""
+    readings = with_page(readings, "id_mesure", paged)
     return nest(
         readings,
-        ["id_capteur"],
+        page_keys(readings, "id_capteur"),
         [F.col("id_mesure"), F.col("horodatage"), F.col("valeur"), F.col("unite")],
         ["id_mesure"],
         "mesures",
@@ -477,10 +505,13 @@ def sensor_headers(t: SourceTables) -> DataFrame:
     ).select("id_capteur", "type_capteur", position.alias("position"), "arret")
 
 
-def build_sensors(t: SourceTables) -> DataFrame:
-    """The ``capteurs`` collection: one document per distinct non-null sensor id."""
+def build_sensors(t: SourceTables, paged: bool = False) -> DataFrame:
+    """The ``capteurs`` collection: one document per distinct non-null sensor id.
+
+    If ``paged``, a sensor has one row for each page of its readings.
+    """
     return sensor_headers(t).join(
-        nest_readings(clean_readings(t)), "id_capteur", "left"
+        nest_readings(clean_readings(t), paged), "id_capteur", "left"
     ).select(
         "id_capteur",
         "type_capteur",
@@ -490,10 +521,10 @@ def build_sensors(t: SourceTables) -> DataFrame:
     )
 
 
-def build_collections(t: SourceTables) -> dict[str, DataFrame]:
-    """The three collections, keyed by their stored names."""
+def build_collections(t: SourceTables, paged: bool = False) -> dict[str, DataFrame]:
+    """The three collections, keyed by their stored names; ``paged`` spreads a document over several rows."""
     return {
-        "lignes": build_lines(t),
+        "lignes": build_lines(t, paged),
         "quartiers": build_districts(t),
-        "capteurs": build_sensors(t),
+        "capteurs": build_sensors(t, paged),
     }

@@ -2,6 +2,8 @@
 
 * Sensors near each stop: great-circle distance within a radius, nearest
   first (what a point index on sensor positions answers).
+* Districts near each stop: distance to the nearest point of the district's
+  area, 0 inside it.
 * Districts containing each sensor: point in the district's normalized
   Polygon or MultiPolygon outline (what a polygon index answers).
 """
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navette.functions.geojson import normalize_geometry
-from navette.operators.spatial import DEFAULT_RADIUS_M, near, polygons_from_geometry, within
+from navette.operators.spatial import DEFAULT_RADIUS_M, near, near_regions, polygons_from_geometry, within
 from navette.sources.tables import SourceTables
 
 
@@ -27,14 +29,28 @@ def geo_near_sensors(t: SourceTables, radius_m: float = DEFAULT_RADIUS_M) -> Dat
     )
 
 
-def geo_within_districts(t: SourceTables) -> DataFrame:
-    """(id_capteur, id_quartier) for every sensor position inside a district outline."""
-    regions = t.quartier.select(
+def _outlines(t: SourceTables) -> DataFrame:
+    return t.quartier.select(
         "id_quartier", polygons_from_geometry(normalize_geometry(F.col("geojson"))).alias("polygons")
     )
+
+
+def geo_near_districts(t: SourceTables, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+    """(id_arret, id_quartier, distance_m) for every stop and district within ``radius_m``."""
+    return near_regions(
+        t.arret.select("id_arret", "longitude", "latitude"),
+        _outlines(t),
+        radius_m,
+        point_cols=("id_arret", "longitude", "latitude"),
+        region_cols=("id_quartier", "polygons"),
+    )
+
+
+def geo_within_districts(t: SourceTables) -> DataFrame:
+    """(id_capteur, id_quartier) for every sensor position inside a district outline."""
     return within(
         t.capteur.select("id_capteur", "longitude", "latitude"),
-        regions,
+        _outlines(t),
         point_cols=("id_capteur", "longitude", "latitude"),
         region_cols=("id_quartier", "polygons"),
     )

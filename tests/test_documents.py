@@ -129,3 +129,17 @@ def test_vehicle_embedding_rules(spark):
     assert calls[2]["vehicule"]["id_vehicule"] == 99 and calls[2]["vehicule"]["type_vehicule"] is None
     assert calls[2]["heure_prevue"] is None
     assert calls[3]["vehicule"] is None
+
+
+def test_answers_do_not_depend_on_the_pages_of_a_document(spark, odd_dir, monkeypatch):
+    from navette.plans import document_queries, documents
+    from navette.sources.tables import read_sources
+
+    monkeypatch.setattr(documents, "PAGE_BITS", 2)
+    tables = read_sources(spark, odd_dir)
+    assert documents.build_lines(tables, paged=True).count() > documents.build_lines(tables).count()
+    whole = documents.build_collections(tables)
+    for code in "ABCEFGIJKM":
+        pages = documents.build_collections(document_queries.sources_for(code, tables), paged=True)
+        got, expected = (document_queries.run_document_query(code, c).collect() for c in (pages, whole))
+        assert_same_rows([tuple(r) for r in got], [tuple(r) for r in expected])

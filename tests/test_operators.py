@@ -346,3 +346,58 @@ def test_order_statistics_with_infinite_values(spark):
     df = spark.createDataFrame([("a", v) for v in values], "k string, v double")
     ranks = (0, 1, 2, 20, 51, 52, 54)
     assert order_statistics(df, "k", "v", {"a": ranks}) == {("a", r): values[r] for r in ranks}
+
+
+def test_regions_near_points_equal_brute_force(spark):
+    from navette.operators.spatial import EARTH_RADIUS_M, near_regions
+
+    def ring(x, y, half):
+        return [[x - half, y - half], [x + half, y - half], [x + half, y + half], [x - half, y + half], [x - half, y - half]]
+
+    regions = [
+        (1, [[ring(2.0, 48.0, 0.02), ring(2.0, 48.0, 0.01)]]),
+        (2, [[ring(2.05, 48.0, 0.01)], [ring(2.0, 48.05, 0.01)]]),
+        (3, [[ring(179.99, 60.0, 0.0099)]]),
+        (3, [[ring(179.99, 60.0, 0.0099)]]),
+        (4, [[[[0.0, 0.0], [1.0, None], [1.0, 1.0], [0.0, 0.0]]]]),
+        (5, [[ring(2.0, 48.0, 30.0)]]),
+        (None, [[ring(2.0, 48.0, 1.0)]]),
+    ]
+    steps = [i / 100 for i in range(-4, 8)]
+    points = [(i, 2.0 + x + 0.003, 48.0 + y + 0.002) for i, (x, y) in enumerate((x, y) for x in steps for y in steps)]
+    points += [points[0], (900, -179.9995, 60.0), (901, None, 48.0), (None, 2.0, 48.0)]
+
+    def metres(x0, y0, x1, y1):
+        a, b = math.radians(y0), math.radians(y1)
+        h = math.sin((b - a) / 2) ** 2 + math.cos(a) * math.cos(b) * math.sin(math.radians(x1 - x0) / 2) ** 2
+        return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(h))
+
+    def distance(polygon, x, y):
+        if _inside(polygon, x, y):
+            return 0.0
+        return min(
+            metres(x, y, a[0] + (b[0] - a[0]) * k / 2000, a[1] + (b[1] - a[1]) * k / 2000)
+            for r in polygon for a, b in zip(r, r[1:]) for k in range(2001)
+        )
+
+    expected = {}
+    for pid, x, y in points:
+        for rid, polygons in regions:
+            if None in (pid, x, y, rid) or rid in (4, 5):
+                continue
+            d = min(distance(p, x, y) for p in polygons)
+            if d <= 800:
+                expected.setdefault((pid, rid), []).append(d)
+    got = {}
+    rows = near_regions(
+        spark.createDataFrame(points, "id int, x double, y double"),
+        spark.createDataFrame(regions, "id int, polygons array<array<array<array<double>>>>"),
+        800.0,
+    ).collect()
+    for row in rows:
+        got.setdefault((row[0], row[1]), []).append(row[2])
+    everywhere = {k: got.pop(k) for k in list(got) if k[1] == 5}
+    assert len(everywhere) == len({p[0] for p in points if None not in p}) - 1
+    assert len(got[900, 3]) == 2 and got.keys() == expected.keys()
+    for key, found in got.items():
+        assert found == pytest.approx(expected[key], rel=1e-3, abs=0.01), key

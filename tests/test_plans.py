@@ -13,7 +13,7 @@ PLANNED = [
     "impute_units", "sensor_readings", "build_lines", "build_districts", "build_sensors",
     "flatten_line_trips", "flatten_sensor_readings", "summary_rollup", "network_delay",
     "summary_consistency", "sensor_daily_means", "reading_quantiles_approx",
-    "geo_near_sensors", "geo_within_districts",
+    "geo_near_sensors", "geo_near_districts", "geo_within_districts",
     *[f"rel_{n}" for n in (
         "line_delay", "daily_passengers", "incident_rate", "vehicle_co2", "noisiest_districts",
         "late_without_incident", "punctuality", "district_stops", "delay_vs_co2",
@@ -43,6 +43,17 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert "ReadSchema: struct<id_ligne:bigint,nom_ligne:string,type:string>" in plan
 
 
+def test_documents_built_for_a_question_read_only_what_it_needs(spark, sf0001):
+    def scans(name):
+        plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        return " ".join(line for line in plan.splitlines() if "ReadSchema: " in line)
+
+    assert "description" not in scans("doc_line_delay") + scans("doc_late_without_incident")
+    assert scans("doc_line_delay").count("ReadSchema") == 2
+    assert "horodatage" not in scans("doc_pollution_level") and "unite" not in scans("doc_pollution_level")
+    assert "geojson" not in scans("doc_daily_passengers")
+
+
 def test_document_queries_read_only_the_nested_leaves_they_use(spark, sf0001):
     import tempfile
 
