@@ -131,6 +131,17 @@ def near_pairs(lists: DataFrame) -> DataFrame:
     return lists.mapInArrow(run, "a bigint, b bigint")
 
 
+def smallest_ids(marked: DataFrame) -> DataFrame:
+    """(simhash, component_id) per distinct fingerprint of ``marked`` (``doc_id``, ``simhash``)."""
+    prints = marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
+    groups = connected_components(near_pairs(posting_lists(prints.select("simhash"))))
+    owned = prints.join(groups, prints.simhash == groups.node, "left").select(
+        "simhash", "first_id", F.coalesce("component", "simhash").alias("component")
+    )
+    smallest = owned.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return owned.join(smallest, "component").select("simhash", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """(doc_id, simhash, component_id) per row of ``docs``.
 
@@ -140,22 +151,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     component's id unless it has no other.
     """
     marked = written(with_fingerprints(docs, shingle_words), "simhash")
-    prints = marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(near_pairs(posting_lists(prints.select("simhash"))))
-    owned = prints.join(groups, prints.simhash == groups.node, "left").select(
-        "simhash", "first_id", F.coalesce("component", "simhash").alias("component")
-    )
-    smallest = owned.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = owned.join(smallest, "component").select("simhash", "component_id")
-    return marked.join(labels, "simhash").select("doc_id", "simhash", "component_id")
+    return marked.join(smallest_ids(marked), "simhash").select("doc_id", "simhash", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """The row of ``docs`` with the smallest id of each group of near-duplicates.
+    """One row of ``docs`` for each group of near-duplicates: the one with the smallest id.
 
-    Rows that repeat an id count as copies. Rows without an id stay only if
-    their group has no id at all, and then one of them stays.
+    Only texts decide what is a copy: different texts stay even if they share an
+    id or have none. Among rows with the same id any one may stay; a row without
+    an id stays only if its group has no id at all.
     """
-    first = near_duplicates(docs, shingle_words).select(F.col("component_id").alias("_id")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    # Rows are stored with their keys, so that a repeated task can't number them anew.
+    rows = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    place = F.struct(F.col("doc.doc_id").isNull().alias("missing"), "doc.doc_id", "row")
+    marked = written(with_fingerprints(rows.select(place.alias("doc_id"), "doc.text"), shingle_words), "simhash")
+    first = smallest_ids(marked).select("component_id.row").distinct()
+    return rows.join(first, "row", "left_semi").select("doc.*")
