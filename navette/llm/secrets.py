@@ -33,6 +33,8 @@ KINDS = ("assign", "access", "hex", "learned")
 
 BEFORE, INSIDE, AFTER = 24, 40, 8
 WIDTH = BEFORE + INSIDE + AFTER
+STEP = INSIDE // 2
+WINDOWS_AT_ONCE = 1024
 KERNEL, FILTERS = 5, 24
 Span = tuple[int, int, str]
 
@@ -60,21 +62,28 @@ def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
 
 
 def encode(text: str, start: int, end: int) -> np.ndarray:
-    """Character codes around a candidate; long candidates give their first characters.
+    """Character codes of overlapping windows over a whole candidate, each with the characters around it.
 
     ASCII characters keep their code, all others share one, and 0 is padding.
     """
-    parts = (
-        text[max(0, start - BEFORE):start].rjust(BEFORE, "\0"),
-        text[start:min(end, start + INSIDE)].ljust(INSIDE, "\0"),
-        text[end:end + AFTER].ljust(AFTER, "\0"),
-    )
-    return np.minimum(np.frombuffer("".join(parts).encode("utf-32-le"), dtype="<u4"), 127).astype(np.int16)
+    parts = []
+    for at in range(start, max(start + 1, end - STEP), STEP):
+        stop = min(end, at + INSIDE)
+        parts += (
+            text[max(0, at - BEFORE):at].rjust(BEFORE, "\0"),
+            text[at:stop].ljust(INSIDE, "\0"),
+            text[stop:stop + AFTER].ljust(AFTER, "\0"),
+        )
+    codes = np.frombuffer("".join(parts).encode("utf-32-le"), dtype="<u4")
+    return np.minimum(codes, 127).astype(np.int16).reshape(-1, WIDTH)
 
 
 @dataclass
 class CharacterNetwork:
-    """One convolution, its largest response before, in and after the candidate, and a logistic unit."""
+    """One convolution, its largest response before, in and after a window, and a logistic unit.
+
+    A candidate is as suspicious as its most suspicious window.
+    """
 
     kernel: np.ndarray  # (KERNEL, 128, FILTERS)
     bias: np.ndarray
@@ -92,22 +101,33 @@ class CharacterNetwork:
         return np.take_along_axis(total, where, axis=1), where
 
     def logits(self, codes: np.ndarray) -> np.ndarray:
-        pooled = np.maximum(self.responses(codes)[0], 0).reshape(len(codes), -1)
-        return pooled @ self.output[:-1] + self.output[-1]
-
-    def probability(self, codes: np.ndarray) -> np.ndarray:
-        """Calibrated probability that each candidate is a secret."""
+        found = []
+        for i in range(0, len(codes), WINDOWS_AT_ONCE):
+            part = codes[i:i + WINDOWS_AT_ONCE]
+            pooled = np.maximum(self.responses(part)[0], 0).reshape(len(part), -1)
+            found.append(pooled @ self.output[:-1] + self.output[-1])
+        return np.concatenate(found)
+
+    def worst(self, findings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Of each encoded candidate, the window with the highest logit, and that logit."""
+        codes, sizes = np.concatenate(findings), np.array([len(f) for f in findings])
+        logits = self.logits(codes)
+        best = np.lexsort((logits, np.repeat(np.arange(len(sizes)), sizes)))[np.cumsum(sizes) - 1]
+        return codes[best], logits[best]
+
+    def probability(self, findings: list[np.ndarray]) -> np.ndarray:
+        """Calibrated probability that each encoded candidate is a secret."""
         slope, shift = self.scale
-        return 1 / (1 + np.exp(-np.clip(slope * self.logits(codes) + shift, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(slope * self.worst(findings)[1] + shift, -30, 30)))
 
 
-def train(codes: np.ndarray, labels: np.ndarray, recall: float = 0.95, epochs: int = 12) -> CharacterNetwork:
+def train(findings: list[np.ndarray], labels: np.ndarray, recall: float = 0.95, epochs: int = 12) -> CharacterNetwork:
     """Train on four fifths of the findings; calibrate and set the threshold on the rest."""
     rng = np.random.default_rng(11)
     net = CharacterNetwork(
         rng.normal(0, 0.15, (KERNEL, 128, FILTERS)), np.zeros(FILTERS), np.append(rng.normal(0, 0.2, 3 * FILTERS), 0)
     )
-    order = rng.permutation(len(codes))
+    order = rng.permutation(len(findings))
     aside, rest = order[: len(order) // 5], order[len(order) // 5:]
     params = [net.kernel, net.bias, net.output]
     means, squares = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
@@ -115,7 +135,7 @@ def train(codes: np.ndarray, labels: np.ndarray, recall: float = 0.95, epochs: i
     for _ in range(epochs):
         rng.shuffle(rest)
         for i in range(0, len(rest), 64):
-            x, y = codes[rest[i:i + 64]], labels[rest[i:i + 64]]
+            x, y = net.worst([findings[n] for n in rest[i:i + 64]])[0], labels[rest[i:i + 64]]
             top, where = net.responses(x)
             pooled = np.maximum(top, 0).reshape(len(x), -1)
             error = (1 / (1 + np.exp(-np.clip(pooled @ net.output[:-1] + net.output[-1], -30, 30))) - y) / len(x)
@@ -132,14 +152,16 @@ def train(codes: np.ndarray, labels: np.ndarray, recall: float = 0.95, epochs: i
                 m += 0.1 * (g - m)
                 s += 0.001 * (g * g - s)
                 p -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
-    logits, truth = net.logits(codes[aside]), labels[aside]
+    if not len(aside):
+        return net
+    logits, truth = net.worst([findings[n] for n in aside])[1], labels[aside]
     slope, shift = 1.0, 0.0
     for _ in range(400):
         miss = 1 / (1 + np.exp(-np.clip(slope * logits + shift, -30, 30))) - truth
         slope -= 0.05 * float(np.mean(miss * logits) + 1e-3 * (slope - 1))
         shift -= 0.05 * float(np.mean(miss))
     net.scale = (slope, shift)
-    secrets = np.sort(net.probability(codes[aside][truth == 1]))
+    secrets = np.sort(net.probability([findings[n] for n in aside[truth == 1]]))
     # The highest threshold with the wanted recall, but never one where a secret is the less likely answer.
     net.threshold = max(0.5, float(secrets[int((1 - recall) * len(secrets))])) if len(secrets) else 1.0
     return net
@@ -158,16 +180,18 @@ def made_up(rng: np.random.Generator, words: list[str], secret: bool) -> tuple[s
     if secret:
         alphabet = pick(ALPHABETS)
         body = "".join(pick(alphabet) for _ in range(int(rng.integers(17, 48))))
-        return pick(LEADS), pick(("", "", "sk_", "ghp_", "key-")) + body + number(1)
+        path = f"com/{pick(words)}/{pick(words)}/{number(18)}/"
+        return pick(LEADS), pick(("", "", "sk_", "ghp_", "key-", path)) + body + number(1)
     a, b, c = pick(words), pick(words), pick(words)
     return pick(("", "", "see ", "id ", "/")), pick((
         f"{a}-{b}-{c}-{number(2)}", f"{a}/{b}/{c}{number(1)}", f"{a}_{b}_{number(4)}_{c}", number(18),
         f"20{number(2)}-{number(2)}-{number(2)}/{a}{b}", f"{a}{b}{c}{number(2)}", "=" * 20 + number(1),
         f"{a.title()}{b.title()}{c.title()}{number(1)}", f"{number(4)}-{number(4)}-{number(4)}-{number(4)}",
+        f"com/{a}/{b}/{number(18)}/{c}-{pick(words)}-{pick(words)}/{pick(words)}",
     )).ljust(16, "0")
 
 
-def labelled_findings(texts: list[str], invented: int = 3000) -> tuple[np.ndarray, np.ndarray]:
+def labelled_findings(texts: list[str], invented: int = 3000) -> tuple[list[np.ndarray], np.ndarray]:
     """Encoded findings with their labels (1: secret) from sampled texts."""
     rng = np.random.default_rng(5)
     codes, labels = [], []
@@ -186,7 +210,7 @@ def labelled_findings(texts: list[str], invented: int = 3000) -> tuple[np.ndarra
         start = min(at, 40) + len(lead)
         codes.append(encode(text, start, start + len(token)))
         labels.append(1 - i % 2)
-    return np.array(codes), np.array(labels, dtype=float)
+    return codes, np.array(labels, dtype=float)
 
 
 def learn(docs: DataFrame, sample: int = 3000, excerpt: int = 20_000) -> CharacterNetwork:
@@ -201,7 +225,7 @@ def find_secrets(text: str, net: CharacterNetwork) -> list[Span]:
     spans = pattern_spans(text)
     others = candidates(text, spans)
     if others:
-        likely = net.probability(np.array([encode(text, *span) for span in others])) >= net.threshold
+        likely = net.probability([encode(text, *span) for span in others]) >= net.threshold
         spans += [(*span, "learned") for span, hit in zip(others, likely) if hit]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
