@@ -1,7 +1,7 @@
 """Secret scans: fixed patterns, and a character network over what they miss.
 
-Three patterns find the well-known forms. Other candidates are long tokens with
-a digit. A small convolutional network reads each candidate with the characters
+Three patterns find the well-known forms. Other candidates are all long tokens
+in the text between those findings. A small convolutional network reads each candidate with the characters
 around it. It is trained in numpy on labelled findings: the patterns' own
 findings and the ordinary long tokens of a bounded sample of texts, and
 made-up secrets and look-alikes put into those texts. Its scores are
@@ -52,12 +52,12 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Long tokens with a digit that touch no known span."""
-    found = []
-    for m in CANDIDATE.finditer(text):
-        if not m[0].isalpha() and any(c.isdigit() for c in m[0]):
-            if not any(start < m.end() and m.start() < end for start, end, _ in known):
-                found.append(m.span())
+    """Long tokens in what the known spans, ordered by start, leave of a text."""
+    found, at = [], 0
+    for start, end in [*((start, end) for start, end, _ in known), (len(text), len(text))]:
+        if start > at:
+            found += [m.span() for m in CANDIDATE.finditer(text, at, start)]
+        at = max(at, end)
     return found
 
 
@@ -168,7 +168,7 @@ def train(findings: list[np.ndarray], labels: np.ndarray, recall: float = 0.95,
 
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
-ALPHABETS = (LETTERS + LETTERS.upper() + "0123456789", "0123456789abcdef", LETTERS.upper() + "234567",
+ALPHABETS = (LETTERS + LETTERS.upper() + "0123456789", LETTERS + LETTERS.upper(), "0123456789abcdef", LETTERS.upper() + "234567",
              LETTERS + LETTERS.upper() + "0123456789+/", LETTERS + LETTERS.upper() + "0123456789_-")
 LEADS = ("key ", "key=", "pwd=", "Bearer ", "credential: ", "auth=", "private ", "-p ", "", "", "", "")
 
@@ -179,16 +179,19 @@ def made_up(rng: np.random.Generator, words: list[str], secret: bool) -> tuple[s
     number = lambda digits: "".join(str(d) for d in rng.integers(0, 10, digits))
     if secret:
         alphabet = pick(ALPHABETS)
-        body = "".join(pick(alphabet) for _ in range(int(rng.integers(17, 48))))
+        body = "".join(pick(alphabet) for _ in range(int(rng.integers(16, 49))))
         path = f"com/{pick(words)}/{pick(words)}/{number(18)}/"
-        return pick(LEADS), pick(("", "", "sk_", "ghp_", "key-", path)) + body + number(1)
+        item = "".join(pick("0123456789abcdef") for _ in range(24)) + "/"
+        return pick(LEADS), pick(("", "", "sk_", "ghp_", "key-", path, item)) + body
     a, b, c = pick(words), pick(words), pick(words)
     return pick(("", "", "see ", "id ", "/")), pick((
         f"{a}-{b}-{c}-{number(2)}", f"{a}/{b}/{c}{number(1)}", f"{a}_{b}_{number(4)}_{c}", number(18),
         f"20{number(2)}-{number(2)}-{number(2)}/{a}{b}", f"{a}{b}{c}{number(2)}", "=" * 20 + number(1),
+        f"{a}-{b}-{c}-{pick(words)}", f"{a}/{b}/{c}/{pick(words)}", f"{a}_{b}_{c}", f"{a}{b}{c}", pick("=-_") * 20,
+        f"{a.title()}{b.title()}{c.title()}",
         f"{a.title()}{b.title()}{c.title()}{number(1)}", f"{number(4)}-{number(4)}-{number(4)}-{number(4)}",
         f"com/{a}/{b}/{number(18)}/{c}-{pick(words)}-{pick(words)}/{pick(words)}",
-    )).ljust(16, "0")
+    ))
 
 
 def labelled_findings(texts: list[str], invented: int = 3000) -> tuple[list[np.ndarray], np.ndarray]:
@@ -208,8 +211,11 @@ def labelled_findings(texts: list[str], invented: int = 3000) -> tuple[list[np.n
         at = text.find(" ", int(rng.integers(len(text) + 1))) + 1
         text = text[max(0, at - 40):at] + lead + token + " " + text[at:at + 20]
         start = min(at, 40) + len(lead)
-        codes.append(encode(text, start, start + len(token)))
-        labels.append(1 - i % 2)
+        # What a scan would score of the token's end, so nothing that the patterns find themselves.
+        for a, b in candidates(text, pattern_spans(text)):
+            if a < start + len(token) <= b:
+                codes.append(encode(text, a, b))
+                labels.append(1 - i % 2)
     return codes, np.array(labels, dtype=float)
 
 
