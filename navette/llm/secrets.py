@@ -6,7 +6,7 @@ around it. It is trained in numpy on labelled findings: the patterns' own
 findings and the ordinary long tokens of a bounded sample of texts, and
 made-up secrets and look-alikes put into those texts. Its scores are
 calibrated on findings kept aside, where the threshold is the highest that still
-finds the wanted share of secrets.
+finds the wanted share of the secrets that no pattern finds.
 """
 
 from __future__ import annotations
@@ -121,8 +121,14 @@ class CharacterNetwork:
         return 1 / (1 + np.exp(-np.clip(slope * self.worst(findings)[1] + shift, -30, 30)))
 
 
-def train(findings: list[np.ndarray], labels: np.ndarray, recall: float = 0.95, epochs: int = 12) -> CharacterNetwork:
-    """Train on four fifths of the findings; calibrate and set the threshold on the rest."""
+def train(
+    findings: list[np.ndarray], labels: np.ndarray, missed: np.ndarray, recall: float = 0.95, epochs: int = 12
+) -> CharacterNetwork:
+    """Train on four fifths of the findings; calibrate and set the threshold on the rest.
+
+    ``missed`` says which findings the patterns miss: only there does the network
+    decide, so the threshold comes from the secrets among them.
+    """
     rng = np.random.default_rng(11)
     net = CharacterNetwork(
         rng.normal(0, 0.15, (KERNEL, 128, FILTERS)), np.zeros(FILTERS), np.append(rng.normal(0, 0.2, 3 * FILTERS), 0)
@@ -161,9 +167,10 @@ def train(findings: list[np.ndarray], labels: np.ndarray, recall: float = 0.95,
         slope -= 0.05 * float(np.mean(miss * logits) + 1e-3 * (slope - 1))
         shift -= 0.05 * float(np.mean(miss))
     net.scale = (slope, shift)
-    secrets = np.sort(net.probability([findings[n] for n in aside[truth == 1]]))
-    # The highest threshold with the wanted recall, but never one where a secret is the less likely answer.
-    net.threshold = max(0.5, float(secrets[int((1 - recall) * len(secrets))])) if len(secrets) else 1.0
+    wanted = aside[(truth == 1) & missed[aside]]
+    if len(wanted):
+        secrets = np.sort(net.probability([findings[n] for n in wanted]))
+        net.threshold = float(secrets[int((1 - recall) * len(secrets))])
     return net
 
 
@@ -194,16 +201,17 @@ def made_up(rng: np.random.Generator, words: list[str], secret: bool) -> tuple[s
     ))
 
 
-def labelled_findings(texts: list[str], invented: int = 3000) -> tuple[list[np.ndarray], np.ndarray]:
-    """Encoded findings with their labels (1: secret) from sampled texts."""
+def labelled_findings(texts: list[str], invented: int = 3000) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Encoded findings from sampled texts, their labels (1: secret), and whether the patterns miss them."""
     rng = np.random.default_rng(5)
-    codes, labels = [], []
+    codes, labels, missed = [], [], []
     for text in texts:
         spans = pattern_spans(text)
         codes += [encode(text, start, end) for start, end, _ in spans]
         others = candidates(text, spans)
         codes += [encode(text, start, end) for start, end in others]
         labels += [1] * len(spans) + [0] * len(others)
+        missed += [False] * len(spans) + [True] * len(others)
     words = [w for t in texts[:300] for w in re.findall(r"[A-Za-z]{3,12}", t)[:50]] or ["word"]
     for i in range(invented):
         lead, token = made_up(rng, words, i % 2 == 0)
@@ -216,7 +224,8 @@ def labelled_findings(texts: list[str], invented: int = 3000) -> tuple[list[np.n
             if a < start + len(token) <= b:
                 codes.append(encode(text, a, b))
                 labels.append(1 - i % 2)
-    return codes, np.array(labels, dtype=float)
+                missed.append(True)
+    return codes, np.array(labels, dtype=float), np.array(missed, dtype=bool)
 
 
 def learn(docs: DataFrame, sample: int = 3000, excerpt: int = 20_000) -> CharacterNetwork:
