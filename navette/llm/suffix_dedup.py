@@ -6,6 +6,9 @@ gram, its anchor, so equal strings meet in one shard. Texts lie in blocks of
 about a megabyte, and only two things leave a block: the hashes of its anchors,
 and then the short stretches around anchors that other documents have too. Equal
 stretches of a block travel once, so many copies of a text don't crowd a shard.
+An anchor with very many different stretches, such as a licence line in all kinds
+of texts, is split: its strings are routed one by one by their own hash, so that
+equal strings still meet while the others spread over all shards.
 
 A shard sorts the suffixes of its stretches by induced sorting. Suffixes that
 share ``LENGTH`` bytes with their neighbour are one group; the smallest document
@@ -32,6 +35,9 @@ BLOCK_BYTES = 1 << 20
 SHARD_BLOCKS = 4
 # Bytes sorted at once in a shard; stretches of one anchor stay together.
 SORT_BYTES = 4 << 20
+# Different stretches beyond which an anchor is split, and how many of them in one block are worth counting.
+CROWD = 50_000
+COUNTED = 8
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -102,6 +108,16 @@ def anchors(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return least[first], doc[first], first, last
 
 
+def string_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the ``LENGTH``-byte strings at ``starts``."""
+    words = np.ndarray(max(0, len(data) - 7), dtype="<u8", buffer=data, strides=(1,))
+    hashes = np.zeros(len(starts), dtype=np.uint64)
+    for offset in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        hashes = (hashes ^ words[starts + offset]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(31)
+    return hashes
+
+
 def read_block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes, sizes and ids of a block; a missing id sorts after all others."""
     data = np.frombuffer(zstandard.decompress(row["data"]), dtype=np.uint8)
@@ -123,30 +139,46 @@ def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def anchor_hashes(blocks: DataFrame, shards: int) -> DataFrame:
-    """Per block and shard, 32 bits of each different anchor, and whether two of the block's documents have it."""
+    """Per block and shard, 32 bits of each different anchor, and whether two of the block's documents have it.
+
+    ``crowds`` has the positions of anchors with ``COUNTED`` or more different
+    stretches in the block, then how many each has.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 data, sizes, _ = read_block(row)
-                keys, doc, _, _ = anchors(data, sizes)
+                keys, doc, begin, last = anchors(data, sizes)
                 different, first = np.unique(keys, return_index=True)
                 low = np.full(len(different), len(sizes))
                 at = np.searchsorted(different, keys)
                 np.minimum.at(low, at, doc)
                 several = np.zeros(len(different), dtype=bool)
                 several[at[doc != low[at]]] = True
-                out = [(s, row["block"], different[r].astype(np.uint32).tobytes(),
-                        np.packbits(several[r]).tobytes()) for s, r in by_shard(different, shards)]
+                # A stretch is known by its first and last string, which cover it.
+                busy = np.flatnonzero(np.bincount(at, minlength=len(different))[at] >= COUNTED)
+                edges = np.stack([at[busy].astype(np.uint64), string_hashes(data, begin[busy]), string_hashes(data, last[busy])])
+                crowd = np.bincount(np.unique(edges, axis=1)[0].astype(np.int64), minlength=len(different))
+                out = []
+                for shard, r in by_shard(different, shards):
+                    crowded = np.flatnonzero(crowd[r] >= COUNTED)
+                    out.append((shard, row["block"], different[r].astype(np.uint32).tobytes(), np.packbits(several[r]).tobytes(),
+                                np.concatenate([crowded, crowd[r][crowded]]).astype("<u4").tobytes()))
                 yield pa.RecordBatch.from_pylist(
-                    [dict(zip(("shard", "block", "hashes", "several"), r)) for r in out],
-                    pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("hashes", pa.binary()), ("several", pa.binary())]))
+                    [dict(zip(("shard", "block", "hashes", "several", "crowds"), r)) for r in out],
+                    pa.schema([("shard", pa.int32()), ("block", pa.int64()),
+                               *((name, pa.binary()) for name in ("hashes", "several", "crowds"))]))
+
+    return blocks.mapInArrow(run, "shard int, block bigint, hashes binary, several binary, crowds binary")
 
-    return blocks.mapInArrow(run, "shard int, block bigint, hashes binary, several binary")
 
+def shared_anchors(hashes: DataFrame, crowd: int) -> DataFrame:
+    """Per block and shard, a bit for each anchor: whether another document has it.
 
-def shared_anchors(hashes: DataFrame) -> DataFrame:
-    """Per block and shard, a bit for each anchor: whether another document has it."""
+    ``split`` has a bit for each anchor too: whether it has more than ``crowd``
+    different stretches. It is empty where none has.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -155,15 +187,22 @@ def shared_anchors(hashes: DataFrame) -> DataFrame:
         several = [np.unpackbits(np.frombuffer(r["several"], dtype=np.uint8), count=len(p)) for r, p in zip(rows, parts)]
         shared = times > 1
         shared[at[np.concatenate(several) > 0]] = True
-        masks = np.split(shared[at], np.cumsum([len(p) for p in parts])[:-1])
+        bounds = np.cumsum([len(p) for p in parts])[:-1]
+        masks = np.split(shared[at], bounds)
+        weights = [np.ones(len(p)) for p in parts]
+        for row, own in zip(rows, weights):
+            crowded, count = np.frombuffer(row["crowds"], dtype="<u4").reshape(2, -1)
+            own[crowded] = count
+        splits = np.split((np.bincount(at, np.concatenate(weights)) > crowd)[at], bounds)
         kept = [i for i, m in enumerate(masks) if m.any()]
         return pa.table({
             "block": pa.array([rows[i]["block"] for i in kept], pa.int64()),
             "shard": pa.array([rows[i]["shard"] for i in kept], pa.int32()),
             "mask": pa.array([np.packbits(masks[i]).tobytes() for i in kept], pa.binary()),
+            "split": pa.array([np.packbits(splits[i]).tobytes() if splits[i].any() else b"" for i in kept], pa.binary()),
         })
 
-    return hashes.groupBy("shard").applyInArrow(run, "block bigint, shard int, mask binary")
+    return hashes.groupBy("shard").applyInArrow(run, "block bigint, shard int, mask binary, split binary")
 
 
 def pack_columns(columns: list[np.ndarray]) -> bytes:
@@ -180,6 +219,7 @@ def unpack_columns(data: bytes, columns: int) -> np.ndarray:
 def stretches(blocks: DataFrame, shards: int) -> DataFrame:
     """Per block and shard, the different stretches around shared anchors, and where each occurs.
 
+    The strings of a split anchor are stretches of their own, with their hash as anchor.
     ``kinds`` packs each stretch's size and 32 bits of its anchor; ``places``
     packs each occurrence's stretch, document id and start in the block.
     """
@@ -191,15 +231,21 @@ def stretches(blocks: DataFrame, shards: int) -> DataFrame:
                 data, sizes, ids = read_block(row)
                 keys, doc, first, last = anchors(data, sizes)
                 different = np.unique(keys)
-                masks = {m["shard"]: m["mask"] for m in row["masks"]}
-                shared = np.zeros(len(different), dtype=bool)
+                masks = {m["shard"]: m for m in row["masks"]}
+                shared, split = np.zeros((2, len(different)), dtype=bool)
                 for shard, rows in by_shard(different, shards):
-                    if shard in masks:
-                        shared[rows] = np.unpackbits(np.frombuffer(masks[shard], dtype=np.uint8), count=len(rows))
-                take = np.flatnonzero(shared[np.searchsorted(different, keys)])
+                    for name, bits in (("mask", shared), ("split", split)):
+                        if shard in masks and masks[shard][name]:
+                            bits[rows] = np.unpackbits(np.frombuffer(masks[shard][name], dtype=np.uint8), count=len(rows))
+                at = np.searchsorted(different, keys)
+                whole, parted = np.flatnonzero((shared & ~split)[at]), np.flatnonzero((shared & split)[at])
+                strings = last[parted] - first[parted] + 1
+                single = np.arange(strings.sum()) + np.repeat(first[parted] - np.cumsum(strings) + strings, strings)
+                keys = np.concatenate([keys[whole], string_hashes(data, single)])
+                doc = np.concatenate([doc[whole], np.repeat(doc[parted], strings)])
+                first, last = np.concatenate([first[whole], single]), np.concatenate([last[whole], single])
                 raw = data.tobytes()
-                for shard, rows in by_shard(keys[take], shards):
-                    rows = take[rows]
+                for shard, rows in by_shard(keys, shards):
                     found: dict[bytes, int] = {}
                     anchor = []
                     for start, end, key in zip(first[rows].tolist(), last[rows].tolist(), keys[rows].astype(np.uint32).tolist()):
@@ -311,17 +357,21 @@ def remove_spans(blocks: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def dealt(blocks: DataFrame, shards: int, crowd: int = CROWD) -> DataFrame:
+    """The stretches that documents of ``blocks`` may share, dealt to ``shards`` shards."""
+    masks = shared_anchors(anchor_hashes(blocks, shards), crowd).groupBy("block").agg(
+        F.collect_list(F.struct("shard", "mask", "split")).alias("masks")
+    )
+    return stretches(blocks.join(masks, "block"), shards)
+
+
+def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) per row of ``docs``.
 
     ``kept`` holds the bytes that stay. A null text counts as empty. Rows that
     share an id don't remove each other's text; a row without an id counts as
-    the last document.
+    the last document. ``crowd`` only says when an anchor's work is split.
     """
     blocks = written(to_blocks(docs), "blocks")
-    shards = blocks.count() // SHARD_BLOCKS + 1
-    masks = shared_anchors(anchor_hashes(blocks, shards)).groupBy("block").agg(
-        F.collect_list(F.struct("shard", "mask")).alias("masks")
-    )
-    spans = repeated_spans(stretches(blocks.join(masks, "block"), shards))
+    spans = repeated_spans(dealt(blocks, blocks.count() // SHARD_BLOCKS + 1, crowd))
     return remove_spans(blocks.join(spans.groupBy("block").agg(F.collect_list("spans").alias("spans")), "block", "left"))
