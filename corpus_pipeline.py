@@ -34,13 +34,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Each document as often as the mixture uses it, at least once."""
-    return mixing.mix(docs).select(docs.columns)
+    """Each document as often as the mixture uses it, at least once, in the order of the mixed sequence."""
+    return mixing.mix(docs).orderBy("mix_block", "mix_order").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing.pack(docs, tokenizer_file())
+    return packing.pack(docs, tokenizer_file(), by_file=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

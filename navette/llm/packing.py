@@ -259,27 +259,33 @@ def places(plan: Iterable[tuple[dict[int, int], int]]) -> list[tuple[int, list[i
     return [(size, *columns) for size, columns in table.items()]
 
 
-def pack(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_file: str, by_file: bool = False) -> DataFrame:
     """Where each piece of each document lies: one row per piece.
 
     Adds ``sequence_id`` and ``offset``, the piece's first position in its
     sequence, to the columns of ``pieces``. Repeated rows are packed as separate
-    documents; an empty table gives no rows.
+    documents; an empty table gives no rows. Pieces of one size take their
+    places in the order of the rows; with ``by_file``, for ``docs`` read from
+    files, that is the order of file names and of the rows in each file, however
+    Spark deals the files to its tasks.
     """
-    cut = pieces(docs, tokenizer_file).withColumns({
-        "size": planned_size(F.col("length")), "row": F.monotonically_increasing_id()
-    })
-    stored = written(cut, "pieces")
+    if by_file:
+        place = F.struct("doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+        cut = pieces(docs.select(place.alias("doc_id"), "text"), tokenizer_file)
+        cut = cut.select("doc_id.*", *cut.columns[1:])
+    else:
+        cut = pieces(docs, tokenizer_file).withColumns({"file": F.lit(""), "row": F.monotonically_increasing_id()})
+    stored = written(cut.withColumn("size", planned_size(F.col("length"))), "pieces")
     counts = {size: n for size, n in stored.groupBy("size").count().collect()}
     # Rows of one size are ranked cell by cell, so that a common length is no single task.
-    cells = int(sum(counts.values()) ** 0.5) + 1
-    ranked = stored.withColumn("cell", F.col("row") % cells)
+    run = int(sum(counts.values()) ** 0.5) + 1
+    ranked = stored.withColumn("cell", F.struct("file", F.floor(F.col("row") / run).alias("run")))
     before = ranked.groupBy("size", "cell").count().select(
         F.col("size").alias("_size"),
         F.col("cell").alias("_cell"),
         (F.sum("count").over(Window.partitionBy("size").orderBy("cell")) - F.col("count")).alias("before"),
     )
-    inside = F.row_number().over(Window.partitionBy("size", "cell").orderBy("row"))
+    inside = F.row_number().over(Window.partitionBy("size", "cell").orderBy("row", "start"))
     ranked = ranked.withColumn("inside", inside).join(
         before, (F.col("size") == F.col("_size")) & (F.col("cell") == F.col("_cell"))
     )
