@@ -7,7 +7,8 @@ a set share of the vectors; those are ranked by their exact distance.
 
 The vectors lie in blocks of a bounded size, dealt by hash, each with its own
 lists of the common pairs. Every query visits every block, and the best of all
-blocks are merged, so a crowded pair is spread over all tasks.
+blocks are merged, so a crowded pair is spread over all tasks. Queries lie in
+bounded blocks too: a task has one block of each kind, however large the table.
 """
 
 from __future__ import annotations
@@ -117,7 +118,9 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return whole.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(whole), -1)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 10, share: float = 0.6, sample: int = 10_000) -> DataFrame:
+def nearest(
+    vectors: DataFrame, is_query: Column, k: int = 10, share: float = 0.6, sample: int = 10_000, query_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest found of each query row, by Euclidean distance.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Ties go to the smaller id.
@@ -126,7 +129,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, share: float = 0.
     vector that lies wherever any of them does. ``share`` is how much of each block a query sees; the centroids come
     from at most ``sample`` vectors. Of equal vectors only the ``k + 1`` with the
     smallest ids are indexed, as no other can be among anyone's nearest, and
-    equal queries are searched once.
+    equal queries are searched once, about ``query_rows`` in a task.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
         F.col("vec_id").isNotNull() & usable(F.col("embedding"))
@@ -141,13 +144,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, share: float = 0.
     index = MultiIndex(cluster(points[:, :half], CENTROIDS), cluster(points[:, half:], CENTROIDS))
 
     copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    blocks = rows.count() // BLOCK_ROWS + 1
+    total, queried = rows.agg(F.count("*"), F.count_if(is_query)).first()
+    blocks, query_blocks = total // BLOCK_ROWS + 1, queried // query_rows + 1
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
     entries = written(
         rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).select("vec_id", "embedding").distinct(), "entries"
-    ).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    ).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn("part", every(query_blocks))
     asked = rows.where(is_query)
     distinct = asked.groupBy("embedding").agg(F.min("vec_id").alias("asked_id"))
-    everywhere = distinct.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(int(blocks - 1)))))
+    part = F.pmod(F.xxhash64("asked_id"), F.lit(query_blocks)).cast("int")
+    everywhere = distinct.withColumn("part", part).withColumn("block", every(blocks))
 
     def search(block: pa.Table, queries: pa.Table) -> pa.Table:
         names = ["asked_id", "vec_id", "score"]
@@ -159,7 +168,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, share: float = 0.
         return pa.table([pa.array(queries["asked_id"].to_numpy()[row]), pa.array(found), pa.array(distance)], names)
 
     hits = (
-        entries.groupBy("block").cogroup(everywhere.groupBy("block"))
+        entries.groupBy("block", "part").cogroup(everywhere.groupBy("block", "part"))
         .applyInArrow(search, "asked_id bigint, vec_id bigint, score double")
     )
     order = Window.orderBy("score", "vec_id")
