@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navette.llm import (
+    collocations,
+    decontamination,
     language,
     mixing,
     neighbours,
@@ -105,3 +107,23 @@ def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     return neighbours.nearest(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def mine_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, source_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document stands in the benchmark too, and in how many of its items."""
+    docs, items = (read_table(spark, source_dir, t) for t in ("documents", "benchmark"))
+    lengths = F.transform("hits", lambda h: h["end"] - h["start"])
+    hit = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n)
+    return decontamination.find_contamination(docs, items).select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.array_size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.array_size("hits") > 0).alias("contaminated"),
+    )
