@@ -28,7 +28,7 @@ from navette.llm.suffix_dedup import pack_columns, unpack_columns
 DEPTH = 3
 # Texts encoded together, and those whose suffixes leave a task in one piece.
 SLICE_BYTES = 4 << 20
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 # Suffixes in the subtrees that one task builds; a prefix with an eighth of them is parted.
 GROUP_SUFFIXES = 2_000_000
 CELLS_PER_GROUP = 64

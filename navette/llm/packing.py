@@ -31,53 +31,105 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 # Distinct words whose ids a task remembers (about 250 bytes each).
 CACHED_WORDS = 700_000
-DOCS_AT_ONCE = 256
+# Bytes of text tokenized together, and words that the tokenizer gets as one text.
+SLICE_BYTES = 4 << 20
+WORDS_AT_ONCE = 1000
 
 
 class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit bytes, with remembered words.
 
     The vocabulary splits text at white space and never merges across it, so the
-    ids of a text are those of its words. A plain word followed by a comma or a
-    full stop is two parts. Texts that may name a special token are encoded whole.
+    ids of a text are those of its words: each different word of a batch is looked
+    up once, and the words' ids are put together in one step. Letters and the marks
+    after them are two parts. Words of Latin letters need no other preparation than
+    lower case, so many go through the tokenizer as one text, which is cut again
+    after each token that ends a word. Texts that may name a special token are
+    encoded whole.
     """
 
-    PLAIN = re.compile(r"([A-Za-z]+)([.,]?)")
+    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{-~]*)")
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.letters = Tokenizer.from_str(definition)
+        self.letters.normalizer = None
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
 
     def encode_parts(self, parts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
-    def learn(self, words: set[str]) -> None:
+    def encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of each of ``words``, which consist of lower-case Latin letters."""
+        texts = [" ".join(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        found = self.letters.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, dtype="<u4") for x in found])
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        data = ids.tobytes()
+        return [data[i:j] for i, j in zip([0, *ends], ends)]
+
+    def learn(self, words: list[str]) -> None:
         """Remember the ids of ``words``."""
-        known, plain, parts = self.known, {}, set()
+        known, plain, stems, parts = self.known, {}, set(), set()
         for word in words:
             match = self.PLAIN.fullmatch(word)
             if match:
-                plain[word] = (match[1].lower(), match[2])
-                parts.update(plain[word])
+                stem, mark = match[1].lower(), match[2]
+                plain[word] = stem, mark
+                stems.add(stem)
+                parts.add(mark)
             else:
                 parts.add(word)
-        new = [p for p in parts if p not in known]
-        known.update(zip(new, self.encode_parts(new)))
+        for new, encode in ((stems, self.encode_letters), (parts, self.encode_parts)):
+            missing = [part for part in new if part not in known]
+            if missing:
+                known.update(zip(missing, encode(missing), strict=True))
         for word, (stem, mark) in plain.items():
             known[word] = known[stem] + known[mark]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if "<|" in t else t.replace("\n", " ").split(" ") for t in texts]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each of ``texts``, none of which is null."""
+        whole = pa.compute.match_substring(texts, "<|")
+        spaced = pa.compute.replace_substring(pa.compute.if_else(whole, "", texts), "\n", " ")
+        words = pa.compute.split_pattern(spaced, " ")
+        coded = words.flatten().dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
-        new = {w for words in split if words for w in set(words).difference(self.known)}
+        new = [word for word in different if word not in self.known]
         if new:
             self.learn(new)
-        get = self.known.__getitem__
-        return [self.encode_parts([t])[0] if w is None else b"".join(map(get, w)) for t, w in zip(texts, split)]
+        found = [self.known[word] for word in different]
+        sizes = np.array([len(ids) // 4 for ids in found], dtype=np.int64)
+        begin = np.cumsum(sizes) - sizes
+        word = coded.indices.to_numpy()
+        ends = np.append(0, np.cumsum(sizes[word]))
+        places = np.arange(ends[-1]) + np.repeat(begin[word] - ends[:-1], sizes[word])
+        data = np.frombuffer(b"".join(found), dtype="<u4")[places].tobytes()
+        bounds = (4 * ends[words.offsets.to_numpy() - words.offsets[0].as_py()]).tolist()
+        return [
+            self.encode_parts([texts[i].as_py()])[0] if special else data[start:end]
+            for i, (special, start, end) in enumerate(zip(whole.to_pylist(), bounds, bounds[1:]))
+        ]
+
+
+def slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts with about ``size`` bytes of text each; a longer text is a part of its own."""
+    total = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        before = total[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(total, before + size, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
 
 
 def pieces(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -93,11 +145,9 @@ def pieces(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = WordTokenizer(definition)
         for batch in batches:
-            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
-                part = batch.slice(at, DOCS_AT_ONCE)
+            for part in slices(batch, "text", SLICE_BYTES):
                 rows, starts, lengths, sums, totals = [], [], [], [], []
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for row, ids in enumerate(tokenizer.encode(texts)):
+                for row, ids in enumerate(tokenizer.encode(pa.compute.fill_null(part.column("text"), ""))):
                     ids += end
                     for i in range(0, len(ids), step):
                         piece = ids[i:i + step]
