@@ -28,6 +28,16 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def set_aside(docs: DataFrame, used: tuple[str, ...]) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with plain names for all columns but the ``used`` ones, and the columns that restore it.
+
+    An operator can then add columns of any name without touching those of the table.
+    """
+    own = {c: c if c in used else f"column_{i}" for i, c in enumerate(docs.columns)}
+    renamed = docs.select(*(F.col(f"`{c}`").alias(name) for c, name in own.items()))
+    return renamed, [F.col(name).alias(c) for c, name in own.items()]
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """Remainder of the CRC-32 of the id's text; a null id counts as empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % folds

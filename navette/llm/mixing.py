@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navette.llm.common import WORD_CLASS
+from navette.llm.common import WORD_CLASS, set_aside
 
 HASH_RANGES = 256
 # Sources whose table of places is known to be small enough to send to every task (2 KB each).
@@ -83,6 +83,9 @@ def solve_mixture(
     return mixture(high)
 
 
+ADDED = ("mix_copy", "mix_tokens", "mix_weight", "mix_block", "mix_order")
+
+
 def token_count(text: str = "text") -> Column:
     """White-space words of a text and one end mark; 1 for a null or empty text."""
     return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD_CLASS)) + F.lit(1).cast("long")
@@ -98,14 +101,15 @@ def mix(
 ) -> DataFrame:
     """One row per use of a document, with its place in the mixed sequence.
 
-    Keeps the columns of ``docs`` and adds ``mix_copy`` (0 for the first use),
+    Keeps the columns of ``docs``, except those with the name of a new one, and adds ``mix_copy`` (0 for the first use),
     ``mix_tokens``, ``mix_weight`` (of the source), ``mix_block`` and
     ``mix_order`` (sorts a block). A null source is a source of its own. Equal
     rows are separate documents. An empty table gives an empty result.
     """
     # Uniform in [0, 1): the document's place in its source's permutation, before correction.
     spread = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40)))
-    placed = docs.withColumns({"mix_tokens": token_count(), "_spread": spread})
+    rows, columns = set_aside(docs, ("doc_id", "text", "source"))
+    placed = rows.withColumns({"mix_tokens": token_count(), "_spread": spread})
     cell = F.floor(F.col("_spread") * HASH_RANGES).cast("int")
     sums = placed.groupBy("source", cell.alias("cell")).agg(F.sum("mix_tokens").alias("n"))
     found: dict[str | None, list[int]] = {}
@@ -142,5 +146,5 @@ def mix(
             ),
         )
         .withColumn("mix_order", F.xxhash64(F.lit(seed + 1), "doc_id", "mix_copy", "mix_block"))
-        .drop("_source", "_spread", "_repeats", "_starts", "_place")
+        .select(*(c for c, name in zip(columns, docs.columns) if name not in ADDED), *ADDED)
     )

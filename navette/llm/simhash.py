@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from navette.llm.common import written
 from navette.llm.components import connected_components
+from navette.session import new_work_dir
 
 HASH_SEED = 42
 MAX_BITS = 2
@@ -154,16 +155,51 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return marked.join(smallest_ids(marked), "simhash").select("doc_id", "simhash", "component_id")
 
 
-def keep_first(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+def file_ranges(counts: dict[str, int], limit: int) -> list[tuple[str | None, str | None]]:
+    """Ranges (after, up to) of file names with about ``limit`` counted rows each; None is open."""
+    names, ends, held = sorted(counts), [], 0
+    for name, following in zip(names, names[1:]):
+        held += counts[name]
+        if held + counts[following] > limit:
+            ends.append(name)
+            held = 0
+    return list(zip([None, *ends], [*ends, None]))
+
+
+def keep_first(docs: DataFrame, shingle_words: int = 3, by_file: bool = False, dropped_at_once: int = 500_000) -> DataFrame:
     """One row of ``docs`` for each group of near-duplicates: the one with the smallest id.
 
     Only texts decide what is a copy: different texts stay even if they share an
     id or have none. Among rows with the same id any one may stay; a row without
     an id stays only if its group has no id at all.
+
+    Rows are known by file and position, so whole texts are read but never
+    shuffled: the rows to drop go to the tasks that read their files, about
+    ``dropped_at_once`` at a time. ``docs`` is stored first, unless ``by_file``
+    says that it is read from files as it is.
     """
-    # Rows are stored with their keys, so that a repeated task can't number them anew.
-    rows = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
-    place = F.struct(F.col("doc.doc_id").isNull().alias("missing"), "doc.doc_id", "row")
-    marked = written(with_fingerprints(rows.select(place.alias("doc_id"), "doc.text"), shingle_words), "simhash")
-    first = smallest_ids(marked).select("component_id.row").distinct()
-    return rows.join(first, "row", "left_semi").select("doc.*")
+    rows = docs if by_file else written(docs, "rows")
+    file, row = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), file, row)
+    marked = written(with_fingerprints(rows.select(place.alias("doc_id"), "text"), shingle_words), "simhash")
+    copies = marked.join(smallest_ids(marked), "simhash").where("doc_id <> component_id")
+    dropped = written(copies.select("doc_id.file", "doc_id.row"), "dropped")
+    counts = {name: n for name, n in dropped.groupBy("file").count().collect()}
+
+    def kept(after: str | None, end: str | None) -> DataFrame:
+        own, gone = F.lit(True), F.lit(True)
+        if after:
+            own, gone = own & (F.col("_metadata.file_path") > after), gone & (F.col("file") > after)
+        if end:
+            own, gone = own & (F.col("_metadata.file_path") <= end), gone & (F.col("file") <= end)
+        here = rows.where(own).select(F.struct("*").alias("doc"), file, row)
+        return here.join(F.broadcast(dropped.where(gone)), ["file", "row"], "left_anti").select("doc.*")
+
+    ranges = file_ranges(counts, dropped_at_once)
+    if len(ranges) == 1:
+        return kept(*ranges[0])
+    # One range after the other, so that only one list of dropped rows is in memory.
+    path = new_work_dir(docs.sparkSession, "first")
+    for after, end in ranges:
+        kept(after, end).write.mode("append").parquet(path)
+    return docs.sparkSession.read.schema(docs.schema).parquet(path)

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 from navette.llm import mixing, packing
 from navette.llm.common import read_table, written
 from navette.llm.queries import tokenizer_file
 
 
 def test_stages_keep_the_columns_and_clean_documents(spark, sf0001):
-    docs = read_table(spark, sf0001, "documents")
+    own = {"n_words": F.lit(-1), "kept": F.lit("mine"), "mix_weight": F.lit("mine"), "_place": F.lit("mine")}
+    docs = written(read_table(spark, sf0001, "documents").withColumns(own), "documents")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         found = stage(spark, docs, sf0001)
         assert found.columns == docs.columns, name
         assert found.count() > docs.count() / 2, name
-        docs = found
+        docs = written(found, name)
+    assert docs.select(*own).distinct().collect() == [(-1, "mine", "mine", "mine")]
     assert docs.where("text RLIKE 'AKIA[A-Z0-9]{16}'").isEmpty()
     pieces = corpus_pipeline.run(spark, sf0001)
     assert pieces.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
