@@ -13,19 +13,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from navette.llm import mixing, packing, quality_rules, secrets, simhash
-from navette.llm.common import read_table, written
+from navette.llm.common import read_table, set_aside, written
 from navette.llm.queries import tokenizer_file
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     rules = quality_rules.learn_rules(docs, read_table(spark, source_dir, "labels"))
-    return quality_rules.judge(docs, rules).where("kept").select(docs.columns)
+    rows, columns = set_aside(docs, ("doc_id", "text"))
+    return quality_rules.judge(rows, rules).where("kept").select(columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The first document of each group of near-duplicates."""
-    return simhash.keep_first(docs, shingle_words=3)
+    return simhash.keep_first(docs, shingle_words=3, by_file=True)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -35,7 +36,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Each document as often as the mixture uses it, at least once, in the order of the mixed sequence."""
-    return mixing.mix(docs).orderBy("mix_block", "mix_order").select(docs.columns)
+    rows, columns = set_aside(docs, ("doc_id", "text", "source"))
+    return mixing.mix(rows).orderBy("mix_block", "mix_order").select(columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
