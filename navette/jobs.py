@@ -21,7 +21,7 @@ from navette.plans import document_queries as dq
 from navette.plans import documents as docs
 from navette.plans import relational as rq
 from navette.plans import summaries
-from navette.plans import audit, dashboard, lookup
+from navette.plans import audit, dashboard, lookup, pages
 from navette.plans.adhoc import DEFAULT_QUESTION, adhoc_query as run_adhoc
 from navette.plans.geo import geo_near_districts as near_districts
 from navette.plans.geo import geo_near_sensors as near_sensors
@@ -42,6 +42,7 @@ from navette.plans.reports import (
 from navette.schemas import COLLECTIONS
 from navette.session import join_path, new_work_dir
 from navette.sources.collections import count_documents, read_collections
+from navette.sources.page_store import PageStore
 from navette.sources.tables import SourceTables, read_sources, scan_row_counts
 from navette.streaming.readings import (
     CLEAN_READINGS_DDL,
@@ -300,6 +301,18 @@ def restore_collections(spark: SparkSession, source_dir: str) -> DataFrame:
     return restore(spark, target, target)
 
 
+def page_collections(spark: SparkSession, source_dir: str, taille_page: int = pages.PAGE_LENGTH) -> DataFrame:
+    """Store the collections in pages; length, value count, sum and longest page of every long array."""
+    store = PageStore(spark, new_work_dir(spark, "pages"))
+    store.publish(pages.stage_collections(store, _tables(spark, source_dir), taille_page))
+    return pages.page_figures(pages.PagedCollections(store))
+
+
+def release_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store new collections and switch readers to them once every count agrees; (collection, champ, attendus, stockes)."""
+    return pages.release(spark, _tables(spark, source_dir), new_work_dir(spark, "pages"))
+
+
 def lookup_documents(
     spark: SparkSession, source_dir: str, demandes: list[lookup.Request] | None = None
 ) -> DataFrame:

@@ -200,10 +200,10 @@ def line_delay_stats(t: SourceTables) -> DataFrame:
     return line_keys(t).join(stats, "id_ligne", "left")
 
 
-def trip_incidents(t: SourceTables) -> DataFrame:
+def nest_incidents(incidents: DataFrame) -> DataFrame:
     """Per trip id, its incidents ordered by incident id."""
     return nest(
-        t.incident,
+        incidents,
         ["id_trafic"],
         [F.col("id_incident"), F.col("description"), F.col("gravite")],
         ["id_incident"],
@@ -211,15 +211,13 @@ def trip_incidents(t: SourceTables) -> DataFrame:
     )
 
 
-def _trip_parts(t: SourceTables, paged: bool = False) -> DataFrame:
+def nest_trips(trips: DataFrame, incidents: DataFrame, paged: bool = False) -> DataFrame:
     """Per line id (and page): the nested trips and the delay summary, from one grouping of trips.
 
     Trips are ordered by id then delay, NULLs first, repeated trip rows kept,
-    each with its incidents (NULL when none).
+    each with its ``incidents``, which are nested by trip (NULL when none).
     """
-    trips = _trips(t).select("id_ligne", "id_trafic", "retard_minutes").join(
-        trip_incidents(t), "id_trafic", "left"
-    )
+    trips = trips.select("id_ligne", "id_trafic", "retard_minutes").join(incidents, "id_trafic", "left")
     trips = with_page(trips, "id_trafic", paged)
     return trips.groupBy(*page_keys(trips, "id_ligne")).agg(
         ordered_struct_list(
@@ -230,6 +228,10 @@ def _trip_parts(t: SourceTables, paged: bool = False) -> DataFrame:
     )
 
 
+def _trip_parts(t: SourceTables, paged: bool = False) -> DataFrame:
+    return nest_trips(_trips(t), nest_incidents(t.incident), paged)
+
+
 def line_trips(t: SourceTables) -> DataFrame:
     """Trips nested in lines with their incidents: (id_ligne, trafic).
 
@@ -284,48 +286,48 @@ def unique_vehicles(t: SourceTables) -> DataFrame:
     )
 
 
-def stop_schedules(t: SourceTables, paged: bool = False) -> DataFrame:
-    """Scheduled calls per stop: (id_arret, horaires), and the ``page`` if ``paged``.
+def scheduled_calls(t: SourceTables) -> DataFrame:
+    """Scheduled calls with a stop: (id_arret, id_horaire, heure_prevue, passagers_estimes, vehicule).
 
-    Each call carries its parsed time, its expected boardings and the
-    embedded vehicle: NULL without a vehicle id, the full vehicle (its own
+    The embedded vehicle is NULL without a vehicle id, the full vehicle (its own
     line as ``id_ligne_officielle``) for a known id, vehicle 0 included, and
-    only the id for an unknown one. Calls are ordered by call id, NULLs
-    first; all-null calls are kept as elements.
+    only the id for an unknown one.
     """
-    vehicles = unique_vehicles(t).select(
-        "id_vehicule",
-        F.lit(True).alias("__known"),
-        "type_vehicule",
-        "immatriculation",
-        F.col("id_ligne").alias("id_ligne_officielle"),
-    )
-    calls = t.horaire.where(F.col("id_arret").isNotNull()).join(
-        vehicles, "id_vehicule", "left"
-    )
+    vehicles = unique_vehicles(t).withColumnRenamed("id_ligne", "id_ligne_officielle")
     vehicle = F.when(
         F.col("id_vehicule").isNotNull(),
-        F.struct(
-            F.col("id_vehicule"),
-            F.col("type_vehicule"),
-            F.col("immatriculation"),
-            F.col("id_ligne_officielle"),
-        ),
+        F.struct("id_vehicule", "type_vehicule", "immatriculation", "id_ligne_officielle"),
     )
-    calls = with_page(calls, "id_horaire", paged)
-    return nest(
-        calls,
-        page_keys(calls, "id_arret"),
-        [
-            parse_local_time(F.col("heure_prevue")).alias("heure_prevue"),
-            F.col("passagers_estimes"),
-            vehicle.alias("vehicule"),
-        ],
-        ["id_horaire"],
-        "horaires",
+    return t.horaire.where(F.col("id_arret").isNotNull()).join(vehicles, "id_vehicule", "left").select(
+        "id_arret",
+        "id_horaire",
+        parse_local_time(F.col("heure_prevue")).alias("heure_prevue"),
+        "passagers_estimes",
+        vehicle.alias("vehicule"),
     )
 
 
+def nest_calls(calls: DataFrame, paged: bool = False) -> DataFrame:
+    """Nest scheduled calls per stop (and page), ordered by call id, NULLs first."""
+    calls = with_page(calls, "id_horaire", paged)
+    fields = [F.col("heure_prevue"), F.col("passagers_estimes"), F.col("vehicule")]
+    return nest(calls, page_keys(calls, "id_arret"), fields, ["id_horaire"], "horaires")
+
+
+def stop_schedules(t: SourceTables, paged: bool = False) -> DataFrame:
+    """Scheduled calls per stop: (id_arret, horaires), and the ``page`` if ``paged``.
+
+    All-null calls are kept as elements.
+    """
+    return nest_calls(scheduled_calls(t), paged)
+
+
+def nest_stops(stops: DataFrame) -> DataFrame:
+    """Per line id (and page): its stops with coordinates, districts, calls and sensor ids, ordered by stop id."""
+    fields = ("id_arret", "nom", "latitude", "longitude", "quartiers", "horaires", "capteurs_ids")
+    return nest(stops, page_keys(stops, "id_ligne"), [F.col(c) for c in fields], ["id_arret"], "arrets")
+
+
 def _nested_stops(t: SourceTables, paged: bool = False) -> DataFrame:
     """Per line id (and page of the calls): its stops with coordinates, districts, calls and sensor ids.
 
@@ -337,22 +339,7 @@ def _nested_stops(t: SourceTables, paged: bool = False) -> DataFrame:
     stops = t.arret.where(
         F.col("id_arret").isNotNull() & F.col("id_ligne").isNotNull()
     ).join(per_stop, "id_arret", "left")
-    nested = nest(
-        stops,
-        page_keys(stops, "id_ligne"),
-        [
-            F.col("id_arret"),
-            F.col("nom"),
-            F.col("latitude"),
-            F.col("longitude"),
-            F.col("quartiers"),
-            F.col("horaires"),
-            F.col("capteurs_ids"),
-        ],
-        ["id_arret"],
-        "arrets",
-    )
-    return nested
+    return nest_stops(stops)
 
 
 def line_stops(t: SourceTables) -> DataFrame:
@@ -396,31 +383,34 @@ def normalize_geojson(t: SourceTables) -> DataFrame:
     )
 
 
-def build_districts(t: SourceTables) -> DataFrame:
-    """The ``quartiers`` collection: outline and distinct stops labelled by line.
+def district_keys(t: SourceTables) -> DataFrame:
+    """Distinct non-null district ids."""
+    return t.quartier.where(F.col("id_quartier").isNotNull()).select("id_quartier").distinct()
+
 
-    A stop unknown to ``arret`` keeps only its id; an unknown line gives a
-    NULL line name. ``arrets`` is NULL for a district without links.
+def district_stops(t: SourceTables) -> DataFrame:
+    """Distinct stops of each district, labelled by line: (id_quartier, id_arret, nom, id_ligne, nom_ligne).
+
+    A stop unknown to ``arret`` keeps only its id; an unknown line gives a NULL line name.
     """
     lines = one_row_per_key(t.ligne.select("id_ligne", "nom_ligne"), "id_ligne")
     stops = one_row_per_key(t.arret.select("id_arret", "nom", "id_ligne"), "id_arret").join(
         lines, "id_ligne", "left"
     )
-    links = (
-        t.arret_quartier.where(
-            F.col("id_arret").isNotNull() & F.col("id_quartier").isNotNull()
-        )
-        .select("id_quartier", "id_arret")
-        .distinct()
-        .join(stops, "id_arret", "left")
-    )
-    nested = nest(
-        links,
-        ["id_quartier"],
-        [F.col("id_arret"), F.col("nom"), F.col("id_ligne"), F.col("nom_ligne")],
-        ["id_arret"],
-        "arrets",
+    links = t.arret_quartier.where(F.col("id_arret").isNotNull() & F.col("id_quartier").isNotNull())
+    return (
+        links.select("id_quartier", "id_arret").distinct().join(stops, "id_arret", "left")
+        .select("id_quartier", "id_arret", "nom", "id_ligne", "nom_ligne")
     )
+
+
+def build_districts(t: SourceTables) -> DataFrame:
+    """The ``quartiers`` collection: outline and distinct stops labelled by line.
+
+    ``arrets`` is NULL for a district without links.
+    """
+    fields = [F.col(c) for c in ("id_arret", "nom", "id_ligne", "nom_ligne")]
+    nested = nest(district_stops(t), ["id_quartier"], fields, ["id_arret"], "arrets")
     districts = one_row_per_key(t.quartier, "id_quartier")
     return districts.join(nested, "id_quartier", "left").select(
         "id_quartier",
