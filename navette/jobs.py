@@ -44,11 +44,9 @@ from navette.session import join_path, new_work_dir
 from navette.sources.collections import count_documents, read_collections
 from navette.sources.page_store import PageStore
 from navette.sources.tables import SourceTables, read_sources, scan_row_counts
+from navette.streaming.hourly import hourly_sensor_means, stored_hours
 from navette.streaming.readings import (
     CLEAN_READINGS_DDL,
-    HOURLY_DDL,
-    complete_open_hours,
-    hourly_sensor_means,
     ingest_readings,
     run_until_done,
     stream_dirs,
@@ -413,8 +411,7 @@ def stream_readings_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_hourly_sensor_means(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly mean per sensor from the readings stream, open hours completed at the end."""
-    table, checkpoint = stream_dirs(new_work_dir(spark, "hourly-means"))
-    run_until_done(hourly_sensor_means(spark, source_dir, table, checkpoint))
-    emitted = spark.read.schema(HOURLY_DDL).parquet(table)
-    return complete_open_hours(spark, source_dir, emitted)
+    """Hourly mean per sensor from the readings stream, with the hours still open at its end."""
+    store, checkpoint = stream_dirs(new_work_dir(spark, "hourly-means"))
+    run_until_done(hourly_sensor_means(spark, source_dir, store, checkpoint))
+    return stored_hours(spark, store, with_open=True)

@@ -1,23 +1,16 @@
-"""Structured Streaming over the readings table.
-
-* ``ingest_readings``: readings arrive as files; each micro-batch is cleaned
-  (parsed time, NaN value as NULL, unit imputed from the sensor type) and
-  exact re-sent copies are dropped with streaming deduplication, whose state
-  is keyed by the whole row and spread over the shuffle partitions. The
-  result is appended to a Parquet table. The file sink and the checkpoint
-  together make each row land once, and a restart resumes from the
-  checkpoint. Late rows are kept whatever their lateness, so the
-  deduplication state is not bounded by a watermark; on a cluster the
-  RocksDB state store keeps it on local disk rather than in memory.
-* ``hourly_sensor_means``: hourly mean per sensor with a four-day watermark
-  on the reading time. Each hour is appended once the watermark has passed
-  its end and it can no longer change. When a bounded replay ends, the hours
-  still open are completed from the same rows in batch
-  (``complete_open_hours``).
-
-Both read the table with its declared schema. Source files are listed by
-Spark's file stream source, so a single-file table is streamed from its
-folder with a file-name filter.
+"""Streaming ingest of the readings table.
+
+Readings arrive as files; each micro-batch is cleaned (parsed time, NaN value as
+NULL, unit imputed from the sensor type) and exact re-sent copies are dropped with
+streaming deduplication, whose state is keyed by the whole row and spread over the
+shuffle partitions. The result is appended to a Parquet table. The file sink and the
+checkpoint together make each row land once, and a restart resumes from the
+checkpoint. Late rows are kept whatever their lateness, so the deduplication state
+is not bounded by a watermark; on a cluster the RocksDB state store keeps it on
+local disk rather than in memory.
+
+Source files are listed by Spark's file stream source, so a single-file table is
+streamed from its folder with a file-name filter.
 """
 
 from __future__ import annotations
@@ -32,13 +25,10 @@ from navette.schemas import source_schema
 from navette.session import join_path
 from navette.sources.tables import nan_to_null, table_path
 
-LATENESS = "4 days"
-HOUR = "1 hour"
 READING_COLUMNS = ("id_mesure", "id_capteur", "horodatage", "valeur", "unite")
 CLEAN_READINGS_DDL = (
     "id_mesure bigint, id_capteur bigint, horodatage timestamp_ntz, valeur double, unite string"
 )
-HOURLY_DDL = "id_capteur bigint, heure timestamp_ntz, nb bigint, moyenne double"
 
 
 def stream_table(
@@ -104,72 +94,6 @@ def ingest_readings(
     )
 
 
-def _timed_readings(readings: DataFrame) -> DataFrame:
-    """Readings with a sensor id and a parseable time, as event-time rows.
-
-    Naive times are taken as UTC whatever the session's zone, so that hours
-    start where the text says.
-    """
-    moment = F.concat(parse_local_time(F.col("horodatage")).cast("string"), F.lit("Z")).cast("timestamp")
-    return readings.withColumn("valeur", nan_to_null(F.col("valeur"))).select(
-        *READING_COLUMNS, moment.alias("ts")
-    ).where(F.col("id_capteur").isNotNull() & F.col("ts").isNotNull())
-
-
-def _hourly(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("id_capteur", F.window("ts", HOUR).alias("w")).agg(
-        F.count("valeur").alias("nb"), F.avg("valeur").alias("moyenne")
-    ).select(
-        "id_capteur",
-        F.convert_timezone(None, F.lit("UTC"), F.col("w.start").cast("timestamp_ntz")).alias("heure"),
-        "nb",
-        "moyenne",
-    )
-
-
-def hourly_sensor_means(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str,
-    checkpoint_dir: str,
-    lateness: str = LATENESS,
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Start the hourly means stream, appending each finished hour to ``out_dir``.
-
-    Exact copies count once: deduplication keys include the event time, so
-    its state is dropped with the watermark. Rows older than the watermark
-    are dropped as too late.
-    """
-    rows = (
-        _timed_readings(stream_table(spark, source_dir, "mesure", max_files_per_trigger))
-        .withWatermark("ts", lateness)
-        .dropDuplicates([*READING_COLUMNS, "ts"])
-    )
-    return (
-        _hourly(rows)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start(out_dir)
-    )
-
-
-def complete_open_hours(
-    spark: SparkSession, source_dir: str, emitted: DataFrame
-) -> DataFrame:
-    """Emitted hours plus, computed in batch, the hours the watermark has not closed yet.
-
-    Used at the end of a bounded replay: the hours already emitted are final;
-    every (sensor, hour) not among them is aggregated from the table's rows.
-    """
-    mesure = spark.read.schema(source_schema("mesure")).parquet(table_path(source_dir, "mesure"))
-    rows = _timed_readings(mesure).dropDuplicates([*READING_COLUMNS, "ts"])
-    tail = _hourly(rows).join(emitted.select("id_capteur", "heure"), ["id_capteur", "heure"], "left_anti")
-    return emitted.select("id_capteur", "heure", "nb", "moyenne").unionByName(tail)
-
-
 def run_until_done(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and raise its failure, if any."""
     query.awaitTermination()

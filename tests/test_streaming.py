@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import defaultdict
+from datetime import timedelta
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from navette.functions.timeparse import parse_local_time
 from navette.functions.units import impute_unit
 from navette.sources.tables import read_table
-from navette.streaming.readings import (
-    complete_open_hours,
-    hourly_sensor_means,
-    ingest_readings,
-    run_until_done,
-)
+from navette.streaming.hourly import hourly_sensor_means, stored_hours
+from navette.streaming.readings import ingest_readings, run_until_done
 
 from table_checks import assert_same_rows
 
@@ -61,18 +60,40 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, sf0001):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
 
 
-def test_hourly_means_equal_batch_aggregation(spark, sf0001):
-    out = tempfile.mkdtemp(prefix="navette-hourly-")
-    table, checkpoint = os.path.join(out, "table"), os.path.join(out, "checkpoint")
-    run_until_done(hourly_sensor_means(spark, sf0001, table, checkpoint))
-    emitted = spark.read.parquet(table)
-    result = complete_open_hours(spark, sf0001, emitted)
-    rows = read_table(spark, sf0001, "mesure").dropDuplicates().select(
-        "id_capteur", parse_local_time(F.col("horodatage")).alias("ts"), "valeur"
-    ).where(F.col("id_capteur").isNotNull() & F.col("ts").isNotNull())
-    expected = rows.groupBy(
-        "id_capteur", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("heure")
-    ).agg(F.count("valeur").alias("nb"), F.avg("valeur").alias("moyenne"))
-    assert_same_rows([tuple(r) for r in result.collect()], [tuple(r) for r in expected.collect()])
-    keys = result.groupBy("id_capteur", "heure").count().where("count > 1").count()
-    assert keys == 0
+def _hours(rows):
+    """Hourly counts and means, by going through the readings one after the other."""
+    latest, kept = None, set()
+    for row in rows:
+        if row.id_capteur is not None and row.moment is not None:
+            if latest is None or row.moment >= latest - timedelta(days=4):
+                kept.add(tuple(row))
+            latest = max(latest or row.moment, row.moment)
+    hours = defaultdict(list)
+    for row in kept:
+        hours[row[1], row[5].replace(minute=0, second=0, microsecond=0)].append(row[3])
+    result = []
+    for key, values in hours.items():
+        known = [v for v in values if v is not None]
+        result.append((*key, len(known), sum(known) / len(known) if known else None))
+    return result
+
+
+@pytest.mark.parametrize("table", ["odd", "sf0.001"])
+def test_hourly_means_leave_out_exactly_the_late_readings(spark, sf0001, odd_dir, table):
+    source = odd_dir if table == "odd" else sf0001
+    moment = parse_local_time(F.col("horodatage")).alias("moment")
+    expected = _hours(read_table(spark, source, "mesure").coalesce(1).select("*", moment).collect())
+    folder, chunks = _split_readings(source, 4)
+    store, checkpoint = (os.path.join(tempfile.mkdtemp(prefix="navette-hourly-"), name) for name in ("table", "checkpoint"))
+    finished = 0
+    for part in (chunks[:3], chunks[3:]):
+        for path, chunk in part:
+            pq.write_table(chunk, path)
+        # The stream stops after the first files and goes on from its checkpoint.
+        for _ in range(2):
+            run_until_done(hourly_sensor_means(spark, os.path.dirname(folder), store, checkpoint, 1, stretch_rows=50))
+        assert stored_hours(spark, store).count() >= finished
+        finished = stored_hours(spark, store).count()
+    result = [tuple(r) for r in stored_hours(spark, store, with_open=True).collect()]
+    assert 0 < finished < len(result)
+    assert_same_rows(result, expected)
