@@ -79,8 +79,7 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
                 h = q * (row["nb"] - 1)
                 ranks.update({math.floor(h), math.ceil(h)})
             wanted[name] = ranks
-    known = {n: (r["min"], r["max"], r["nb"]) for n, r in stats.items() if r["nb"]}
-    values = order_statistics(long, "colonne", "v", wanted, bounds=known)
+    values = order_statistics(long, "colonne", "v", wanted)
     rows = []
     for i, name in enumerate(cols):
         row = stats.get(name, {"nb_lignes": 0, "nb": 0})

@@ -1,29 +1,59 @@
 """Exact order statistics without sorting the data.
 
-The value at rank r (0-based) of a group is found by narrowing a band of
-values that must contain it. Each pass is one aggregate over the rows that
-fall in an open band: the band is cut into equal-width buckets and each
-bucket reports its count, minimum and maximum. From the counts the driver
-learns which bucket holds rank r and how many values lie below it; that
-bucket's [min, max] becomes the new band. A band whose minimum equals its
-maximum ends the search. Infinite values are counted apart.
-
-Only bucket summaries (at most ``buckets`` rows per wanted rank) reach the
-driver, partial aggregation absorbs any hot value, and after the first pass
-only the rows inside the bands are kept by the filter. Each pass shrinks the
-band's width at least ``buckets``-fold, so a few passes suffice for ids and
-measurements alike.
+Every double has a 64-bit key, and keys sort as the numbers do. The value at a
+rank is found digit by digit, from the highest bits of its key down: a pass counts
+the values for each next digit among those that share the digits known so far, and
+the counts say which digit holds the rank. The number of passes depends on the
+number of bits alone, not on how wide or dense the values lie.
+
+Only counts (at most ``buckets`` rows per wanted rank) reach the driver, partial
+aggregation absorbs any hot value, and after the first pass only rows that share a
+wanted rank's digits are counted.
 """
 
 from __future__ import annotations
 
-import math
+import struct
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 4096
+DEFAULT_BUCKETS = 8192
+# Bits that a pass settles at least, however few buckets are asked for.
+LEAST_STEP = 8
+# A double has 52 bits of fraction under its exponent; the smallest normal one is 2**-1022.
+FRACTION_BITS = 52
+LEAST_EXPONENT, INFINITE_EXPONENT = -1022, 1024
+
+
+def sort_key(value: Column) -> Column:
+    """The bits of a double as a long, negated for negative ones, so that keys sort as values do.
+
+    Worked out from exponent and fraction, as Spark has no function for the bits.
+    Powers of two and products with them are exact.
+    """
+    size = F.abs(value)
+
+    def power(exponent: Column) -> Column:
+        return F.pow(F.lit(2.0), exponent)
+
+    # The logarithm may be off by one next to a power of two.
+    guess = F.least(F.greatest(F.floor(F.log2(size)), F.lit(LEAST_EXPONENT)), F.lit(INFINITE_EXPONENT - 1))
+    low = F.greatest(guess - 1, F.lit(LEAST_EXPONENT))
+    high = F.least(guess + 1, F.lit(INFINITE_EXPONENT - 1))
+    exponent = F.when(size < power(guess), low).when(size >= power(high), high).otherwise(guess)
+    fraction = (size / power(exponent) * F.lit(2.0**FRACTION_BITS)).cast("long")
+    # A normal number's leading bit raises the exponent by one; smaller numbers have none.
+    finite = F.shiftleft((exponent - LEAST_EXPONENT).cast("long"), FRACTION_BITS) + fraction
+    infinite = F.lit((INFINITE_EXPONENT - LEAST_EXPONENT + 1) << FRACTION_BITS)
+    bits = F.when(size == 0, F.lit(0)).when(size == F.lit(float("inf")), infinite).otherwise(finite)
+    return F.when(value < 0, -bits).otherwise(bits)
+
+
+def value_of(key: int) -> float:
+    """The double with a sort key."""
+    return struct.unpack(">d", struct.pack(">q", abs(key)))[0] * (-1 if key < 0 else 1)
 
 
 def order_statistics(
@@ -32,126 +62,39 @@ def order_statistics(
     value: str,
     wanted: Mapping[str, Iterable[int]],
     buckets: int = DEFAULT_BUCKETS,
-    bounds: Mapping[str, tuple[float, float, int]] | None = None,
 ) -> dict[tuple[str, int], float]:
     """Values at the wanted 0-based ranks of each group of ``long`` (key, value).
 
-    ``value`` must be non-null. ``bounds`` gives each group's (min, max,
-    count) when already known. Returns {(group, rank): value}.
+    ``value`` must be neither null nor NaN; infinite values sort at the ends. Returns
+    {(group, rank): value}, without ranks that a group doesn't reach.
     """
-    data = long.select(F.col(key).alias("k"), F.col(value).cast("double").alias("v"))
-    bounds = dict(bounds) if bounds is not None else {
-        r["k"]: (r["lo"], r["hi"], r["n"])
-        for r in data.where(F.col("k").isin(list(wanted)))
-        .groupBy("k")
-        .agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"))
-        .collect()
-    }
-    # Infinite values have no place between bounds: their ranks are known from their counts.
-    below = {group: 0 for group in bounds}
-    found: dict[tuple[str, int], float] = {}
-    if any(math.isinf(lo) or math.isinf(hi) for lo, hi, _ in bounds.values() if lo is not None):
-        finite = F.abs("v") < F.lit(math.inf)
-        ends = data.where(F.col("k").isin(list(wanted))).groupBy("k").agg(
-            F.count_if(F.col("v") == F.lit(-math.inf)).alias("low"),
-            F.count_if(finite).alias("n"),
-            F.min(F.when(finite, F.col("v"))).alias("lo"),
-            F.max(F.when(finite, F.col("v"))).alias("hi"),
-        )
-        for r in ends.collect():
-            total = bounds[r["k"]][2]
-            for rank in wanted[r["k"]]:
-                if rank < r["low"]:
-                    found[(r["k"], rank)] = -math.inf
-                elif r["low"] + r["n"] <= rank < total:
-                    found[(r["k"], rank)] = math.inf
-            below[r["k"]] = r["low"]
-            bounds[r["k"]] = (r["lo"], r["hi"], r["n"])
-        data = data.where(finite)
-    # Open searches: target id -> [group, rank, lo, hi, below, count in band]
-    open_: dict[int, list] = {}
-    for group, ranks in wanted.items():
-        if group not in bounds:
-            continue
-        lo, hi, n = bounds[group]
-        for rank in sorted(set(ranks)):
-            if below[group] <= rank < below[group] + n:
-                open_[len(open_)] = [group, rank, lo, hi, below[group], n]
-    # Both ends of a band are values in it and fall into different buckets, so every pass narrows it.
-    while open_:
-        for tid, (group, rank, lo, hi, _, _) in list(open_.items()):
-            if lo == hi:
-                found[(group, rank)] = lo
-                del open_[tid]
-        if open_:
-            _narrow(data, open_, buckets)
-    return found
-
-
-def _band_rows(data: DataFrame, searches: Mapping[int, list]) -> DataFrame:
-    """Rows tagged with the id of each open search whose band holds them."""
-    bands = F.array(
-        *[
-            F.struct(F.lit(t).alias("t"), F.lit(s[0]).alias("k"), F.lit(s[2]).alias("lo"), F.lit(s[3]).alias("hi"))
-            for t, s in searches.items()
-        ]
+    data = long.where(F.col(key).isin(list(wanted))).select(
+        F.col(key).alias("k"), sort_key(F.col(value).cast("double")).alias("v")
     )
-    hits = F.filter(bands, lambda b: (b["k"] == F.col("k")) & (F.col("v") >= b["lo"]) & (F.col("v") <= b["hi"]))
-    # A plain filter first, so the array work runs only on rows inside a band.
-    in_any = None
-    for group, _, lo, hi, _, _ in searches.values():
-        cond = (F.col("k") == F.lit(group)) & (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
-        in_any = cond if in_any is None else in_any | cond
-    return data.where(in_any).select("v", F.explode(F.transform(hits, lambda b: b["t"])).alias("t"))
-
-
-def _bucket(lo: F.Column, hi: F.Column, buckets: int) -> F.Column:
-    return F.least(
-        F.floor((F.col("v") - lo) / (hi - lo) * F.lit(buckets)), F.lit(buckets - 1)
-    ).cast("int")
-
-
-def _narrow(data: DataFrame, searches: dict[int, list], buckets: int) -> None:
-    """One pass: replace each open band by the bucket that holds its rank."""
-    bands_by_group: dict[str, set] = {}
-    for group, _, lo, hi, _, _ in searches.values():
-        bands_by_group.setdefault(group, set()).add((lo, hi))
-    per_target: dict[int, list] = {}
-    if all(len(b) == 1 for b in bands_by_group.values()):
-        # One band per group (always so on the first pass): the bucket is a
-        # plain expression of the group, with no per-row array work.
-        lo = hi = None
-        for group, ((g_lo, g_hi),) in bands_by_group.items():
-            is_group = F.col("k") == F.lit(group)
-            lo = F.when(is_group, F.lit(g_lo)) if lo is None else lo.when(is_group, F.lit(g_lo))
-            hi = F.when(is_group, F.lit(g_hi)) if hi is None else hi.when(is_group, F.lit(g_hi))
-        in_band = (F.col("v") >= lo) & (F.col("v") <= hi)
-        summary = (
-            data.where(in_band)
-            .groupBy("k", _bucket(lo, hi, buckets).alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .collect()
-        )
-        by_group: dict[str, list] = {}
-        for r in summary:
-            by_group.setdefault(r["k"], []).append((r["b"], r["n"], r["lo"], r["hi"]))
-        for tid, search in searches.items():
-            per_target[tid] = by_group.get(search[0], [])
-    else:
-        rows = _band_rows(data, searches)
-        lo = F.element_at(F.create_map(*[x for t, s in searches.items() for x in (F.lit(t), F.lit(s[2]))]), F.col("t"))
-        hi = F.element_at(F.create_map(*[x for t, s in searches.items() for x in (F.lit(t), F.lit(s[3]))]), F.col("t"))
-        summary = (
-            rows.groupBy("t", _bucket(lo, hi, buckets).alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .collect()
-        )
-        for r in summary:
-            per_target.setdefault(r["t"], []).append((r["b"], r["n"], r["lo"], r["hi"]))
-    for tid, cells in per_target.items():
-        group, rank, _, _, below, _ = searches[tid]
-        for _, n, cell_lo, cell_hi in sorted(cells):
-            if rank < below + n:
-                searches[tid] = [group, rank, cell_lo, cell_hi, below, n]
-                break
-            below += n
+    step = max(LEAST_STEP, buckets.bit_length() - 1)
+    # Per wanted rank: the digits known so far, and how many of the group's values lie below them.
+    known = {(group, rank): (0, 0) for group, ranks in wanted.items() for rank in ranks}
+    own_prefix = f"k {data.schema['k'].dataType.simpleString()}, above bigint"
+    shift = 64
+    while shift and known:
+        lower = max(0, shift - step)
+        rows = data
+        if shift < 64:
+            prefixes = {(group, digits) for (group, _), (digits, _) in known.items()}
+            table = long.sparkSession.createDataFrame(sorted(prefixes), own_prefix)
+            # At most one row per wanted rank.
+            rows = data.withColumn("above", F.shiftright("v", shift)).join(F.broadcast(table), ["k", "above"])
+        counts: dict[tuple[str, int], list[tuple[int, int]]] = {}
+        for row in rows.groupBy("k", F.shiftright("v", lower).alias("digits")).agg(F.count("*").alias("n")).collect():
+            above = row["digits"] >> (shift - lower) if shift < 64 else 0
+            counts.setdefault((row["k"], above), []).append((row["digits"], row["n"]))
+        ordered = {own: sorted(found) for own, found in counts.items()}
+        narrowed = {}
+        for (group, rank), (digits, below) in known.items():
+            for following, n in ordered.get((group, digits), ()):
+                if rank < below + n:
+                    narrowed[group, rank] = following, below
+                    break
+                below += n
+        known, shift = narrowed, lower
+    return {target: value_of(digits) for target, (digits, _) in known.items()}

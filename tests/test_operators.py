@@ -348,6 +348,24 @@ def test_order_statistics_with_infinite_values(spark):
     assert order_statistics(df, "k", "v", {"a": ranks}) == {("a", r): values[r] for r in ranks}
 
 
+def test_order_statistics_take_the_same_passes_for_any_range(spark, monkeypatch):
+    from navette.operators import quantiles
+
+    passes = []
+    frame = type(spark.range(1))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda self: passes.append(1) or collect(self))
+    ends = [-1.7e308, -5e-324, 0.0, 5e-324, 2.2250738585072014e-308, 1.7e308, float("-inf"), float("inf")]
+    near = [1.0, math.nextafter(1.0, 2), math.nextafter(1.0, 0), math.nextafter(1024.0, 0), 1024.0, -1024.0]
+    exponents = [sign * 2.0**e for e in range(-1074, 1024, 7) for sign in (-1, 1)]
+    for values in (ends, near, [7.0] * 9, exponents):
+        df = spark.createDataFrame([("a", v) for v in values], "k string, v double")
+        passes.clear()
+        found = quantiles.order_statistics(df, "k", "v", {"a": range(len(values) + 1)})
+        assert found == {("a", rank): v for rank, v in enumerate(sorted(values))}
+        assert len(passes) == 5
+
+
 def test_regions_near_points_equal_brute_force(spark):
     from navette.operators.spatial import EARTH_RADIUS_M, near_regions
 

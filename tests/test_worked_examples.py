@@ -40,6 +40,9 @@ GEOMETRY = '{"type": "Point", "coordinates": [2.5, 48]}'
 @pytest.mark.parametrize("text, valid", [
     (GEOMETRY, True), ("\n\t" + GEOMETRY + "\n", True), (GEOMETRY.replace(",", ",\n  "), True),
     ('{"type": "Feature", "geometry": ' + GEOMETRY + "}\n", True),
+    (GEOMETRY.replace("{", '{"type": "Polygon", "id": 1, "id": 2, '), True), (GEOMETRY + "],[{}", False),
+    (GEOMETRY + ',"end":1} ', False), (GEOMETRY + ",1] ", False), (GEOMETRY + ',"a":{}', False), ('"{}"', False),
+    (GEOMETRY.replace('"', "'"), False),
     (GEOMETRY + " x}", False), (GEOMETRY + GEOMETRY, False), (GEOMETRY + "," + GEOMETRY, False), ("[" + GEOMETRY + "]", False),
 ])
 def test_outline_is_one_json_object(spark, text, valid):
