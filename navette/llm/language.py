@@ -117,20 +117,20 @@ class LanguageClassifier:
         return names, sure
 
 
-def learn(docs: DataFrame, usable: Column, per_language: int = 800, excerpt: int = 8_000) -> LanguageClassifier:
-    """Train on about ``per_language`` texts of each language, of each at most ``excerpt`` characters.
+def learn(docs: DataFrame, usable: Column, per_language: int = 800) -> LanguageClassifier:
+    """Train on about ``per_language`` whole texts of each language.
 
-    ``usable`` says which rows may be learned from; rows without a language or
-    text are left out.
+    ``usable`` says which rows may be learned from; rows without an id, a
+    language or a text are left out.
     """
-    known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    known = docs.where(usable & F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = {lang: n for lang, n in known.groupBy("lang").count().collect()}
     if not counts:
         return LanguageClassifier(Choice([], np.zeros((0, BUCKETS + 1))), {})
     parts = 1 << 20
     rate = F.create_map(*(F.lit(v) for lang, n in counts.items() for v in (lang, int(parts * min(1, per_language / n)))))
     picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < rate[F.col("lang")])
-    rows = picked.selectExpr("doc_id", "lang", f"left(text, {excerpt}) AS text").limit(2 * per_language * len(counts))
+    rows = picked.select("doc_id", "lang", "text").limit(2 * per_language * len(counts))
     rows = sorted((r.doc_id, r.lang, r.text) for r in rows.collect() if LETTER.search(r.text))
     x = np.stack([histogram(t) for *_, t in rows]) if rows else np.zeros((0, BUCKETS), dtype=np.float32)
     langs = np.array([lang for _, lang, _ in rows], dtype=object)

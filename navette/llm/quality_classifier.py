@@ -82,16 +82,14 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 60) -> tuple[float,
     return float(weights[0] / scale), float(weights[1])
 
 
-def learn(
-    docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 1500, excerpt: int = 16_000
-) -> CompressionClassifier:
-    """Fit on at most ``per_class`` texts of each label, of each at most ``excerpt`` characters.
+def learn(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 1500) -> CompressionClassifier:
+    """Fit on at most ``per_class`` whole texts of each label.
 
     Two thirds of them build the dictionaries, the rest fits the score.
     ``usable`` says which label rows may be learned from.
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "quality", usable, per_class)
-    rows = sample.selectExpr("doc_id", f"left(text, {excerpt}) AS text", "label").limit(2 * per_class).collect()
+    rows = sample.select("doc_id", "text", "label").limit(2 * per_class).collect()
     rows = sorted(((r.doc_id, r.text, r.label) for r in rows if r.text), key=lambda r: (r[0], r[1]))
     build = [r for i, r in enumerate(rows) if i % 3]
     aside = rows[::3]

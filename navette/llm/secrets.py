@@ -228,10 +228,10 @@ def labelled_findings(texts: list[str], invented: int = 3000) -> tuple[list[np.n
     return codes, np.array(labels, dtype=float), np.array(missed, dtype=bool)
 
 
-def learn(docs: DataFrame, sample: int = 3000, excerpt: int = 20_000) -> CharacterNetwork:
-    """Train on findings in at most ``sample`` texts, of each at most ``excerpt`` characters."""
+def learn(docs: DataFrame, sample: int = 3000) -> CharacterNetwork:
+    """Train on findings in at most ``sample`` whole texts."""
     picked = first_by_hash(docs.select("doc_id"), "doc_id", sample).withColumnRenamed("doc_id", "_id")
-    rows = docs.join(picked.hint("broadcast"), docs.doc_id == picked._id).selectExpr(f"left(text, {excerpt}) AS text")
+    rows = docs.join(picked.hint("broadcast"), docs.doc_id == picked._id).select("text")
     return train(*labelled_findings(sorted(r.text for r in rows.limit(sample).collect() if r.text)))
 
 

@@ -14,6 +14,7 @@ text's score comes from its worst passage.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -21,13 +22,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from navette.llm.common import labelled_sample
+from navette.llm.common import labelled_sample, written
 from navette.llm.quality_classifier import fit_logistic
 
 BUCKETS = 1 << 16
 SIZE = 12
 NGRAMS = (3, 6)  # shortest and longest
 PASSAGE = 3
+# A long text is learned from stretches of so many words: its worst ones, and others.
+STRETCH = 100
+WORST, OTHERS = 8, 4
 WORD = re.compile(r"[^\W_]+")
 CACHED_WORDS = 500_000
 TEXTS_AT_ONCE = 512
@@ -158,15 +162,58 @@ def train(texts: list[str], labels: np.ndarray, passes: int = 5, rate: float = 0
     return model
 
 
-def learn(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 1500, excerpt: int = 8_000) -> SubwordClassifier:
-    """Train on at most ``per_class`` texts of each label, of each at most ``excerpt`` characters.
+def word_values(sample: DataFrame) -> np.ndarray:
+    """For each bucket of words, how much more often toxic than clean texts of ``sample`` hold one (log ratio)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
+                held = np.unique(word_buckets(WORD.findall((text.as_py() or "").lower())))
+                yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(np.full(len(held), label))], ["bucket", "label"])
+
+    rows = sample.select("text", "label").mapInArrow(run, "bucket bigint, label bigint").groupBy("bucket", "label").count()
+    hold = np.zeros((2, BUCKETS))
+    for bucket, label, n in rows.collect():
+        hold[label, bucket] = n
+    texts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    rates = (hold + 0.5) / np.array([[texts.get(label, 0) + 1] for label in (0, 1)])
+    return np.log(rates[1] / rates[0]) * (hold.sum(axis=0) > 2)
+
+
+def word_buckets(words: list[str]) -> np.ndarray:
+    return np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) % BUCKETS for w in words], dtype=np.int64)
+
+
+def telling_stretches(text: str, values: np.ndarray) -> str:
+    """The stretches of a long text that hold its worst passages by ``values``, and others from all over it."""
+    words = WORD.findall(text.lower())
+    if len(words) <= (WORST + OTHERS) * STRETCH:
+        return text
+    sums = np.convolve(values[word_buckets(words)], np.ones(PASSAGE), "valid")
+    worst = np.maximum.reduceat(sums, np.arange(0, len(sums), STRETCH))
+    order = np.argsort(-worst, kind="stable")
+    rest = np.sort(order[WORST:])
+    chosen = np.sort(np.append(order[:WORST], rest[np.linspace(0, len(rest) - 1, OTHERS).astype(int)]))
+    return "\n".join(" ".join(words[i * STRETCH:(i + 1) * STRETCH + PASSAGE - 1]) for i in chosen)
+
+
+def learn(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = 1500) -> SubwordClassifier:
+    """Train on at most ``per_class`` texts of each label.
 
     ``usable`` says which label rows may be learned from. Without any labelled
-    text every text counts as clean.
+    text every text counts as clean. Texts are searched whole where they lie; of a
+    very long one only the stretches that tell most are brought to the driver.
     """
-    sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", usable, per_class)
-    rows = sample.selectExpr("doc_id", f"left(text, {excerpt}) AS text", "label").limit(2 * per_class).collect()
-    rows = sorted((r.doc_id, r.text, r.label) for r in rows if r.text)
+    sample = written(labelled_sample(docs.select("doc_id", "text"), labels, "toxic", usable, per_class), "labelled")
+    values = word_values(sample)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [telling_stretches(t.as_py() or "", values) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), batch.column("label")], batch.schema.names)
+
+    rows = sample.select("doc_id", "text", "label").mapInArrow(run, sample.select("doc_id", "text", "label").schema)
+    rows = sorted((r.doc_id, r.text, r.label) for r in rows.limit(2 * per_class).collect() if r.text)
     return train([t for _, t, _ in rows], np.array([label for *_, label in rows], dtype=float))
 
 

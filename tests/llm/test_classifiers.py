@@ -59,3 +59,18 @@ def test_learning_from_nothing(no_documents, spark):
     assert quality_classifier.score(docs, quality_classifier.learn(no_documents, labels, F.lit(True))).count() == 1
     assert toxicity.score(docs, toxicity.learn(no_documents, labels, F.lit(True))).count() == 1
     assert language.identify(docs, language.learn(no_documents, F.lit(True))).first().lang_pred == "und"
+
+
+def test_long_texts_are_learned_from_their_worst_passages(spark):
+    # Made-up words; the only telling ones come after 30,000 others.
+    filler = " ".join(f"word{i % 97}" for i in range(30_000))
+    rows = [(i, filler + (" grobble snarf vexing " if i % 2 else " ") + "calm end", i % 2) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    sample = docs.withColumnRenamed("toxic", "label")
+    values = toxicity.word_values(sample)
+    for _, text, toxic in rows[:4]:
+        chosen = toxicity.telling_stretches(text, values)
+        assert len(chosen) < len(text) / 10 and ("grobble snarf vexing" in chosen) == bool(toxic)
+    model = toxicity.learn(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.lit(True))
+    scores = {r.doc_id % 2: r.score for r in toxicity.score(docs, model).collect()}
+    assert scores[1] > 0.5 > scores[0]
