@@ -28,9 +28,9 @@ from navette.llm.suffix_dedup import pack_columns, unpack_columns
 DEPTH = 3
 # Texts encoded together, and those whose suffixes leave a task in one piece.
 SLICE_BYTES = 4 << 20
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # Suffixes in the subtrees that one task builds; a prefix with an eighth of them is parted.
-GROUP_SUFFIXES = 2_000_000
+GROUP_SUFFIXES = 1_000_000
 CELLS_PER_GROUP = 64
 # Pairs below this share of a block's words are not counted before the tree is.
 PAIR_SHARE = 1 / 8192
@@ -53,15 +53,16 @@ class Block:
     def __init__(self, slices: list[pa.Array], languages: list[pa.Array], sizes: list[int]):
         coded = pa.chunked_array([*slices, *languages]).unify_dictionaries()
         names = coded.chunk(0).dictionary.to_pylist()
-        numbers = np.concatenate([c.indices.to_numpy() for c in coded.chunks]).astype(np.int64)
+        numbers = np.concatenate([c.indices.to_numpy() for c in coded.chunks])  # 32 bits each
         words, language = numbers[:sum(sizes)], numbers[sum(sizes):]
         stop = names.index(STOP)
         columns = [np.repeat(language, sizes), words]
         for ahead in range(1, DEPTH):
-            following = np.append(words[ahead:], np.full(ahead, stop))
-            columns.append(np.where(columns[-1] == stop, stop, following))
+            following = np.append(words[ahead:], np.full(ahead, stop, dtype=np.int32))
+            columns.append(np.where(columns[-1] == stop, np.int32(stop), following))
         self.names = names
-        self.suffixes = np.stack(columns)[:, words != stop]
+        present = words != stop
+        self.suffixes = np.stack([column[present] for column in columns])
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -99,7 +100,7 @@ def merged(columns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     if not columns.shape[1]:
         return columns, counts
     # Each further row ranks the columns among those that were equal so far.
-    rank = columns[0]
+    rank = columns[0].astype(np.int64)
     for row in columns[1:]:
         rank = np.unique(rank * (int(row.max()) + 1) + row, return_inverse=True)[1]
     order = np.argsort(rank, kind="stable")
@@ -184,7 +185,7 @@ def among(columns: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Which of ``columns`` are also in ``wanted``."""
     if not wanted.shape[1]:
         return np.zeros(columns.shape[1], dtype=bool)
-    rank, own = columns[0], wanted[0]
+    rank, own = columns[0].astype(np.int64), wanted[0]
     for row, other in zip(columns[1:], wanted[1:]):
         base = max(int(row.max(initial=0)), int(other.max())) + 1
         different, both = np.unique(np.append(rank * base + row, own * base + other), return_inverse=True)
