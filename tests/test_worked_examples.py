@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from navette import jobs
 from navette.functions.geojson import normalize_geometry
-from navette.plans.relational import rel_delay_vs_co2
+from navette.plans.relational import rel_delay_vs_co2, rel_electric_share, rel_late_without_incident
 from navette.schemas import SOURCE_TABLES, source_schema
 from navette.sources.tables import sources_from_frames
 
@@ -34,6 +34,30 @@ def test_delay_beside_co2_in_order_of_names(spark):
     assert [tuple(r) for r in found.collect()] == [("A", 0.0, 0.0), ("B", 6.0, 450.0), ("C", 0.0, 0.0)]
 
 
+def test_late_lines_whose_name_never_had_an_incident(spark):
+    # B shares its name with a line that had an incident; D is exactly ten minutes late.
+    names = ["A", "B", "B", "C", "D", None]
+    delays = [(1, 11), (1, None), (2, 30), (3, 0), (4, 12), (5, 10), (6, 45), (99, 60), (None, 60)]
+    found = rel_late_without_incident(tables(
+        spark,
+        ligne=[{"id_ligne": i, "nom_ligne": name} for i, name in enumerate(names, 1)],
+        trafic=[{"id_trafic": i, "id_ligne": line, "retard_minutes": d} for i, (line, d) in enumerate(delays)],
+        incident=[{"id_incident": 1, "id_trafic": 3}, {"id_incident": 2, "id_trafic": 4}, {"id_incident": 3}],
+    ))
+    assert sorted(map(str, (r.nom_ligne for r in found.collect()))) == ["A", "None"]
+
+
+def test_share_of_electric_buses_by_name(spark):
+    kinds = [(1, "Electrique"), (1, "Diesel"), (2, "Electrique"), (2, "electrique"), (3, "Electrique"), (5, None), (None, "Electrique")]
+    found = rel_electric_share(tables(
+        spark,
+        ligne=[{"id_ligne": i, "nom_ligne": name, "type": kind} for i, (name, kind) in enumerate(
+            [("A", "Bus"), ("A", "Bus"), ("T", "Tramway"), ("empty", "Bus"), ("C", "Bus")], 1)],
+        vehicule=[{"id_vehicule": i, "id_ligne": line, "type_vehicule": kind} for i, (line, kind) in enumerate(kinds)],
+    ))
+    assert [tuple(r) for r in found.collect()] == [("A", 4, 2, 50.0), ("C", 1, 0, 0.0)]
+
+
 GEOMETRY = '{"type": "Point", "coordinates": [2.5, 48]}'
 
 
