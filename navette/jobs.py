@@ -25,6 +25,7 @@ from navette.plans import audit, dashboard, lookup, pages
 from navette.plans.adhoc import DEFAULT_QUESTION, adhoc_query as run_adhoc
 from navette.plans.geo import geo_near_districts as near_districts
 from navette.plans.geo import geo_near_sensors as near_sensors
+from navette.plans.geo import nearest_sensors as sensors_by_distance
 from navette.plans.geo import geo_within_districts as within_districts
 from navette.plans.migration import migrate, restore_collections as restore, write_json_backup
 from navette.plans.readings import (
@@ -194,6 +195,11 @@ def geo_near_sensors(
     return near_sensors(_tables(spark, source_dir), radius_m)
 
 
+def nearest_sensors(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest sensors of each stop, so that remote stops have readings to go by too."""
+    return sensors_by_distance(_tables(spark, source_dir), k)
+
+
 def geo_near_districts(
     spark: SparkSession, source_dir: str, radius_m: float = DEFAULT_RADIUS_M
 ) -> DataFrame:

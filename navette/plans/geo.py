@@ -2,6 +2,7 @@
 
 * Sensors near each stop: great-circle distance within a radius, nearest
   first (what a point index on sensor positions answers).
+* The nearest sensors of each stop, however far away they are.
 * Districts near each stop: distance to the nearest point of the district's
   area, 0 inside it.
 * Districts containing each sensor: point in the district's normalized
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navette.functions.geojson import normalize_geometry
+from navette.operators.nearest import nearest
 from navette.operators.spatial import DEFAULT_RADIUS_M, near, near_regions, polygons_from_geometry, within
 from navette.sources.tables import SourceTables
 
@@ -29,6 +31,17 @@ def geo_near_sensors(t: SourceTables, radius_m: float = DEFAULT_RADIUS_M) -> Dat
     )
 
 
+def nearest_sensors(t: SourceTables, k: int = 5) -> DataFrame:
+    """(id_arret, id_capteur, distance_m, rang) of the ``k`` sensors nearest to every stop."""
+    return nearest(
+        t.arret,
+        t.capteur,
+        k,
+        centre_cols=("id_arret", "latitude", "longitude"),
+        point_cols=("id_capteur", "latitude", "longitude"),
+    )
+
+
 def _outlines(t: SourceTables) -> DataFrame:
     return t.quartier.select(
         "id_quartier", polygons_from_geometry(normalize_geometry(F.col("geojson"))).alias("polygons")
