@@ -1,7 +1,7 @@
 """Finding stored documents by the keys that the collections are laid out for.
 
-A type prunes folders, a document id skips row groups by their smallest and
-largest value, and the other keys skip them by bloom filters.
+A type or a sensor's id prunes folders, a document id skips row groups by their
+smallest and largest value, and the other keys skip them by bloom filters.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from decimal import Decimal, InvalidOperation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navette.sources.collections import LAYOUT, TYPE_KEY, read_stored, type_key
+from navette.sources.collections import BUCKET, LAYOUT, TYPE_KEY, read_stored, sensor_bucket, type_key
 
 # Collection -> {key: whether it is a number}
 KEYS: dict[str, dict[str, bool]] = {
@@ -50,6 +50,8 @@ def lookup_documents(spark: SparkSession, collections_dir: str, requests: list[R
         stored = read_stored(spark, collections_dir, collection)
         if key == type_col:
             stored = stored.where(F.col(TYPE_KEY).isin([type_key(F.lit(v)) for v in values]))
+        if key == "id_capteur":
+            stored = stored.where(F.col(BUCKET).isin([sensor_bucket(F.lit(v).cast("bigint")) for v in values.values()]))
         asked = F.array(*(F.struct(F.lit(text).alias("valeur"), F.lit(v).alias("cle")) for text, v in values.items()))
         hits = stored.where(F.col(key).isin(list(set(values.values())))).select(
             F.lit(collection).alias("collection"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import shutil
 import tempfile
 
@@ -71,7 +72,9 @@ def test_restore_reads_an_indented_array_and_rejects_damage(spark, sf0001):
         path = backup_path(backups, name)
         os.makedirs(path)
         with open(os.path.join(path, "part-0.json"), "w", encoding="utf-8") as out:
-            json.dump(documents, out, indent=2, ensure_ascii=False)
+            # As other tools write them: times with a space instead of a T.
+            text = json.dumps(documents, indent=2, ensure_ascii=False)
+            out.write(re.sub(r'"(\d{4}-\d\d-\d\d)T(\d\d:)', r'"\1 \2', text))
     elsewhere = _scratch()
     restore_collections(spark, backups, elsewhere)
     assert _documents(spark, elsewhere)["capteurs"] == stored["capteurs"]
@@ -121,6 +124,17 @@ def test_lookup_by_each_key(spark, odd_dir):
         lookup_documents(spark, target, [("lignes", "frequentation_moyenne", "1")])
 
 
+def test_lookup_by_sensor_opens_only_its_folders(spark, sf0001, capsys):
+    target = _scratch()
+    migrate(spark, sf0001, target, backup=False)
+    ids = [r[0] for r in read_collection(spark, target, "capteurs").select("id_capteur").collect()]
+    found = lookup_documents(spark, target, [("capteurs", "id_capteur", str(i)) for i in ids])
+    assert sorted(r["id_document"] for r in found.collect()) == sorted(ids)
+    capsys.readouterr()
+    lookup_documents(spark, target, [("capteurs", "id_capteur", "1")]).explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d+", capsys.readouterr().out)
+
+
 def test_district_map(spark):
     square = '{"type":"Polygon","coordinates":[[[0,0],[1,0],[1,1],[0,0]]]}'
     t = _tables(
