@@ -8,9 +8,9 @@ q * (n - 1)).
 
 The moments of all columns are one global aggregate over the table (a
 partial row per task). Exact quartiles come from ``operators.quantiles``
-over the columns unpivoted into (colonne, value): it narrows a band of
-values around each wanted rank with bucket counts instead of sorting the
-data, and only per-column summaries reach the driver.
+over the columns side by side: it narrows a band of values around each
+wanted rank with bucket counts instead of sorting the data, and only
+per-column summaries reach the driver.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from navette.operators.quantiles import order_statistics
+from navette.operators.quantiles import column_order_statistics
 
 QUARTILES: tuple[tuple[str, float], ...] = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
 
@@ -49,11 +49,9 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     as_double = [
         F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")) for c in cols
     ]
-    pairs = F.array(*[F.struct(F.lit(c).alias("colonne"), v.alias("v")) for c, v in zip(cols, as_double)])
-    long = df.select(F.inline(pairs)).where(F.col("v").isNotNull())
 
     # The moments of every column in one global aggregate over the table as
-    # it is (one partial row per task), without unpivoting it.
+    # it is (one partial row per task).
     moments = [F.count(F.lit(1)).alias("nb_lignes")]
     for i, v in enumerate(as_double):
         moments += [
@@ -79,7 +77,7 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
                 h = q * (row["nb"] - 1)
                 ranks.update({math.floor(h), math.ceil(h)})
             wanted[name] = ranks
-    values = order_statistics(long, "colonne", "v", wanted)
+    values = column_order_statistics(df.select(*(v.alias(c) for c, v in zip(cols, as_double))), wanted)
     rows = []
     for i, name in enumerate(cols):
         row = stats.get(name, {"nb_lignes": 0, "nb": 0})

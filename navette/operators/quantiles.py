@@ -14,41 +14,24 @@ wanted rank's digits are counted.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 8192
 # Bits that a pass settles at least, however few buckets are asked for.
 LEAST_STEP = 8
-# A double has 52 bits of fraction under its exponent; the smallest normal one is 2**-1022.
-FRACTION_BITS = 52
-LEAST_EXPONENT, INFINITE_EXPONENT = -1022, 1024
+INFINITE_KEY = 0x7FF << 52
 
 
-def sort_key(value: Column) -> Column:
-    """The bits of a double as a long, negated for negative ones, so that keys sort as values do.
-
-    Worked out from exponent and fraction, as Spark has no function for the bits.
-    Powers of two and products with them are exact.
-    """
-    size = F.abs(value)
-
-    def power(exponent: Column) -> Column:
-        return F.pow(F.lit(2.0), exponent)
-
-    # The logarithm may be off by one next to a power of two.
-    guess = F.least(F.greatest(F.floor(F.log2(size)), F.lit(LEAST_EXPONENT)), F.lit(INFINITE_EXPONENT - 1))
-    low = F.greatest(guess - 1, F.lit(LEAST_EXPONENT))
-    high = F.least(guess + 1, F.lit(INFINITE_EXPONENT - 1))
-    exponent = F.when(size < power(guess), low).when(size >= power(high), high).otherwise(guess)
-    fraction = (size / power(exponent) * F.lit(2.0**FRACTION_BITS)).cast("long")
-    # A normal number's leading bit raises the exponent by one; smaller numbers have none.
-    finite = F.shiftleft((exponent - LEAST_EXPONENT).cast("long"), FRACTION_BITS) + fraction
-    infinite = F.lit((INFINITE_EXPONENT - LEAST_EXPONENT + 1) << FRACTION_BITS)
-    bits = F.when(size == 0, F.lit(0)).when(size == F.lit(float("inf")), infinite).otherwise(finite)
-    return F.when(value < 0, -bits).otherwise(bits)
+def sort_keys(values: np.ndarray) -> np.ndarray:
+    """The bits of doubles as longs, negated for negative ones, so that keys sort as values do."""
+    bits = np.ascontiguousarray(values, dtype=np.float64).view(np.int64)
+    return np.where(bits < 0, -(bits & np.int64(2**63 - 1)), bits)
 
 
 def value_of(key: int) -> float:
@@ -56,38 +39,66 @@ def value_of(key: int) -> float:
     return struct.unpack(">d", struct.pack(">q", abs(key)))[0] * (-1 if key < 0 else 1)
 
 
-def order_statistics(
-    long: DataFrame,
-    key: str,
-    value: str,
-    wanted: Mapping[str, Iterable[int]],
-    buckets: int = DEFAULT_BUCKETS,
-) -> dict[tuple[str, int], float]:
-    """Values at the wanted 0-based ranks of each group of ``long`` (key, value).
+def key_range(digits: int, shift: int) -> tuple[float, float]:
+    """The least and the greatest double whose keys have these digits above bit ``shift``."""
+    first = digits << shift
+    ends = first, first + (1 << shift) - 1
+    return tuple(value_of(max(-INFINITE_KEY, min(INFINITE_KEY, key))) for key in ends)
 
-    ``value`` must be neither null nor NaN; infinite values sort at the ends. Returns
-    {(group, rank): value}, without ranks that a group doesn't reach.
+
+# For each group, in the order of the wanted ones, the digits known so far of its wanted values.
+Shared = list[np.ndarray]
+
+
+def count_digits(
+    data: DataFrame,
+    split: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]],
+    shared: Shared,
+    shift: int,
+    lower: int,
+) -> DataFrame:
+    """(place, digits, n): values of each group by the digits of their keys above bit ``lower``.
+
+    ``split`` gives the values of a batch with their group's place. From the second pass on
+    (``shift`` below 64) only values whose digits above bit ``shift`` are among the group's
+    ``shared`` ones count.
     """
-    data = long.where(F.col(key).isin(list(wanted))).select(
-        F.col(key).alias("k"), sort_key(F.col(value).cast("double")).alias("v")
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, values in split(batch):
+                keys, prefixes = sort_keys(values), shared[place]
+                if shift < 64 and len(prefixes):
+                    above = keys >> shift
+                    keys = keys[prefixes[np.searchsorted(prefixes[:-1], above)] == above]
+                if len(keys) and len(prefixes):
+                    digits, n = np.unique(keys >> lower, return_counts=True)
+                    columns = [pa.array(np.full(len(n), place, np.int32)), pa.array(digits), pa.array(n.astype(np.int64))]
+                    yield pa.RecordBatch.from_arrays(columns, ["place", "digits", "n"])
+
+    counted = data.mapInArrow(run, "place int, digits bigint, n bigint")
+    return counted.groupBy("place", "digits").agg(F.sum("n").alias("n"))
+
+
+def narrow(
+    count: Callable[[Shared, int, int], DataFrame], wanted: Mapping[str, Iterable[int]], buckets: int
+) -> dict[tuple[str, int], float]:
+    """The values at the wanted ranks, digit by digit; ``count(shared, shift, lower)`` makes a pass."""
     step = max(LEAST_STEP, buckets.bit_length() - 1)
+    groups = list(wanted)
     # Per wanted rank: the digits known so far, and how many of the group's values lie below them.
     known = {(group, rank): (0, 0) for group, ranks in wanted.items() for rank in ranks}
-    own_prefix = f"k {data.schema['k'].dataType.simpleString()}, above bigint"
     shift = 64
     while shift and known:
         lower = max(0, shift - step)
-        rows = data
-        if shift < 64:
-            prefixes = {(group, digits) for (group, _), (digits, _) in known.items()}
-            table = long.sparkSession.createDataFrame(sorted(prefixes), own_prefix)
-            # At most one row per wanted rank.
-            rows = data.withColumn("above", F.shiftright("v", shift)).join(F.broadcast(table), ["k", "above"])
+        prefixes: dict[str, set[int]] = {group: set() for group in groups}
+        for (group, _), (digits, _) in known.items():
+            prefixes[group].add(digits)
+        shared = [np.array(sorted(prefixes[group]), dtype=np.int64) for group in groups]
         counts: dict[tuple[str, int], list[tuple[int, int]]] = {}
-        for row in rows.groupBy("k", F.shiftright("v", lower).alias("digits")).agg(F.count("*").alias("n")).collect():
-            above = row["digits"] >> (shift - lower) if shift < 64 else 0
-            counts.setdefault((row["k"], above), []).append((row["digits"], row["n"]))
+        for place, digits, n in count(shared, shift, lower).collect():
+            above = digits >> (shift - lower) if shift < 64 else 0
+            counts.setdefault((groups[place], above), []).append((digits, n))
         ordered = {own: sorted(found) for own, found in counts.items()}
         narrowed = {}
         for (group, rank), (digits, below) in known.items():
@@ -98,3 +109,52 @@ def order_statistics(
                 below += n
         known, shift = narrowed, lower
     return {target: value_of(digits) for target, (digits, _) in known.items()}
+
+
+def order_statistics(
+    long: DataFrame,
+    key: str,
+    value: str,
+    wanted: Mapping[str, Iterable[int]],
+    buckets: int = DEFAULT_BUCKETS,
+) -> dict[tuple[str, int], float]:
+    """Values at the wanted 0-based ranks of each group of ``long`` (key, value).
+
+    ``value`` must be neither null nor NaN; infinite values sort at the ends. Returns
+    {(group, rank): value}, without ranks that a group doesn't reach.
+    """
+    groups = list(wanted)
+    data = long.where(F.col(key).isin(groups)).select(F.col(key).alias("k"), F.col(value).cast("double").alias("v"))
+
+    def split(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        place_of = pc.index_in(batch.column("k"), pa.array(groups, batch.schema.field("k").type))
+        for place in pc.unique(place_of).to_pylist():
+            yield place, batch.column("v").filter(pc.equal(place_of, place)).to_numpy(zero_copy_only=False)
+
+    return narrow(lambda *digits: count_digits(data, split, *digits), wanted, buckets)
+
+
+def column_order_statistics(
+    df: DataFrame, wanted: Mapping[str, Iterable[int]], buckets: int = DEFAULT_BUCKETS
+) -> dict[tuple[str, int], float]:
+    """Values at the wanted 0-based ranks of columns of ``df``: {(column, rank): value}.
+
+    The columns are doubles without NaN; nulls don't count. Every pass reads them side by
+    side, and takes only rows with a value in a range that still holds a wanted one.
+    """
+
+    def split(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for place, column in enumerate(batch.columns):
+            yield place, column.drop_null().to_numpy(zero_copy_only=False)
+
+    def count(shared: Shared, shift: int, lower: int) -> DataFrame:
+        data = df.select(*(F.col(f"`{column}`") for column in wanted))
+        if shift < 64:
+            held = F.lit(False)
+            for column, prefixes in zip(wanted, shared):
+                for digits in prefixes.tolist():
+                    held |= F.col(f"`{column}`").between(*key_range(digits, shift))
+            data = data.where(held)
+        return count_digits(data, split, shared, shift, lower)
+
+    return narrow(count, wanted, buckets)

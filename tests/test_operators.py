@@ -366,6 +366,25 @@ def test_order_statistics_take_the_same_passes_for_any_range(spark, monkeypatch)
         assert len(passes) == 5
 
 
+def test_column_order_statistics_read_columns_side_by_side(spark):
+    from navette.operators.quantiles import column_order_statistics
+
+    columns = {
+        "wide": [float("-inf"), -1.7e308, -3.5, -0.0, 5e-324, 2.0, None, 1.7e308, float("inf"), float("inf")],
+        "of ids": [float(i) for i in range(1, 11)],
+        "hot": [4.25] * 6 + [None] * 4,
+        "empty": [None] * 10,
+    }
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"`{c}` double" for c in columns)).repartition(3)
+    expected = {
+        (column, rank): value
+        for column, values in columns.items()
+        for rank, value in enumerate(sorted(v for v in values if v is not None))
+    }
+    for buckets in (256, 8192):
+        assert column_order_statistics(df, {c: range(11) for c in columns}, buckets) == expected
+
+
 def test_regions_near_points_equal_brute_force(spark):
     from navette.operators.spatial import EARTH_RADIUS_M, near_regions
 
