@@ -35,6 +35,8 @@ WORST, OTHERS = 8, 4
 WORD = re.compile(r"[^\W_]+")
 CACHED_WORDS = 500_000
 TEXTS_AT_ONCE = 512
+# Subwords take many times the memory of their words, so a vocabulary goes through in parts.
+WORDS_AT_ONCE = 8192
 
 
 def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +58,16 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(grams)[order].astype(np.int64), np.bincount(owners_of, minlength=len(words))
 
 
+def in_parts(words: list[str]) -> Iterator[list[str]]:
+    return (words[at:at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE))
+
+
+def mean_of_subwords(values: np.ndarray, grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The average of each word's subwords, which have one number or one vector each in ``values``."""
+    total = np.add.reduceat(values[grams], np.cumsum(sizes) - sizes)
+    return total / sizes.reshape(-1, *[1] * (values.ndim - 1))
+
+
 @dataclass
 class SubwordClassifier:
     """``weights`` is the softmax's difference of the two classes for each subword vector."""
@@ -71,8 +83,7 @@ class SubwordClassifier:
 
     def words(self, words: list[str]) -> np.ndarray:
         """Value of each word: the average over its subwords."""
-        grams, sizes = subwords(words)
-        return np.add.reduceat(self.weights[grams], np.cumsum(sizes) - sizes) / sizes
+        return np.concatenate([mean_of_subwords(self.weights, *subwords(part)) for part in in_parts(words)])
 
     def learn_tokens(self, tokens: list[str]) -> None:
         """Remember the values of new tokens; a token is worth its worst word, one without words nothing."""
@@ -108,9 +119,9 @@ def train(texts: list[str], labels: np.ndarray, passes: int = 5, rate: float = 0
     rng = np.random.default_rng(3)
     index: dict[str, int] = {}
     docs = [np.array([index.setdefault(w, len(index)) for w in WORD.findall(t.lower())], dtype=np.int64) for t in texts]
-    flat, sizes = subwords(list(index) or ["-"])
-    starts = np.cumsum(sizes) - sizes
-    grams = np.split(flat, starts[1:])
+    parts_of = [subwords(part) for part in in_parts(list(index) or ["-"])]
+    sizes = np.concatenate([n for _, n in parts_of])
+    grams = [own for flat, n in parts_of for own in np.split(flat, np.cumsum(n)[:-1])]
     vectors, softmax, bias = rng.normal(0, 0.1, (BUCKETS, SIZE)), np.zeros((SIZE, 2)), np.zeros(2)
     aside = np.arange(len(texts)) % 5 == 4
 
@@ -124,7 +135,7 @@ def train(texts: list[str], labels: np.ndarray, passes: int = 5, rate: float = 0
     value = np.log(rates[1] / rates[0]) * (hold.sum(axis=0) > 2)
     for turn in range(passes):
         if turn:
-            word_vectors = np.add.reduceat(vectors[flat], starts) / sizes[:, None]
+            word_vectors = np.concatenate([mean_of_subwords(vectors, *part) for part in parts_of])
             value = word_vectors @ (softmax[:, 1] - softmax[:, 0])
         passages, truth = [], []
         for words, label, out in zip(docs, labels, aside):

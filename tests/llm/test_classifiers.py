@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +77,14 @@ def test_long_texts_are_learned_from_their_worst_passages(spark):
     model = toxicity.learn(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.lit(True))
     scores = {r.doc_id % 2: r.score for r in toxicity.score(docs, model).collect()}
     assert scores[1] > 0.5 > scores[0]
+
+
+def test_training_takes_little_memory_for_a_large_vocabulary():
+    # Made-up words, all different.
+    texts = [" ".join(f"mot{text:03}inventé{word:04}" for word in range(600)) for text in range(100)]
+    tracemalloc.start()
+    try:
+        toxicity.train(texts, np.arange(100) % 2.0)
+        assert tracemalloc.get_traced_memory()[1] < 200e6
+    finally:
+        tracemalloc.stop()
