@@ -37,6 +37,12 @@ def _same(a, b) -> bool:
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def _stored_share(spark, path: str) -> float:
+    """Size of the files of a backup as a share of its text."""
+    text = spark.read.text(path).agg(F.sum(F.octet_length("value"))).first()[0]
+    return input_bytes(spark, path) / text
+
+
 def test_migration_rerun_gives_same_data_and_backups_round_trip(spark, odd_dir):
     target = _scratch()
     first = {r["collection"]: r["documents"] for r in migrate(spark, odd_dir, target).collect()}
@@ -57,6 +63,7 @@ def test_migration_rerun_gives_same_data_and_backups_round_trip(spark, odd_dir):
         assert _same(back, read_collection(spark, target, name))
     text = spark.read.text(backup_path(target, "capteurs")).first()[0]
     assert ":null" not in text.replace(" ", "")
+    assert _stored_share(spark, backup_path(target, "capteurs")) < 0.5
 
 
 def test_lookup_by_type_reads_one_partition(spark, sf001):
