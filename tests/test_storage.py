@@ -195,6 +195,7 @@ def test_backup_job_counts_the_documents_it_writes(spark, sf0001):
     for name, row in rows.items():
         lines = spark.read.text(row["fichier"]).count()
         assert row["documents"] == lines == built[name].count(), name
+        assert _stored_share(spark, row["fichier"]) < 0.5, name
 
 
 def test_reload_job_reads_back_every_saved_result(spark, sf0001):
