@@ -87,6 +87,22 @@ def test_restore_reads_an_indented_array_and_rejects_damage(spark, sf0001):
     assert _documents(spark, target) == stored
 
 
+def test_restore_reads_compressed_backups_and_rejects_one_cut_short(spark, sf0001):
+    target = _scratch()
+    migrate(spark, sf0001, target)
+    stored = _documents(spark, target)
+    restore_collections(spark, target, target)
+    assert _documents(spark, target) == stored
+    folder = backup_path(target, "capteurs")
+    part = max((os.path.join(folder, n) for n in os.listdir(folder) if n.endswith(".json.gz")), key=os.path.getsize)
+    # One more file, cut short on purpose.
+    with open(part, "rb") as whole, open(os.path.join(folder, "part-cut.json.gz"), "wb") as out:
+        out.write(whole.read(os.path.getsize(part) // 2))
+    with pytest.raises(Exception):
+        restore_collections(spark, target, target)
+    assert _documents(spark, target) == stored
+
+
 def test_damaged_source_file_leaves_stored_collections(spark, sf0001):
     target, source = _scratch(), os.path.join(_scratch(), "tables")
     migrate(spark, sf0001, target, backup=False)
