@@ -11,7 +11,7 @@ from decimal import Decimal, InvalidOperation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navette.sources.collections import BUCKET, LAYOUT, TYPE_KEY, read_stored, sensor_bucket, type_key
+from navette.sources.collections import BUCKET, LAYOUT, PAGE, TYPE_KEY, read_stored, sensor_bucket, type_key
 
 # Collection -> {key: whether it is a number}
 KEYS: dict[str, dict[str, bool]] = {
@@ -47,7 +47,7 @@ def lookup_documents(spark: SparkSession, collections_dir: str, requests: list[R
     found = spark.createDataFrame([], "collection string, champ string, valeur string, id_document bigint")
     for (collection, key), values in wanted.items():
         type_col, id_col = LAYOUT[collection]
-        stored = read_stored(spark, collections_dir, collection)
+        stored = read_stored(spark, collections_dir, collection).where(F.col(PAGE).isNull())
         if key == type_col:
             stored = stored.where(F.col(TYPE_KEY).isin([type_key(F.lit(v)) for v in values]))
         if key == "id_capteur":

@@ -12,12 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from navette.plans.audit import AT_FAULT, audit_source_keys
+from navette.plans import document_queries as dq
 from navette.plans.dashboard import district_dashboard, write_map
+from navette.plans.documents import build_collections
 from navette.plans.lookup import example_requests, lookup_documents
 from navette.plans.migration import backup_path, migrate, restore_collections
 from navette.schemas import COLLECTIONS, SOURCE_DDL
-from navette.sources.collections import LAYOUT, read_collection
+from navette.sources.collections import CHILDREN, LAYOUT, count_documents, read_collection, read_collections, read_rows
 from navette.sources.tables import read_sources, sources_from_frames
+from navette.streaming.upsert import merge_readings
 
 
 def _scratch() -> str:
@@ -105,6 +108,64 @@ def test_restore_reads_compressed_backups_and_rejects_one_cut_short(spark, sf000
     assert _documents(spark, target) == stored
 
 
+def _busy_tables(spark):
+    """Tables with one busy line, stop and sensor beside quiet ones; some ids are missing or come twice."""
+    return _tables(
+        spark,
+        ligne=[(1, "Une", "Bus", 10.0), (2, "Deux", "Tram", None), (3, "Deux", None, 5.0)],
+        arret=[(10, "Gare", 1, 48.0, 2.0), (10, "Gare", 1, 48.0, 2.0), (11, "Port", 1, None, None), (12, "Parc", 2, 48.1, 2.1)],
+        chauffeur=[(1, "Ada")],
+        vehicule=[(1, 1, 1, "Electrique", "AA-1"), (2, 2, 1, "Diesel", "BB-2")],
+        horaire=[(i, 10, 1 + i % 3, f"2024-01-0{1 + i % 5}T08:00:00", i) for i in range(-20, 40)]
+        + [(None, 10, None, None, 7), (5, 11, None, None, 1), (6, 12, None, None, 2)],
+        trafic=[(i // 2, 1, i % 4) for i in range(60)] + [(100, 2, 0), (101, 9, 3)],
+        incident=[(i, 3 * i, "panne", "haute") for i in range(10)] + [(50, 100, None, None)],
+        capteur=[(1, 10, "CO2", 48.0, 2.0), (2, 11, "Temperature", None, None), (3, 12, "Bruit", 48.1, 2.1), (4, None, "CO2", None, None)],
+        mesure=[(i, 1, f"2024-01-01T00:00:{i % 60:02}", float(i), None) for i in range(100)]
+        + [(None, 1, None, 3.0, "ppm"), (7, 1, None, None, None), (8, 2, None, 20.0, None), (9, 3, None, 50.0, None), (9, 8, None, 1.0, None)],
+    )
+
+
+@pytest.mark.parametrize("page_length", [9, 1000])
+def test_long_documents_are_stored_and_restored_in_pages(spark, page_length):
+    source, target, elsewhere = os.path.join(_scratch(), "tables"), _scratch(), _scratch()
+    for table, rows in _busy_tables(spark).items():
+        rows.write.parquet(f"{source}/{table}.parquet")
+    built = build_collections(read_sources(spark, source))
+    expected = {name: sorted(map(repr, df.collect())) for name, df in built.items()}
+    migrated = {r["collection"]: r["documents"] for r in migrate(spark, source, target, page_length=page_length).collect()}
+    assert migrated == {"lignes": 3, "quartiers": 0, "capteurs": 4}
+    restored = {tuple(r) for r in restore_collections(spark, target, elsewhere).collect()}
+    assert restored == {("lignes", 3, 61), ("quartiers", 0, 0), ("capteurs", 4, 104)}
+    assert _documents(spark, target) == _documents(spark, elsewhere) == expected
+    assert {r["collection"]: r["documents"] for r in count_documents(spark, elsewhere).collect()} == migrated
+    for code in dq.SOURCES:
+        answers = [sorted(map(repr, dq.run_document_query(code, c).collect())) for c in (read_collections(spark, elsewhere), built)]
+        assert answers[0] == answers[1], code
+    longest = max(
+        read_rows(spark, elsewhere, name).agg(F.max(F.array_size(CHILDREN[name]))).first()[0] for name in ("lignes", "capteurs")
+    )
+    # Two trips share an id, and children of one id are on one page.
+    assert longest <= 2 * page_length
+    lines = spark.read.text(backup_path(target, "capteurs")).count()
+    assert lines == 4 if page_length == 1000 else lines > 4
+
+
+def test_readings_merge_into_a_document_in_pages(spark):
+    source, target = os.path.join(_scratch(), "tables"), _scratch()
+    for table, rows in _busy_tables(spark).items():
+        rows.write.parquet(f"{source}/{table}.parquet")
+    migrate(spark, source, target, backup=False, page_length=9)
+    before = {r["id_capteur"]: [m["id_mesure"] for m in r["mesures"]] for r in read_collection(spark, target, "capteurs").collect()}
+    new = _tables(spark, mesure=[(50, 1, None, 1.0, None), (500, 1, None, 2.0, None), (501, 4, None, 2.0, None)]).mesure
+    for _ in range(2):
+        merged = {tuple(r) for r in merge_readings(spark, target, new, "later").collect()}
+    assert merged <= {(1, 104), (4, 1)}
+    after = {r["id_capteur"]: [m["id_mesure"] for m in r["mesures"]] for r in read_collection(spark, target, "capteurs").collect()}
+    added = {1: [50, 500], 4: [501]}
+    assert after == {i: sorted(ids + added.get(i, []), key=lambda x: (x is not None, x or 0)) for i, ids in before.items()}
+
+
 def test_damaged_source_file_leaves_stored_collections(spark, sf0001):
     target, source = _scratch(), os.path.join(_scratch(), "tables")
     migrate(spark, sf0001, target, backup=False)
